@@ -41,3 +41,23 @@ def join_broadcast_history(spark: SparkSession, data_dir: str) -> DataFrame:
     control = read_table(spark, data_dir, "control_values")
     out = enrich.join_broadcast_history(data, control, "arrival_time", "arrival_time", "seq", "value")
     return out.select("seq", "thresholds")
+
+
+# Reference SQL (DuckDB) used by the tests.
+
+FIRST_TOKEN_KEY_SQL = "select seq, split_part(value, ' ', 1) as key from keyed_lines"
+
+JOIN_LATEST_VALUE_SQL = r"""
+with k as (select *, split_part(value, ' ', 1) as key from keyed_lines),
+l as (select *, last_value(case when side = 1 then value end ignore nulls)
+                over (partition by key order by seq rows between unbounded preceding and 1 preceding) as latest
+      from k)
+select seq, key, value as probe, latest from l where side = 2
+"""
+
+JOIN_BROADCAST_HISTORY_SQL = r"""
+select d.seq,
+       (select list(c.value order by c.arrival_time, c.seq) from control_values c
+        where c.arrival_time <= d.arrival_time) as thresholds
+from sensor_readings d
+"""

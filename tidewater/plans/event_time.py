@@ -111,3 +111,68 @@ def bucket_end_timer(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     df = read_table(spark, data_dir, "sensor_readings").where(F.col("id").isNotNull() & F.col("ts").isNotNull())
     return bucket_end_alerts(df.withColumn("k", signed_mod("id", 2)), "k", "ts", WINDOW_MS)
+
+
+# Reference SQL (DuckDB) used by the tests.  ``wm`` is the watermark a row
+# meets: the largest event time among earlier rows in arrival order, minus the delay.
+
+
+def _watermarked_sql(delay_ms: int, need_id: bool) -> str:
+    cond = "ts is not null" + (" and id is not null" if need_id else "")
+    return (
+        "select *, ts - (((ts % 5000) + 5000) % 5000) as ws, "
+        "max(ts) over (order by arrival_time, seq rows between unbounded preceding and 1 preceding) "
+        f"- {delay_ms} as wm from sensor_readings where {cond}"
+    )
+
+
+WATERMARK_TRACE_SQL = f"""
+select seq, ts, wm - 1 as watermark, ts <= wm - 1 as behind from ({_watermarked_sql(3000, False)})
+"""
+
+WATERMARK_MONOTONIC_SQL = f"""
+select ws as window_start, count(*) as cnt from ({_watermarked_sql(0, False)})
+where wm is null or wm < ws + 5000 group by ws
+"""
+
+WATERMARK_BOUNDED_SQL = f"""
+select ws as window_start, id % 3 as k, count(*) as cnt from ({_watermarked_sql(3000, True)})
+where wm is null or wm < ws + 5000 group by ws, id % 3
+"""
+
+IDLE_KEY_WINDOWS_SQL = f"""
+select id, ws as window_start, count(*) as cnt from ({_watermarked_sql(3000, True)})
+where wm is null or wm < ws + 5000 group by id, ws
+"""
+
+LATE_ROWS_DROPPED_SQL = f"""
+select seq, ts, ws as window_start, wm as watermark from ({_watermarked_sql(3000, False)})
+where wm is not null and wm >= ws + 5000
+"""
+
+_STATUS = (
+    "case when wm is null or wm < ws + 5000 then 'on_time' "
+    "when wm < ws + 10000 then 'late' else 'dropped' end"
+)
+
+ALLOWED_LATENESS_SQL = f"""
+select seq, ws as window_start, {_STATUS} as status from ({_watermarked_sql(3000, True)})
+"""
+
+LATE_DATA_REPORT_SQL = f"""
+select ws as window_start,
+       count(*) filter (where {_STATUS} = 'on_time') as on_time,
+       count(*) filter (where {_STATUS} = 'late') as late,
+       count(*) filter (where {_STATUS} = 'dropped') as dropped
+from ({_watermarked_sql(3000, False)}) group by ws
+"""
+
+DEADLINE_TIMER_SQL = f"""
+select distinct id % 2 as k, cast({DEADLINE_MS} as bigint) as fire_ts from ({_watermarked_sql(0, True)})
+where wm is null or wm <= {DEADLINE_MS}
+"""
+
+BUCKET_END_TIMER_SQL = r"""
+select distinct id % 2 as k, ts - (((ts % 5000) + 5000) % 5000) + 4999 as fire_ts
+from sensor_readings where id is not null and ts is not null
+"""

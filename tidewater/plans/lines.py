@@ -53,3 +53,42 @@ def time_bucket_end(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     valid = valid_readings(parse_lines(read_table(spark, data_dir, "sensor_lines")))
     return valid.select("seq", "ts_ms", bucket_last_ms("ts_ms", BUCKET_MS).alias("bucket_last"))
+
+
+# Reference SQL (DuckDB) used by the tests.
+
+# One row per line: typed fields for valid lines, the raw text otherwise.
+PARSE_SENSOR_LINES_SQL = r"""
+with s as (
+  select seq, value,
+         case when suffix(value, chr(13)) then left(value, length(value) - 1) else value end as v
+  from sensor_lines),
+g as (
+  select seq, value, len(string_split(v, ',')) as n,
+         regexp_extract(string_split(v, ',')[1], '^ *([+-]?[0-9]+) *$', 1) as a,
+         regexp_extract(string_split(v, ',')[2], '^ *([+-]?[0-9]+) *$', 1) as b,
+         regexp_extract(string_split(v, ',')[3], '^ *([+-]?[0-9]+) *$', 1) as c
+  from s),
+p as (
+  select seq, value,
+         case when n = 3 and a <> '' then try_cast(a as integer) end as id,
+         case when n = 3 and b <> '' then try_cast(b as hugeint) end as ts_s,
+         case when n = 3 and c <> '' then try_cast(c as integer) end as vc
+  from g),
+q as (
+  select *, coalesce(id is not null and vc is not null
+                     and ts_s between -9223372036854775 and 9223372036854775, false) as ok
+  from p)
+select seq, ok,
+       case when ok then id end as id,
+       case when ok then cast(ts_s * 1000 as bigint) end as ts_ms,
+       case when ok then vc end as vc,
+       case when not ok then value end as raw
+from q
+"""
+
+# Event time and last millisecond of its 5 s bucket, for valid lines.
+TIME_BUCKET_END_SQL = f"""
+select seq, ts_ms, ts_ms - (((ts_ms % 5000) + 5000) % 5000) + 4999 as bucket_last
+from ({PARSE_SENSOR_LINES_SQL}) where ok
+"""

@@ -172,3 +172,95 @@ def count_trigger(spark: SparkSession, data_dir: str, size: int = 4) -> DataFram
     """A global window that fires and purges on every 4th row, ignoring time."""
     out = count_windows(_numbers(spark, data_dir), ["seq"], size, "value", window="firing")
     return out.select("firing", "vals")
+
+
+# Reference SQL (DuckDB) used by the tests.
+
+PARITY_SPLIT_SQL = r"""
+select 'even' as branch, seq, value from numbers where value % 2 = 0
+union all
+select 'odd' as branch, seq, value from numbers where value % 2 <> 0
+"""
+
+PARITY_SIDE_OUTPUT_SQL = r"""
+select case when value % 2 = 0 then 'side' else 'main' end as route, seq, value from numbers
+"""
+
+RANGE_BUCKETS_SQL = r"""
+select seq, value, case when value < 4 then 0 when value < 8 then 1 else 2 end as bucket from numbers
+"""
+
+MODULO_ROUTING_SQL = "select seq, value, value % 4 as target from numbers where value is not null"
+
+REPLICATE_ROWS_SQL = "select seq, t.target, value from numbers, (values (0), (1)) t(target)"
+
+# The task a row lands on equals its range bucket.
+RANGE_PARTITION_TAGS_SQL = r"""
+select seq, value, case when value <= 5 then 0 when value <= 10 then 1 else 2 end as task, 3 as n_tasks
+from numbers
+"""
+
+UNION_ALL_SQL = r"""
+select 'numbers' as src, seq, value from numbers
+union all
+select 'sensor_readings' as src, seq, vc as value from sensor_readings
+"""
+
+UNION_COERCED_SQL = r"""
+select 'numbers' as src, value from numbers where value is not null
+union all
+select 'topic' as src, try_cast(t as integer) as value
+from (select try(decode(value)) as t from topic_messages where topic = 'counter-values')
+where regexp_full_match(t, '[+-]?[0-9]+') and try_cast(t as integer) is not null
+"""
+
+CAST_ROUND_TRIP_SQL = "select seq, cast(value as varchar) as text, value as back from numbers"
+
+MODULO_KEY_SQL = r"""
+select seq, value % 2 as m2, value % 3 as m3, value % 5 as m5, cast(value as bigint) + 1 as plus1,
+       value >= 4 and value < 8 as mid
+from numbers
+"""
+
+RENDER_COLLECTIONS_SQL = r"""
+select value % 5 as k, cast(count(*) as integer) as size,
+       '[' || string_agg(cast(value as varchar), ', ' order by seq) || ']' as text
+from numbers where value is not null group by 1
+"""
+
+PARITY_RUNNING_SUM_SQL = r"""
+select seq, value % 2 as k,
+       sum(cast(value as bigint)) over (partition by value % 2 order by seq rows between unbounded preceding and current row) as total
+from numbers where value is not null
+"""
+
+RUNNING_COUNT_SQL = r"""
+select seq, value % 5 as k,
+       count(*) over (partition by value % 5 order by seq rows between unbounded preceding and current row) as cnt
+from numbers where value is not null
+"""
+
+RUNNING_LIST_SQL = r"""
+select seq, value % 5 as k,
+       list(value) over (partition by value % 5 order by seq rows between unbounded preceding and current row) as history
+from numbers where value is not null
+"""
+
+BUCKET_HISTORY_SQL = r"""
+with b as (select *, case when value <= 5 then 0 when value <= 10 then 1 else 2 end as bucket from numbers)
+select seq, bucket,
+       list(value) over (partition by bucket order by seq rows between unbounded preceding and current row) as history
+from b
+"""
+
+COUNT_WINDOW_SQL = r"""
+with n as (select *, row_number() over (order by seq) as i from numbers)
+select cast((i - 1) // 3 as bigint) as chunk, list(value order by seq) as vals, cast(sum(value) as bigint) as total
+from n group by 1 having count(*) = 3
+"""
+
+COUNT_TRIGGER_SQL = r"""
+with n as (select *, row_number() over (order by seq) as i from numbers)
+select cast((i - 1) // 4 as bigint) as firing, list(value order by seq) as vals
+from n group by 1 having count(*) = 4
+"""

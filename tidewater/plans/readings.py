@@ -94,3 +94,45 @@ def labelled_lines(df: DataFrame, label: str | None = None) -> DataFrame:
 def console_output(spark: SparkSession, data_dir: str, label: str = "readings") -> DataFrame:
     """The labelled lines a console sink prints for the reading stream."""
     return labelled_lines(_readings(spark, data_dir), label)
+
+
+# Reference SQL (DuckDB) used by the tests.
+
+READINGS_TO_JSON_SQL = r"""
+select seq, '{' || concat_ws(',', '"id":' || id, '"ts":' || ts, '"vc":' || vc) || '}' as json
+from sensor_readings
+"""
+
+FLATTEN_FIELDS_SQL = r"""
+select seq, cast(unnest([0, 1, 2]) as integer) as pos,
+       unnest([cast(id as varchar), cast(ts as varchar), cast(vc as varchar)]) as value
+from sensor_readings
+"""
+
+EVEN_SENSOR_FILTER_SQL = "select seq, id, ts, vc, arrival_time from sensor_readings where id % 2 = 0"
+
+FORMAT_TIMESTAMPS_SQL = r"""
+select seq, ts, strftime(make_timestamp(ts * 1000), '%Y-%m-%d %H:%M:%S.%g') as ts_text from sensor_readings
+"""
+
+RENDER_RECORDS_SQL = r"""
+select seq, 'WaterSensor(id=' || coalesce(cast(id as varchar), 'null') || ', ts=' || coalesce(cast(ts as varchar), 'null')
+            || ', vc=' || coalesce(cast(vc as varchar), 'null') || ')' as text
+from sensor_readings
+"""
+
+RUNNING_MIN_LEVEL_SQL = r"""
+select seq, id,
+       first_value(ts) over w as ts,
+       min(vc) over w as min_vc
+from sensor_readings where id is not null
+window w as (partition by id order by arrival_time, seq rows between unbounded preceding and current row)
+"""
+
+DEDUP_REDELIVERED_READINGS_SQL = "select distinct seq, id, ts, vc, arrival_time from sensor_readings"
+
+CONSOLE_OUTPUT_SQL = r"""
+select 'readings> WaterSensor(id=' || coalesce(cast(id as varchar), 'null') || ', ts=' || coalesce(cast(ts as varchar), 'null')
+       || ', vc=' || coalesce(cast(vc as varchar), 'null') || ')' as line
+from sensor_readings
+"""

@@ -107,3 +107,67 @@ def stream_top_levels(spark: SparkSession, data_dir: str) -> DataFrame:
         "seq", "arrival_time", "ts", "vc"
     )
     return ranked_levels_with_watermark(valid, width)
+
+
+# Reference SQL (DuckDB, tables as views under their own names) used by the
+# tests to check the jobs above.
+
+# Strict parse of raw sensor lines into (seq, arrival_time, id, ts, vc) of valid lines.
+VALID_SENSOR_LINES_SQL = r"""
+with s as (
+  select seq, arrival_time,
+         case when suffix(value, chr(13)) then left(value, length(value) - 1) else value end as v
+  from sensor_lines),
+f as (select seq, arrival_time, string_split(v, ',') as parts from s),
+g as (
+  select seq, arrival_time, len(parts) as n,
+         regexp_extract(parts[1], '^ *([+-]?[0-9]+) *$', 1) as a,
+         regexp_extract(parts[2], '^ *([+-]?[0-9]+) *$', 1) as b,
+         regexp_extract(parts[3], '^ *([+-]?[0-9]+) *$', 1) as c
+  from f),
+p as (
+  select seq, arrival_time, try_cast(a as integer) as id, try_cast(b as hugeint) as ts_s,
+         try_cast(c as integer) as vc
+  from g where n = 3 and a <> '' and b <> '' and c <> '')
+select seq, arrival_time, id, cast(ts_s * 1000 as bigint) as ts, vc from p
+where id is not null and vc is not null and ts_s between -9223372036854775 and 9223372036854775
+"""
+
+# Per window end, top two levels by count among rows the per-row watermark kept.
+_RANKED_WITH_WATERMARK_SQL = r"""
+w as (select *, max(ts) over (order by arrival_time, seq rows between unbounded preceding and 1 preceding) - 3000 as wm
+      from v),
+x as (select vc, wm, ts - (((ts % 5000) + 5000) % 5000) + 5000 * (i + 1) as window_end
+      from w, (values (0), (1)) t(i)),
+c as (select window_end, vc, count(*) as cnt from x where wm is null or wm < window_end group by all),
+r as (select *, row_number() over (partition by window_end order by cnt desc, vc asc) as rnk from c)
+select window_end, cast(rnk as integer) as rnk, vc, cnt from r where rnk <= 2
+"""
+
+SENSOR_TOP_LEVELS_SQL = f"with v as ({VALID_SENSOR_LINES_SQL}),\n{_RANKED_WITH_WATERMARK_SQL}"
+
+STREAM_TOP_LEVELS_SQL = (
+    "with v as (select seq, arrival_time, ts, vc from sensor_readings where ts is not null and vc is not null),\n"
+    + _RANKED_WITH_WATERMARK_SQL
+)
+
+# Rows per (window end, level) over 10 s windows sliding 5 s.
+WINDOW_COUNT_SQL = r"""
+select window_end, vc, count(*) as cnt from (
+  select vc, ts - (((ts % 5000) + 5000) % 5000) + 5000 * (i + 1) as window_end
+  from sensor_readings, (values (0), (1)) t(i)
+  where ts is not null and vc is not null)
+group by all
+"""
+
+WINDOW_TOP_N_SQL = f"""
+with c as ({WINDOW_COUNT_SQL}),
+r as (select *, row_number() over (partition by window_end order by cnt desc, vc asc) as rnk from c)
+select window_end, cast(rnk as integer) as rnk, vc, cnt from r where rnk <= 2
+"""
+
+APPROX_TOP_LEVELS_SQL = f"""
+with c as ({WINDOW_COUNT_SQL}),
+r as (select *, row_number() over (partition by window_end order by cnt desc, vc asc) as rnk from c)
+select window_end, cast(rnk as integer) as rnk, vc, cnt as cnt_est from r where rnk <= 2
+"""

@@ -153,3 +153,67 @@ def approx_level_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     w = assign_event_windows(df, "ts", 60_000)
     out = approx_quantiles(w, ["id", "window_start"], "vc", [0.5, 0.95], ["p50", "p95"])
     return out.select("id", "window_start", "cnt", "p50", "p95")
+
+
+# Reference SQL (DuckDB) used by the tests.
+
+TUMBLE_ARRIVAL_ALL_SQL = r"""
+with x as (select *, epoch_us(arrival_time) as us from sensor_readings),
+y as (select *, us - (((us % 5000000) + 5000000) % 5000000) as s from x)
+select make_timestamp(s) as window_start, make_timestamp(s + 5000000) as window_end,
+       list(vc order by arrival_time, seq) as vcs, count(*) as cnt
+from y group by s
+"""
+
+TUMBLE_ARRIVAL_KEYED_SQL = r"""
+with x as (select *, epoch_us(arrival_time) as us, id % 2 as k from sensor_readings where id is not null),
+y as (select *, us - (((us % 10000000) + 10000000) % 10000000) as s from x)
+select make_timestamp(s) as window_start, k, make_timestamp(s + 10000000) as window_end,
+       list(id order by arrival_time, seq) as ids, count(*) as cnt
+from y group by s, k
+"""
+
+SLIDE_ARRIVAL_KEYED_SQL = r"""
+with x as (select *, epoch_us(arrival_time) as us, id % 2 as k from sensor_readings where id is not null),
+y as (select x.*, us - (((us % 2000000) + 2000000) % 2000000) - i * 2000000 as s
+      from x, (values (0), (1), (2)) t(i))
+select make_timestamp(s) as window_start, k, make_timestamp(s + 5000000) as window_end,
+       list(id order by arrival_time, seq) as ids, count(*) as cnt
+from y where s + 5000000 > us group by s, k
+"""
+
+SESSION_ARRIVAL_ALL_SQL = r"""
+with o as (select *, lag(arrival_time) over (order by arrival_time, seq) as prev from sensor_readings),
+s as (select *, sum(case when prev is null or arrival_time - prev > interval 3 seconds then 1 else 0 end)
+                over (order by arrival_time, seq rows between unbounded preceding and current row) as sid
+      from o)
+select min(arrival_time) as session_start, max(arrival_time) + interval 3 seconds as session_end,
+       count(*) as cnt, list(vc order by arrival_time, seq) as vcs
+from s group by sid
+"""
+
+TUMBLE_EVENT_ALL_SQL = r"""
+with x as (select *, ts - (((ts % 5000) + 5000) % 5000) as s from sensor_readings where ts is not null)
+select s as window_start, s + 5000 as window_end, count(*) as cnt, list(vc order by arrival_time, seq) as vcs
+from x group by s
+"""
+
+TUMBLE_EVENT_KEYED_SQL = r"""
+with x as (select *, ts - (((ts % 5000) + 5000) % 5000) as s, id % 3 as k
+           from sensor_readings where ts is not null and id is not null)
+select s as window_start, k, s + 5000 as window_end, count(*) as cnt, list(id order by arrival_time, seq) as ids
+from x group by s, k
+"""
+
+SLIDE_EVENT_KEYED_SQL = r"""
+with x as (select r.*, ts - (((ts % 5000) + 5000) % 5000) - i * 5000 as s
+           from sensor_readings r, (values (0), (1)) t(i) where ts is not null and vc is not null)
+select s as window_start, vc, s + 10000 as window_end, count(*) as cnt, list(id order by arrival_time, seq) as ids
+from x group by s, vc
+"""
+
+WINDOW_BOUNDS_SQL = r"""
+with x as (select id % 3 as k, ts - (((ts % 5000) + 5000) % 5000) as s
+           from sensor_readings where ts is not null and id is not null)
+select k, s as start, s + 5000 as "end", s + 4999 as max_ts, count(*) as cnt from x group by k, s
+"""

@@ -48,3 +48,25 @@ def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan.prefix_scan(
         tokens, ["seq", "pos"], {"cnt": scan.count()}, keys=["word"], chunk_by="seq", width=width
     ).select("seq", "pos", "word", "cnt")
+
+
+# Reference SQL (DuckDB) used by the tests.
+
+# Tokens of every line: trailing spaces removed, split at each single space.
+TOKENIZE_LINES_SQL = r"""
+with t as (
+  select seq,
+         case when rtrim(value, ' ') = '' and value <> '' then []::varchar[]
+              else string_split(rtrim(value, ' '), ' ') end as toks
+  from text_lines)
+select seq, cast(unnest(range(len(toks))) as integer) as pos, unnest(toks) as word, cast(1 as bigint) as one
+from t
+"""
+
+FILE_WORD_COUNT_SQL = f"select word, count(*) as cnt from ({TOKENIZE_LINES_SQL}) group by word"
+
+RUNNING_WORD_COUNT_SQL = f"""
+select seq, pos, word,
+       count(*) over (partition by word order by seq, pos rows between unbounded preceding and current row) as cnt
+from ({TOKENIZE_LINES_SQL})
+"""
