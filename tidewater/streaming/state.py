@@ -16,7 +16,21 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import ArrayType, DataType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegralType, LongType, StructField, StructType
+
+from tidewater.session import use_rocksdb_state
+
+
+def _python_values(series: pd.Series, value_type: DataType) -> list:
+    """Plain Python values of a pandas column; pandas widens int columns with nulls to float."""
+    integral = isinstance(value_type, IntegralType)
+    out = []
+    for v in series.tolist():
+        if v is None or (isinstance(v, float) and v != v):
+            out.append(None)
+        else:
+            out.append(int(v) if integral else v)
+    return out
 
 
 class OrderedHistory(StatefulProcessor):
@@ -36,8 +50,7 @@ class OrderedHistory(StatefulProcessor):
         history = [r[0] for r in self.items.get()] if self.items.exists() else []
         new_values = []
         hist_out = []
-        for v in pdf[self.value].tolist():
-            v = None if pd.isna(v) else v
+        for v in _python_values(pdf[self.value], self.value_type):
             history.append(v)
             new_values.append((v,))
             hist_out.append(list(history))
@@ -59,6 +72,7 @@ def history_stream(
     out_schema: str,
 ) -> DataFrame:
     """Append-mode stream of ``out`` columns plus ``history`` for every input row."""
+    use_rocksdb_state(df.sparkSession)
     value_type = df.schema[value].dataType
     processor = OrderedHistory(order, value, value_type, out)
     return df.groupBy(key).transformWithStateInPandas(
@@ -89,8 +103,8 @@ class CountWindows(StatefulProcessor):
         buf = [r[0] for r in self.pending.get()] if self.pending.exists() else []
         fired = self.fired.get()[0] if self.fired.exists() else 0
         windows, vals = [], []
-        for v in pdf[self.value].tolist():
-            buf.append(None if pd.isna(v) else v)
+        for v in _python_values(pdf[self.value], self.value_type):
+            buf.append(v)
             if len(buf) == self.size:
                 windows.append(fired)
                 vals.append(buf)
@@ -100,10 +114,11 @@ class CountWindows(StatefulProcessor):
         if buf:
             self.pending.put([(v,) for v in buf])
         self.fired.update((fired,))
-        out = pd.DataFrame({"firing": windows, "vals": vals})
-        for name, k in zip(self.key_names, key):
-            out[name] = k
-        yield out
+        if windows:
+            out = {name: [k] * len(windows) for name, k in zip(self.key_names, key)}
+            out["firing"] = windows
+            out["vals"] = pd.Series(vals, dtype=object)
+            yield pd.DataFrame(out)
 
     def close(self) -> None:
         pass
@@ -121,6 +136,7 @@ def count_window_stream(
     Without a key all rows form one global window, which is serial by
     nature; pass a key to spread independent windows over tasks.
     """
+    use_rocksdb_state(df.sparkSession)
     value_type = df.schema[value].dataType
     if key is None:
         df = df.withColumn("_tw_all", F.lit(0))
