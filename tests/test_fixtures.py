@@ -156,11 +156,10 @@ def test_broadcast_history_without_broadcast(spark):
     d = make_data_dir(spark, sensor_readings=data, control_values=control)
     r = read_table(spark, d, "sensor_readings").select("seq", "arrival_time")
     c = read_table(spark, d, "control_values")
-    fast = join_broadcast_history(r, c, "arrival_time", "arrival_time", "seq", "value")
-    slow = join_broadcast_history(r, c, "arrival_time", "arrival_time", "seq", "value", max_broadcast_rows=0)
-    a = sorted((x.seq, x.thresholds) for x in fast.collect())
-    b = sorted((x.seq, x.thresholds) for x in slow.collect())
-    assert a == b == [(0, None), (2, ["10"]), (4, ["10", "20", " 5"]), (5, ["10", "20", " 5", "20"])]
+    want = [(0, None), (2, ["10"]), (4, ["10", "20", " 5"]), (5, ["10", "20", " 5", "20"])]
+    for limits in ({}, {"max_literal_rows": 0}, {"max_literal_rows": 0, "max_broadcast_rows": 0}):
+        out = join_broadcast_history(r, c, "arrival_time", "arrival_time", "seq", "value", **limits)
+        assert sorted((x.seq, x.thresholds) for x in out.collect()) == want, limits
 
 
 def test_keyed_running_state(spark):

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from tidewater.functions._cols import ColumnOrName, col
 from tidewater.operators import scan
 
-# Largest control stream shipped whole to every task; beyond it the history is
-# built with the chunked ordered scan instead.
+# Largest control stream written into the plan itself as literals (a compiled
+# CASE chain finds each row's position, no per-row lambda and no join).
+MAX_LITERAL_CONTROL_ROWS = 256
+# Largest control stream shipped whole to every task as one broadcast array;
+# beyond it the history is built with the chunked ordered scan instead.
 MAX_BROADCAST_CONTROL_ROWS = 100_000
 
 
@@ -56,17 +59,42 @@ def join_broadcast_history(
     control_value: str,
     name: str = "thresholds",
     max_broadcast_rows: int = MAX_BROADCAST_CONTROL_ROWS,
+    max_literal_rows: int = MAX_LITERAL_CONTROL_ROWS,
 ) -> DataFrame:
     """Attach to each data row all control values that arrived before it, in order.
 
     Both inputs are ordered together by time; on equal time control comes
     first.  Values are kept as they are, repeats included; rows before the
-    first control value get null.  The control stream is counted first: up to
-    ``max_broadcast_rows`` it is shipped to every task as one sorted array
-    (a one-row broadcast join, no shuffle of the data side); beyond that the
-    history is built with the chunked ordered scan.
+    first control value get null.  The control stream is counted first and the
+    plan chosen by its size:
+
+    * up to ``max_literal_rows``: the sorted values become literals of the
+      plan and each row takes the prefix up to its position, found by a
+      compiled CASE chain over the control times (a pure projection);
+    * up to ``max_broadcast_rows``: one sorted array is broadcast to every task
+      (a one-row broadcast join, no shuffle of the data side);
+    * beyond: the history is built with the chunked ordered scan.
     """
     n_control = control.count()
+    if n_control <= max_literal_rows:
+        rows = control.select(
+            F.unix_micros(F.col(control_time)).alias("t"),
+            F.col(control_seq).alias("s"),
+            F.col(control_value).cast("string").alias("v"),
+        ).collect()
+        rows.sort(key=lambda r: (r["t"] is None, r["t"], r["s"]))
+        rows = [r for r in rows if r["t"] is not None]
+        if not rows:
+            return data.withColumn(name, F.lit(None).cast("array<string>"))
+        t = F.unix_micros(F.col(data_time))
+        position = None
+        # latest first, so rows at an instant shared by several values take all of them
+        for i in range(len(rows) - 1, -1, -1):
+            cond = t >= F.lit(rows[i]["t"])
+            position = F.when(cond, F.lit(i + 1)) if position is None else position.when(cond, F.lit(i + 1))
+        position = position.otherwise(F.lit(0))
+        values = F.array(*[F.lit(r["v"]).cast("string") for r in rows])
+        return data.withColumn(name, F.when(position > 0, F.slice(values, F.lit(1), position)))
     if n_control <= max_broadcast_rows:
         items = control.select(
             F.struct(

@@ -25,6 +25,17 @@ def ordered_list(order: Sequence[ColumnOrName], value: ColumnOrName) -> Column:
     return F.transform(items, lambda e: e["v"])
 
 
+def group_lists(df: DataFrame, keys: Sequence[str], *aggs: Column) -> DataFrame:
+    """Aggregate whole group contents (lists) per ``keys``.
+
+    Rows are shuffled once by the group keys and gathered on the reduce side.
+    Combining lists on the map side cannot shrink them, so the shuffle volume
+    is the same either way, but gathering after the shuffle spreads the work
+    over all reduce tasks instead of the tasks that happened to read the input.
+    """
+    return df.repartition(*keys).groupBy(*keys).agg(*aggs)
+
+
 def ordered_list_by_key(
     df: DataFrame,
     keys: Sequence[str],
@@ -40,7 +51,7 @@ def ordered_list_by_key(
     sorted pieces in chunk order, so no single task sorts a whole key.
     """
     chunked = df.withColumn(scan.CHUNK, F.expr(f"({order} - pmod({order}, {int(width)})) div {int(width)}"))
-    pieces = chunked.groupBy(*keys, scan.CHUNK).agg(ordered_list([order], value).alias("_tw_piece"))
+    pieces = group_lists(chunked, [*keys, scan.CHUNK], ordered_list([order], value).alias("_tw_piece"))
     merged = pieces.groupBy(*keys).agg(
         F.sort_array(F.collect_list(F.struct(F.col(scan.CHUNK).alias("c"), F.col("_tw_piece").alias("p")))).alias(
             "_tw_pieces"
@@ -109,8 +120,11 @@ def count_windows(
     at most ``size`` rows, so the final aggregation is perfectly balanced.
     """
     numbered = global_ordinal(df, order, "_tw_ord", chunk_by, width)
-    grouped = numbered.withColumn(window, F.expr(f"(_tw_ord - 1) div {int(size)}")).groupBy(window).agg(
-        ordered_list(["_tw_ord"], value).alias(values), F.count(F.lit(1)).alias("_tw_n")
+    grouped = group_lists(
+        numbered.withColumn(window, F.expr(f"(_tw_ord - 1) div {int(size)}")),
+        [window],
+        ordered_list(["_tw_ord"], value).alias(values),
+        F.count(F.lit(1)).alias("_tw_n"),
     )
     return grouped.where(F.col("_tw_n") == F.lit(size)).drop("_tw_n")
 

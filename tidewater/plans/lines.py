@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.readings import parse_sensor_line
 from tidewater.functions.timefn import bucket_last_ms
+from tidewater.operators.parsing import parse_sensor_lines as parse_staged
 from tidewater.session import use_utc
 from tidewater.sources.tables import read_table
 
@@ -19,18 +19,9 @@ def parse_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     Every input row gives exactly one output row, so valid and quarantined
     rows add up to the input.
     """
-    p = parse_sensor_line(value)
-    return lines.select(
-        "seq",
-        p.alias("p"),
-        F.col(value).alias("_tw_raw"),
-    ).select(
-        "seq",
-        F.col("p.ok").alias("ok"),
-        F.col("p.id").alias("id"),
-        F.col("p.ts_ms").alias("ts_ms"),
-        F.col("p.vc").alias("vc"),
-        F.when(~F.col("p.ok"), F.col("_tw_raw")).alias("raw"),
+    parsed = parse_staged(lines.select("seq", value), value)
+    return parsed.select(
+        "seq", "ok", "id", "ts_ms", "vc", F.when(~F.col("ok"), F.col(value)).alias("raw")
     )
 
 

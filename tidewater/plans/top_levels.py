@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.readings import parse_sensor_line
+from tidewater.operators.parsing import parse_sensor_lines
 from tidewater.operators import scan
 from tidewater.operators.event_time import with_row_watermark, windowed_counts
 from tidewater.operators.ranking import top_n
@@ -86,10 +86,8 @@ def sensor_top_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     lines = read_table(spark, data_dir, "sensor_lines")
     width = scan.scan_width(lines, "seq")
-    parsed = lines.select("seq", "arrival_time", parse_sensor_line("value").alias("p"))
-    valid = parsed.where(F.col("p.ok")).select(
-        "seq", "arrival_time", F.col("p.ts_ms").alias("ts"), F.col("p.vc").alias("vc")
-    )
+    parsed = parse_sensor_lines(lines.select("seq", "arrival_time", "value"))
+    valid = parsed.where(F.col("ok")).select("seq", "arrival_time", F.col("ts_ms").alias("ts"), "vc")
     return ranked_levels_with_watermark(valid, width)
 
 

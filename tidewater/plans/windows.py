@@ -1,8 +1,9 @@
 """Window jobs over sensor readings: arrival-time and event-time windows, sessions, sketches.
 
-Every window is a ``groupBy`` key, so rows are combined per task before the
-shuffle and windows spread over all tasks.  Lists of window contents are
-sorted by arrival order ``(arrival_time, seq)``.
+Every window is a grouping key, so windows spread over all tasks.  Counts and
+sketches are combined per task before the shuffle; window contents (lists) are
+gathered after one shuffle by window key and sorted by arrival order
+``(arrival_time, seq)``.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from tidewater.operators.approx import approx_distinct, approx_quantiles
 from tidewater.operators.windows import (
     assign_event_windows,
     assign_time_windows,
+    group_lists,
     ordered_list,
     session_ids,
 )
@@ -35,14 +37,14 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def tumble_arrival_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """All levels per 5 s processing-time window, without a key."""
     w = assign_time_windows(_readings(spark, data_dir), "arrival_time", "5 seconds")
-    out = w.groupBy("window_start", "window_end").agg(ordered_list(ARRIVAL, "vc").alias("vcs"))
+    out = group_lists(w, ["window_start", "window_end"], ordered_list(ARRIVAL, "vc").alias("vcs"))
     return out.select("window_start", "window_end", "vcs", F.size("vcs").cast("bigint").alias("cnt"))
 
 
 def _arrival_keyed(spark: SparkSession, data_dir: str, size: str, slide: str | None) -> DataFrame:
     df = _readings(spark, data_dir).where(F.col("id").isNotNull()).withColumn("k", signed_mod("id", 2))
     w = assign_time_windows(df, "arrival_time", size, slide)
-    out = w.groupBy("window_start", "k", "window_end").agg(ordered_list(ARRIVAL, "id").alias("ids"))
+    out = group_lists(w, ["window_start", "k", "window_end"], ordered_list(ARRIVAL, "id").alias("ids"))
     return out.select("window_start", "k", "window_end", "ids", F.size("ids").cast("bigint").alias("cnt"))
 
 
@@ -68,7 +70,9 @@ def session_arrival_all(spark: SparkSession, data_dir: str) -> DataFrame:
     width = scan.scan_width(df, "seq")
     tagged = session_ids(df, "arrival_time", SESSION_GAP_US, ARRIVAL, chunk_by="seq", width=width)
     chunked = tagged.withColumn(scan.CHUNK, F.expr(f"(seq - pmod(seq, {width})) div {width}"))
-    pieces = chunked.groupBy("session_start", scan.CHUNK).agg(
+    pieces = group_lists(
+        chunked,
+        ["session_start", scan.CHUNK],
         ordered_list(ARRIVAL, "vc").alias("piece"),
         F.max("arrival_time").alias("last"),
         F.count(F.lit(1)).alias("n"),
@@ -90,8 +94,8 @@ def tumble_event_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """All levels per 5 s event-time window, without a key (batch, no dropping)."""
     df = _readings(spark, data_dir).where(F.col("ts").isNotNull())
     w = assign_event_windows(df, "ts", 5000)
-    out = w.groupBy("window_start", "window_end").agg(
-        F.count(F.lit(1)).alias("cnt"), ordered_list(ARRIVAL, "vc").alias("vcs")
+    out = group_lists(
+        w, ["window_start", "window_end"], F.count(F.lit(1)).alias("cnt"), ordered_list(ARRIVAL, "vc").alias("vcs")
     )
     return out.select("window_start", "window_end", "cnt", "vcs")
 
@@ -100,8 +104,8 @@ def tumble_event_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensor ids per key ``id mod 3`` in 5 s event-time windows (batch, no dropping)."""
     df = _readings(spark, data_dir).where(F.col("id").isNotNull() & F.col("ts").isNotNull())
     w = assign_event_windows(df.withColumn("k", signed_mod("id", 3)), "ts", 5000)
-    out = w.groupBy("window_start", "k", "window_end").agg(
-        F.count(F.lit(1)).alias("cnt"), ordered_list(ARRIVAL, "id").alias("ids")
+    out = group_lists(
+        w, ["window_start", "k", "window_end"], F.count(F.lit(1)).alias("cnt"), ordered_list(ARRIVAL, "id").alias("ids")
     )
     return out.select("window_start", "k", "window_end", "cnt", "ids")
 
@@ -110,8 +114,8 @@ def slide_event_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensor ids per level in 10 s event-time windows sliding every 5 s (batch, no dropping)."""
     df = _readings(spark, data_dir).where(F.col("vc").isNotNull() & F.col("ts").isNotNull())
     w = assign_event_windows(df, "ts", 10_000, 5_000)
-    out = w.groupBy("window_start", "vc", "window_end").agg(
-        F.count(F.lit(1)).alias("cnt"), ordered_list(ARRIVAL, "id").alias("ids")
+    out = group_lists(
+        w, ["window_start", "vc", "window_end"], F.count(F.lit(1)).alias("cnt"), ordered_list(ARRIVAL, "id").alias("ids")
     )
     return out.select("window_start", "vc", "window_end", "cnt", "ids")
 
@@ -132,7 +136,7 @@ def window_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key and 5 s window: bounds as UTC text, row count, and the readings in arrival order."""
     w = _keyed_event_windows(spark, data_dir)
     row = F.struct("id", "ts", "vc")
-    out = w.groupBy("k", "start", "end").agg(F.count(F.lit(1)).alias("cnt"), ordered_list(ARRIVAL, row).alias("rows"))
+    out = group_lists(w, ["k", "start", "end"], F.count(F.lit(1)).alias("cnt"), ordered_list(ARRIVAL, row).alias("rows"))
     return out.select(
         "k", format_millis("start").alias("start_text"), format_millis("end").alias("end_text"), "cnt", "rows"
     )
