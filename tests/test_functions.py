@@ -126,3 +126,17 @@ def test_timestamps_are_utc(spark):
 
     assert df.select(hour_bucket("t")).first()[0] == "2026-05-04 00"
     assert df.select(F.unix_micros("t")).first()[0] % 1_000_000 == 0
+
+
+def test_generated_sources(spark):
+    from tidewater.sources import generated
+
+    idx = generated.sequence(spark, 5, partitions=2)
+    assert [tuple(r) for r in generated.ramp_readings(idx).orderBy("id").collect()] == [
+        (1, 1000, 1), (2, 2000, 2), (3, 3000, 3), (4, 4000, 4), (5, 5000, 5)
+    ]
+    a = generated.cycling_readings(idx, seed=3).orderBy("ts").collect()
+    b = generated.cycling_readings(generated.sequence(spark, 5, partitions=3), seed=3).orderBy("ts").collect()
+    assert a == b
+    assert all(100 <= r.vc < 110 and r.id == r.ts % 10 for r in a)
+    assert [r.value for r in generated.prefixed(idx, "Number:").orderBy("value").collect()][:2] == ["Number:0", "Number:1"]

@@ -9,6 +9,7 @@ from tidewater.functions.numeric import signed_mod
 from tidewater.functions.readings import flatten_fields as fields_array
 from tidewater.functions.readings import format_millis, reading_json, render_reading
 from tidewater.operators import routing, scan
+from tidewater.sinks.console import labelled
 from tidewater.session import use_utc
 from tidewater.sources.tables import read_table
 
@@ -84,16 +85,12 @@ def dedup_redelivered_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return deduplicate_deliveries(_readings(spark, data_dir)).select("seq", "id", "ts", "vc", "arrival_time")
 
 
-def labelled_lines(df: DataFrame, label: str | None = None) -> DataFrame:
-    """The text a console sink prints for each reading: ``label> WaterSensor(...)``."""
-    text = render_reading()
-    line = F.concat(F.lit(f"{label}> "), text) if label else text
-    return df.select(line.alias("line"))
-
-
 def console_output(spark: SparkSession, data_dir: str, label: str = "readings") -> DataFrame:
-    """The labelled lines a console sink prints for the reading stream."""
-    return labelled_lines(_readings(spark, data_dir), label)
+    """The labelled lines the console sink prints for the reading stream: ``label> WaterSensor(...)``.
+
+    The live form is ``tidewater.sinks.console.start_console``.
+    """
+    return labelled(_readings(spark, data_dir), render_reading(), label)
 
 
 # Reference SQL (DuckDB) used by the tests.
