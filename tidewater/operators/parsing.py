@@ -39,10 +39,13 @@ def parse_sensor_lines(df: DataFrame, value: str = "value", ts_unit_ms: int = 10
         F.lit(False),
     )
     flagged = typed.select(*keep, "_tw_id", "_tw_ts", "_tw_vc", ok.alias("ok"))
-    return flagged.select(
-        *keep,
-        "ok",
+    result = F.struct(
+        F.col("ok").alias("ok"),
         F.when(F.col("ok"), F.col("_tw_id")).alias("id"),
         F.when(F.col("ok"), F.col("_tw_ts")).alias("ts_ms"),
         F.when(F.col("ok"), F.col("_tw_vc")).alias("vc"),
     )
+    # The result leaves through a one-row generator: a later filter on ``ok``
+    # (or on the typed fields) stays above it instead of being pushed below the
+    # projections, where it would repeat the split and the matches.
+    return flagged.select(*keep, F.inline(F.array(result)))

@@ -66,15 +66,17 @@ def approx_top_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.withColumnRenamed("cnt", "cnt_est")
 
 
-def ranked_levels_with_watermark(valid: DataFrame, width: int) -> DataFrame:
+def ranked_levels_with_watermark(rows: DataFrame, width: int) -> DataFrame:
     """Rank levels of ``(seq, arrival_time, ts, vc)`` rows, dropping rows for closed windows.
 
     The watermark a row meets is the largest event time of earlier rows in
     arrival order minus 3 s; a row still counts in a window the watermark has
-    not reached, and is dropped from the older one only.
+    not reached, and is dropped from the older one only.  Rows with a null
+    ``ts`` or ``vc`` never move the watermark and count nowhere.
     """
-    wm = with_row_watermark(valid, "ts", DELAY_MS, ["arrival_time", "seq"], chunk_by="seq", width=width)
-    return rank_levels(level_counts(wm, watermark="watermark"))
+    wm = with_row_watermark(rows, "ts", DELAY_MS, ["arrival_time", "seq"], chunk_by="seq", width=width)
+    valid = wm.where(F.col("ts").isNotNull() & F.col("vc").isNotNull())
+    return rank_levels(level_counts(valid, watermark="watermark"))
 
 
 def sensor_top_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +88,11 @@ def sensor_top_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     lines = read_table(spark, data_dir, "sensor_lines")
     width = scan.scan_width(lines, "seq")
+    # Invalid lines keep a null event time: they never move the watermark, and
+    # they are dropped after the scan, so every line is parsed once per branch.
     parsed = parse_sensor_lines(lines.select("seq", "arrival_time", "value"))
-    valid = parsed.where(F.col("ok")).select("seq", "arrival_time", F.col("ts_ms").alias("ts"), "vc")
-    return ranked_levels_with_watermark(valid, width)
+    rows = parsed.select("seq", "arrival_time", F.col("ts_ms").alias("ts"), "vc")
+    return ranked_levels_with_watermark(rows, width)
 
 
 def stream_top_levels(spark: SparkSession, data_dir: str) -> DataFrame:
