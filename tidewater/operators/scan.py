@@ -101,20 +101,23 @@ def scan_width(
     rows_per_chunk: int = MAX_ROWS_PER_CHUNK,
     min_chunks: Optional[int] = None,
 ) -> int:
-    """Chunk width for ``chunk_by`` from one small min/max aggregate.
+    """Chunk width for ``chunk_by`` from one small min/max/count aggregate.
 
     Aims for at least ``min_chunks`` chunks (default: twice the task slots) so
-    the scan uses the whole cluster, and at most ``rows_per_chunk`` units of
-    ``chunk_by`` per chunk so every window task stays small.
+    the scan uses the whole cluster, and about ``rows_per_chunk`` rows per
+    chunk at most so every window task stays small.  The width is in units of
+    ``chunk_by`` (arrival counter, or microseconds for a timestamp); rows are
+    assumed to spread evenly over its span, and a denser stretch only makes
+    some chunks larger, never the result different.
     """
     c = _numeric(col(chunk_by), df)
-    row = df.agg(F.min(c).alias("lo"), F.max(c).alias("hi")).first()
+    row = df.agg(F.min(c).alias("lo"), F.max(c).alias("hi"), F.count(c).alias("n")).first()
     if row is None or row["lo"] is None:
         return 1
     span = int(row["hi"]) - int(row["lo"]) + 1
     target = min_chunks or 2 * default_parallelism(df.sparkSession)
-    n = max(-(-span // rows_per_chunk), target)
-    return max(1, -(-span // n))
+    chunks = max(-(-int(row["n"]) // rows_per_chunk), target)
+    return max(1, -(-span // chunks))
 
 
 def _local(p: Prefix, w) -> Column:

@@ -9,6 +9,7 @@ would be lost with the executor that wrote it.
 from __future__ import annotations
 
 import posixpath
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,17 +23,26 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", UTC)
 
 
+_LOCAL_ROOT: list[str] = []
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
     Read from ``spark.checkpoint.dir`` (or the folder already set on the
-    context).  Raises when neither is set, because silently falling back to a
-    local folder would break recovery on a cluster.
+    context).  On a cluster it must be set: a machine-local fallback would
+    lose job state with the machine.  Only a ``local[...]`` session, where
+    driver and executors share one machine, falls back to a fresh temporary
+    folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
+    if not root and spark.sparkContext.master.startswith("local"):
+        if not _LOCAL_ROOT:
+            _LOCAL_ROOT.append(tempfile.mkdtemp(prefix="tidewater-"))
+        root = _LOCAL_ROOT[0]
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
