@@ -151,3 +151,67 @@ def test_hourly_files_restart(spark):
         ("2026-05-04 01", '{"id":3,"vc":7}'),
         ("2026-05-04 01", '{"ts":20}'),
     ]
+
+
+def test_late_rows_are_dropped_and_counted(spark):
+    from tidewater.streaming import windows as stream_windows
+
+    src, out, ck = _folder(), _folder(), _folder()
+    batches = [
+        [(0, 1, 1000, 1, at_ms(0)), (1, 1, 9000, 1, at_ms(1))],
+        [(2, 1, 2000, 1, at_ms(2)), (3, 1, 12000, 1, at_ms(3))],
+        [(4, 1, 30000, 1, at_ms(4))],
+    ]
+    dropped = 0
+    for rows in batches:
+        _add(spark, src, "sensor_readings", rows)
+        q = stream_windows.start_window_counts(_stream(spark, src, "sensor_readings"), out, ck, available_now=True)
+        _run(q)
+        dropped += stream_windows.dropped_by_watermark(q)
+    # after the first batch the watermark is 9000 - 3000 = 6000, so the row at 2000 is too late
+    assert dropped == 1
+    got = sorted(tuple(r) for r in stream_windows.latest_counts(spark, out).collect())
+    assert got == [(0, 1), (5000, 1), (10000, 1)]
+
+
+def test_allowed_lateness_reemits_window(spark):
+    from tidewater.streaming import windows as stream_windows
+
+    src, out, ck = _folder(), _folder(), _folder()
+    batches = [
+        [(0, 1, 1000, 1, at_ms(0)), (1, 1, 9000, 1, at_ms(1))],
+        [(2, 1, 2000, 1, at_ms(2))],
+        [(3, 1, 20000, 1, at_ms(3))],
+        [(4, 1, 3000, 1, at_ms(4))],
+    ]
+    for rows in batches:
+        _add(spark, src, "sensor_readings", rows)
+        q = stream_windows.start_window_counts(
+            _stream(spark, src, "sensor_readings"), out, ck, lateness_ms=5000, available_now=True
+        )
+        _run(q)
+    emitted = stream_windows.emitted_counts(spark, out).collect()
+    first_window = sorted((r.batch, r.cnt) for r in emitted if r.window_start == 0)
+    # the late row at 2000 (watermark 6000 < 5000 + 5000) re-emits [0, 5000) with the new count;
+    # the row at 3000 arrives after the watermark reached 17000 and is dropped
+    assert [c for _, c in first_window] == [1, 2]
+    got = sorted(tuple(r) for r in stream_windows.latest_counts(spark, out).collect())
+    assert got == [(0, 2), (5000, 1), (20000, 1)]
+
+
+def test_top_levels_from_raw_line_stream(spark):
+    src, out, ck = _folder(), _folder(), _folder()
+    rows = [(1, 1), (2, 1), (3, 2), (4, 3), (6, 2), (7, 2), (8, 3), (13, 1)]
+    lines = [(i, f" 5,{s},{v}\r", at_ms(i)) for i, (s, v) in enumerate(rows)]
+    # junk lines are made up for the test: they must count nowhere
+    junk = [(50, "5;9;9", at_ms(50)), (51, "", at_ms(51)), (52, "x,99,1", at_ms(52))]
+    sentinel = [(99, "1,99,99", at_ms(99))]
+    for part in (lines[:5] + junk, lines[5:] + sentinel):
+        _add(spark, src, "sensor_lines", part)
+        readings = top_levels.readings_from_lines(_stream(spark, src, "sensor_lines"))
+        _run(top_levels.start_top_levels(readings, out, ck, available_now=True))
+    got = sorted(tuple(r) for r in top_levels.read_rankings(spark, out).collect())
+    assert got == [
+        (5000, 1, 1, 2), (5000, 2, 2, 1), (10000, 1, 2, 3), (10000, 2, 1, 2),
+        (15000, 1, 2, 2), (15000, 2, 1, 1), (20000, 1, 1, 1),
+    ]

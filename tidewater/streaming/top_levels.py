@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidewater.operators.parsing import parse_sensor_lines
+
 
 def top_levels_stream(
     readings: DataFrame,
@@ -41,6 +43,16 @@ def top_levels_stream(
     )
 
 
+def readings_from_lines(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Typed readings ``(id, ts, vc)`` of the valid raw lines of a stream; ``ts`` in seconds becomes ms.
+
+    Invalid lines are left out; route them to quarantine with
+    ``tidewater.streaming.ingest`` when they must be kept.
+    """
+    parsed = parse_sensor_lines(lines, value)
+    return parsed.where(F.col("ok")).select("id", F.col("ts_ms").alias("ts"), "vc")
+
+
 def start_top_levels(
     readings: DataFrame,
     output_dir: str,
