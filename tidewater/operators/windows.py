@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from typing import Optional, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions._cols import ColumnOrName, col
@@ -142,15 +142,45 @@ def session_ids(
 
     Rows sorted by ``order`` (which must sort by ``time_col`` first) stay in one
     session while each next time is at most ``gap_us`` microseconds after the
-    previous one.  Two chunked scans replace a single-partition sort: the
-    previous time of every row, then the latest session start at or before it.
+    previous one.  One pass over chunks of the order replaces a
+    single-partition sort:
+
+    1. inside each chunk, a running window finds the gaps between
+       consecutive rows and the latest session start so far;
+    2. per chunk, its first and last time and its latest start inside;
+    3. over those small chunk rows in order: whether each chunk's first row
+       starts a session (a gap after the previous chunk's last time), and the
+       latest start of all earlier chunks, carried into the chunk.
     """
+    order_cols = [col(o) for o in order]
+    cb = F.col(chunk_by) if isinstance(chunk_by, str) else (chunk_by if chunk_by is not None else order_cols[0])
+    if width is None:
+        width = scan.scan_width(df, cb)
     t = F.unix_micros(F.col(time_col))
-    prev = scan.prefix_scan(df, order, {"_tw_prev": scan.maximum(t)}, chunk_by=chunk_by, width=width, inclusive=False)
-    starts = prev.withColumn(
-        "_tw_start",
-        F.when(F.col("_tw_prev").isNull() | ((t - F.col("_tw_prev")) > F.lit(gap_us)), F.col(time_col)),
-    ).drop("_tw_prev")
-    return scan.prefix_scan(
-        starts, order, {session: scan.last_non_null("_tw_start")}, chunk_by=chunk_by, width=width
-    ).drop("_tw_start")
+    d = df.withColumn("_tw_t", t).withColumn("_tw_cb", cb.cast("bigint")).withColumn(
+        scan.CHUNK, F.expr(f"(_tw_cb - pmod(_tw_cb, {int(width)})) div {int(width)}")
+    ).drop("_tw_cb")
+    w_before = Window.partitionBy(scan.CHUNK).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    w_upto = Window.partitionBy(scan.CHUNK).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    prev = d.withColumn("_tw_prev", F.max("_tw_t").over(w_before))
+    gap = F.col("_tw_prev").isNotNull() & ((F.col("_tw_t") - F.col("_tw_prev")) > F.lit(gap_us))
+    local = prev.withColumn("_tw_start_in", F.when(gap, F.col("_tw_t"))).withColumn(
+        "_tw_latest_in", F.max("_tw_start_in").over(w_upto)
+    )
+
+    chunks = local.groupBy(scan.CHUNK).agg(
+        F.min("_tw_t").alias("_tw_first"), F.max("_tw_t").alias("_tw_last"), F.max("_tw_start_in").alias("_tw_in")
+    )
+    w_chunks = Window.orderBy(scan.CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    prev_last = F.max("_tw_last").over(w_chunks)
+    resolved = chunks.withColumn(
+        "_tw_first_start",
+        F.when(prev_last.isNull() | ((F.col("_tw_first") - prev_last) > F.lit(gap_us)), F.col("_tw_first")),
+    ).withColumn("_tw_chunk_latest", F.coalesce("_tw_in", "_tw_first_start"))
+    carried = resolved.select(
+        scan.CHUNK, "_tw_first_start", F.max("_tw_chunk_latest").over(w_chunks).alias("_tw_carry")
+    )
+
+    joined = local.join(carried, scan.CHUNK)
+    start_us = F.coalesce("_tw_latest_in", "_tw_first_start", "_tw_carry")
+    return joined.select(*[F.col(c) for c in df.columns], F.timestamp_micros(start_us).alias(session))
