@@ -215,3 +215,28 @@ def test_top_levels_from_raw_line_stream(spark):
         (5000, 1, 1, 2), (5000, 2, 2, 1), (10000, 1, 2, 3), (10000, 2, 1, 2),
         (15000, 1, 2, 2), (15000, 2, 1, 1), (20000, 1, 1, 1),
     ]
+
+
+def test_event_time_timers(spark):
+    from tidewater.streaming import timers
+
+    src = _folder()
+    out_d, ck_d, out_b, ck_b = _folder(), _folder(), _folder(), _folder()
+    schema = "k int, fire_ts bigint"
+    batches = [
+        [(0, 1, 1000, 1, at_ms(0)), (1, 2, 2000, 1, at_ms(1)), (2, 3, 4999, 1, at_ms(2))],
+        [(3, 5, 7000, 1, at_ms(3)), (4, 4, 6000, 1, at_ms(4))],
+        [(5, 1, 30000, 1, at_ms(5))],
+    ]
+    for rows in batches:
+        _add(spark, src, "sensor_readings", rows)
+        stream = _stream(spark, src, "sensor_readings")
+        k = F.col("id") % 2
+        _run(capture.start_capture(timers.deadline_alerts_stream(stream, k, 5000), out_d, ck_d, available_now=True))
+        stream = _stream(spark, src, "sensor_readings")
+        _run(capture.start_capture(timers.bucket_end_alerts_stream(stream, k), out_b, ck_b, available_now=True))
+    deadline = sorted(tuple(r) for r in capture.read_capture(spark, out_d, schema).collect())
+    # both parities are seen while the watermark is still at or below 5000
+    assert deadline == [(0, 5000), (1, 5000)]
+    buckets = sorted(tuple(r) for r in capture.read_capture(spark, out_b, schema).collect())
+    assert buckets == [(0, 4999), (0, 9999), (1, 4999), (1, 9999)]
