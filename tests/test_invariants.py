@@ -195,3 +195,26 @@ def test_fanout_feeds_every_sink(spark, sf001, name):
     src = _table(sf001, "sensor_readings")
     assert got["json_files"] == len(src)
     assert got["jdbc_table"] == sum(1 for r in src if None not in (r["id"], r["ts"], r["vc"]))
+
+
+def test_arrival_delay_profile_brute_force(spark, sf01):
+    from tidewater.plans import quality
+
+    groups = collections.defaultdict(list)
+    for r in _table(sf01, "sensor_readings"):
+        if r["id"] is None or r["ts"] is None or r["ts"] < quality.SECONDS_LIMIT_MS:
+            continue
+        arrival = r["arrival_time"]
+        arr_ms = int(arrival.timestamp() * 1_000_000) // 1000
+        hour = arrival.replace(minute=0, second=0, microsecond=0, tzinfo=None)
+        groups[(r["id"], hour)].append(arr_ms - r["ts"])
+    rows = quality.arrival_delay_profile(spark, sf01).collect()
+    assert len(rows) == len(groups)
+    for r in rows:
+        vals = sorted(groups[(r.id, r.hour)])
+        n = len(vals)
+        assert r.rows == n and r.max_ms == vals[-1]
+        for q, v in ((0.5, r.p50_ms), (0.99, r.p99_ms)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert any(abs(rank - target) <= max(1, 0.01 * n) for rank in ranks)

@@ -39,6 +39,8 @@ BATCH_JOBS = [
     topics.topic_levels_ingest,
     quality.arrival_gaps,
     quality.stale_sensors,
+    quality.outage_backlog,
+    quality.arrival_delay_profile,
 ]
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")

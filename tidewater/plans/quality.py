@@ -42,6 +42,57 @@ def arrival_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     ).dropDuplicates(["gap_start", "gap_end"])
 
 
+def outage_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery pause of more than 10 s: the readings measured during it that arrived after it.
+
+    ``(gap_start, gap_end, backlog_rows, max_delay_ms)``: rows whose event time
+    falls inside the pause and whose arrival is at or after its end, and the
+    largest arrival delay among them.  Pauses are joined to readings through
+    the minutes they span (an equi-join on the minute, then a range check), so
+    no reading is compared with every pause.
+    """
+    use_utc(spark)
+    gaps = arrival_gaps(spark, data_dir).select(
+        "gap_start", "gap_end", F.unix_millis("gap_start").alias("_tw_s"), F.unix_millis("gap_end").alias("_tw_e")
+    )
+    spans = gaps.withColumn(
+        "_tw_minute",
+        F.explode(F.sequence(F.floor(F.col("_tw_s") / 60000).cast("bigint"), F.floor(F.col("_tw_e") / 60000).cast("bigint"))),
+    )
+    r = read_table(spark, data_dir, "sensor_readings").where(F.col("ts").isNotNull())
+    r = r.select("ts", F.unix_millis("arrival_time").alias("_tw_arr"), F.floor(F.col("ts") / 60000).cast("bigint").alias("_tw_minute"))
+    hit = r.join(spans, "_tw_minute").where(
+        (F.col("ts") >= F.col("_tw_s")) & (F.col("ts") < F.col("_tw_e")) & (F.col("_tw_arr") >= F.col("_tw_e"))
+    )
+    backlog = hit.groupBy("gap_start", "gap_end").agg(
+        F.count(F.lit(1)).alias("backlog_rows"), F.max(F.col("_tw_arr") - F.col("ts")).alias("max_delay_ms")
+    )
+    return gaps.select("gap_start", "gap_end").join(backlog, ["gap_start", "gap_end"], "left").select(
+        "gap_start",
+        "gap_end",
+        F.coalesce("backlog_rows", F.lit(0).cast("bigint")).alias("backlog_rows"),
+        "max_delay_ms",
+    )
+
+
+def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and arrival hour, how late readings arrive: ``(id, hour, rows, p50_ms, p99_ms, max_ms)``.
+
+    The delay is arrival time minus event time, for readings whose event time
+    is in milliseconds.  The quantiles (percentile sketches, combined per task
+    before the shuffle) show which disorder tolerance a watermark needs.
+    """
+    use_utc(spark)
+    r = read_table(spark, data_dir, "sensor_readings").where(
+        F.col("id").isNotNull() & (F.col("ts") >= F.lit(SECONDS_LIMIT_MS))
+    )
+    delay = (F.unix_millis("arrival_time") - F.col("ts")).alias("delay")
+    d = r.select("id", F.date_trunc("hour", "arrival_time").alias("hour"), delay)
+    q = F.percentile_approx("delay", [0.5, 0.99], 10_000)
+    out = d.groupBy("id", "hour").agg(F.count(F.lit(1)).alias("rows"), q.alias("_tw_q"), F.max("delay").alias("max_ms"))
+    return out.select("id", "hour", "rows", F.col("_tw_q")[0].alias("p50_ms"), F.col("_tw_q")[1].alias("p99_ms"), "max_ms")
+
+
 def stale_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensors silent for more than 5 minutes before the last delivery of the table.
 
@@ -94,6 +145,23 @@ select id, cast(last_arrival as timestamp) as last_arrival, last_ts, rows,
 from s, e where epoch_us(last_end) - epoch_us(last_arrival) > 300000000
 """
 
+OUTAGE_BACKLOG_SQL = r"""
+with p as (
+  select arrival_time,
+         max(arrival_time) over (order by arrival_time, seq rows between unbounded preceding and 1 preceding) as prev
+  from sensor_readings),
+g as (select distinct prev as gs, arrival_time as ge from p where epoch_us(arrival_time) - epoch_us(prev) > 10000000),
+b as (
+  select g.gs, g.ge, count(r.ts) as backlog_rows, max(epoch_us(r.arrival_time) // 1000 - r.ts) as max_delay_ms
+  from g left join sensor_readings r
+    on r.ts >= epoch_us(g.gs) // 1000 and r.ts < epoch_us(g.ge) // 1000
+   and epoch_us(r.arrival_time) // 1000 >= epoch_us(g.ge) // 1000
+  group by g.gs, g.ge)
+select cast(gs as timestamp) as gap_start, cast(ge as timestamp) as gap_end, backlog_rows,
+       cast(max_delay_ms as bigint) as max_delay_ms
+from b
+"""
+
 SECONDS_UNIT_SENSORS_SQL = r"""
 select id, count(*) as rows, count(*) filter (where ts < 100000000000) as seconds_rows
 from sensor_readings where id is not null and ts is not null group by id
