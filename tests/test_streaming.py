@@ -240,3 +240,14 @@ def test_event_time_timers(spark):
     assert deadline == [(0, 5000), (1, 5000)]
     buckets = sorted(tuple(r) for r in capture.read_capture(spark, out_b, schema).collect())
     assert buckets == [(0, 4999), (0, 9999), (1, 4999), (1, 9999)]
+
+
+def test_stream_jobs_read_folder_tables(spark):
+    from tests.tables import make_data_dir, numbers
+    from tidewater.plans import streams
+
+    d = make_data_dir(spark, text_lines=[(0, "a b"), (1, "b"), (2, "")], numbers=numbers([3, None, -1]))
+    got = sorted(tuple(r) for r in streams.stream_word_count(spark, d).collect())
+    assert got == [("", 1), ("a", 1), ("b", 2)]
+    stamped = streams.ingestion_time(spark, d).collect()
+    assert sorted((r.seq, r.value) for r in stamped) == [(0, 3), (1, None), (2, -1)]
