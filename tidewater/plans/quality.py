@@ -22,6 +22,10 @@ OUTAGE_GAP_US = 10_000_000
 STALE_AFTER_US = 5 * 60 * 1_000_000
 # Event times below this (1973-03-03 in epoch ms) are taken to be in seconds.
 SECONDS_LIMIT_MS = 100_000_000_000
+# Level the gauges report when a measurement failed.
+ERROR_LEVEL = -1
+# Levels at or above this are spikes, not water.
+SPIKE_LEVEL = 900
 
 
 def arrival_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +97,26 @@ def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("id", "hour", "rows", F.col("_tw_q")[0].alias("p50_ms"), F.col("_tw_q")[1].alias("p99_ms"), "max_ms")
 
 
+def level_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and minute of event time with an anomaly: error readings and spikes.
+
+    ``(id, minute_start, rows, errors, spikes, max_vc)``: ``errors`` counts the
+    error value -1, ``spikes`` levels of 900 and more.  Counts are combined
+    per task before the shuffle; minutes without an anomaly are left out.
+    """
+    use_utc(spark)
+    r = read_table(spark, data_dir, "sensor_readings").where(
+        F.col("id").isNotNull() & F.col("ts").isNotNull() & F.col("vc").isNotNull()
+    )
+    per = r.groupBy("id", (F.col("ts") - F.pmod("ts", F.lit(60_000))).alias("minute_start")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("vc") == F.lit(ERROR_LEVEL), 1)).alias("errors"),
+        F.count(F.when(F.col("vc") >= F.lit(SPIKE_LEVEL), 1)).alias("spikes"),
+        F.max("vc").alias("max_vc"),
+    )
+    return per.where((F.col("errors") > 0) | (F.col("spikes") > 0))
+
+
 def stale_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensors silent for more than 5 minutes before the last delivery of the table.
 
@@ -162,6 +186,14 @@ select cast(gs as timestamp) as gap_start, cast(ge as timestamp) as gap_end, bac
 from b
 """
 
+LEVEL_ANOMALIES_SQL = r"""
+select id, ts - (((ts % 60000) + 60000) % 60000) as minute_start, count(*) as rows,
+       count(*) filter (where vc = -1) as errors, count(*) filter (where vc >= 900) as spikes, max(vc) as max_vc
+from sensor_readings where id is not null and ts is not null and vc is not null
+group by 1, 2
+having count(*) filter (where vc = -1) > 0 or count(*) filter (where vc >= 900) > 0
+"""
+
 SECONDS_UNIT_SENSORS_SQL = r"""
 select id, count(*) as rows, count(*) filter (where ts < 100000000000) as seconds_rows
 from sensor_readings where id is not null and ts is not null group by id
