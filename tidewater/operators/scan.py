@@ -111,13 +111,37 @@ def scan_width(
     some chunks larger, never the result different.
     """
     c = _numeric(col(chunk_by), df)
+    target = min_chunks or 2 * default_parallelism(df.sparkSession)
+    key = _width_key(df, c, rows_per_chunk, target)
+    if key is not None and key in _WIDTHS:
+        return _WIDTHS[key]
     row = df.agg(F.min(c).alias("lo"), F.max(c).alias("hi"), F.count(c).alias("n")).first()
     if row is None or row["lo"] is None:
-        return 1
-    span = int(row["hi"]) - int(row["lo"]) + 1
-    target = min_chunks or 2 * default_parallelism(df.sparkSession)
-    chunks = max(-(-int(row["n"]) // rows_per_chunk), target)
-    return max(1, -(-span // chunks))
+        width = 1
+    else:
+        span = int(row["hi"]) - int(row["lo"]) + 1
+        chunks = max(-(-int(row["n"]) // rows_per_chunk), target)
+        width = max(1, -(-span // chunks))
+    if key is not None:
+        if len(_WIDTHS) >= _MAX_WIDTHS:
+            _WIDTHS.pop(next(iter(_WIDTHS)))
+        _WIDTHS[key] = width
+    return width
+
+
+# Widths already measured in this process, by query plan and input files.  A
+# width only tunes chunk sizes -- every width gives the same results -- so a
+# stale entry can cost speed but never correctness.
+_WIDTHS: dict = {}
+_MAX_WIDTHS = 256
+
+
+def _width_key(df: DataFrame, c: Column, rows_per_chunk: int, target: int):
+    try:
+        files = tuple(sorted(df.inputFiles()))
+        return (df.semanticHash(), files, str(c), rows_per_chunk, target)
+    except Exception:
+        return None
 
 
 def _local(p: Prefix, w) -> Column:
