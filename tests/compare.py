@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with DuckDB reference SQL as multisets of rows."""
+"""Helpers to compare a Spark result with DuckDB expected-result SQL as multisets of rows."""
 
 import datetime
 import decimal

@@ -43,7 +43,7 @@ def join_broadcast_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("seq", "thresholds")
 
 
-# Reference SQL (DuckDB) used by the tests.
+# Expected-result SQL (DuckDB), used by the tests.
 
 FIRST_TOKEN_KEY_SQL = "select seq, split_part(value, ' ', 1) as key from keyed_lines"
 

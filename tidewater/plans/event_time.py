@@ -113,7 +113,7 @@ def bucket_end_timer(spark: SparkSession, data_dir: str) -> DataFrame:
     return bucket_end_alerts(df.withColumn("k", signed_mod("id", 2)), "k", "ts", WINDOW_MS)
 
 
-# Reference SQL (DuckDB) used by the tests.  ``wm`` is the watermark a row
+# Expected-result SQL (DuckDB), used by the tests.  ``wm`` is the watermark a row
 # meets: the largest event time among earlier rows in arrival order, minus the delay.
 
 

@@ -46,7 +46,7 @@ def time_bucket_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid.select("seq", "ts_ms", bucket_last_ms("ts_ms", BUCKET_MS).alias("bucket_last"))
 
 
-# Reference SQL (DuckDB) used by the tests.
+# Expected-result SQL (DuckDB), used by the tests.
 
 # One row per line: typed fields for valid lines, the raw text otherwise.
 PARSE_SENSOR_LINES_SQL = r"""

@@ -174,7 +174,7 @@ def count_trigger(spark: SparkSession, data_dir: str, size: int = 4) -> DataFram
     return out.select("firing", "vals")
 
 
-# Reference SQL (DuckDB) used by the tests.
+# Expected-result SQL (DuckDB), used by the tests.
 
 PARITY_SPLIT_SQL = r"""
 select 'even' as branch, seq, value from numbers where value % 2 = 0

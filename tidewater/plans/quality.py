@@ -148,7 +148,7 @@ def seconds_unit_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.where(F.col("seconds_rows") > 0)
 
 
-# Reference SQL (DuckDB) used by the tests.
+# Expected-result SQL (DuckDB), used by the tests.
 
 ARRIVAL_GAPS_SQL = r"""
 with p as (

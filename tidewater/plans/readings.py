@@ -93,7 +93,7 @@ def console_output(spark: SparkSession, data_dir: str, label: str = "readings")
     return labelled(_readings(spark, data_dir), render_reading(), label)
 
 
-# Reference SQL (DuckDB) used by the tests.
+# Expected-result SQL (DuckDB), used by the tests.
 
 READINGS_TO_JSON_SQL = r"""
 select seq, '{' || concat_ws(',', '"id":' || id, '"ts":' || ts, '"vc":' || vc) || '}' as json

@@ -111,8 +111,8 @@ def stream_top_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked_levels_with_watermark(valid, width)
 
 
-# Reference SQL (DuckDB, tables as views under their own names) used by the
-# tests to check the jobs above.
+# Expected-result SQL (DuckDB, tables as views under their own names), used by
+# the tests to check the jobs above.
 
 # Strict parse of raw sensor lines into (seq, arrival_time, id, ts, vc) of valid lines.
 VALID_SENSOR_LINES_SQL = r"""

@@ -159,7 +159,7 @@ def approx_level_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("id", "window_start", "cnt", "p50", "p95")
 
 
-# Reference SQL (DuckDB) used by the tests.
+# Expected-result SQL (DuckDB), used by the tests.
 
 TUMBLE_ARRIVAL_ALL_SQL = r"""
 with x as (select *, epoch_us(arrival_time) as us from sensor_readings),

@@ -50,7 +50,7 @@ def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("seq", "pos", "word", "cnt")
 
 
-# Reference SQL (DuckDB) used by the tests.
+# Expected-result SQL (DuckDB), used by the tests.
 
 # Tokens of every line: trailing spaces removed, split at each single space.
 TOKENIZE_LINES_SQL = r"""
