@@ -13,6 +13,7 @@ def _one(spark, expr, rows, schema):
 
 
 def test_parse_sensor_line(spark):
+    # made-up lines for the test, most of them deliberately malformed
     lines = [
         "1,2,3",
         "1,2",
@@ -69,6 +70,7 @@ def test_range_bucket(spark):
 
 
 def test_parse_int_text(spark):
+    # made-up texts for the test, most of them not plain integers
     rows = [("12",), ("-3",), ("+4",), (" 5",), ("12a",), ("1e3",), ("٣",), ("",), ("2147483648",), ("007",)]
     assert _one(spark, tf.parse_int_text("v"), rows, "v string") == [12, -3, 4, None, None, None, None, None, None, 7]
 
@@ -108,6 +110,7 @@ def test_time_buckets(spark):
 
 
 def test_decode_utf8_matches_python(spark):
+    # made-up payloads for the test, several of them deliberately invalid UTF-8
     payloads = [b"ab\xffcd", b"\xe2\x82", b"\xf0\x9f\x98\x80ok", b"\xc3\x28", b"", b"12", b"\xd9\xa3"]
     got = _one(spark, tf.decode_utf8_lenient("b"), [(p,) for p in payloads], "b binary")
     assert got == [p.decode("utf-8", "replace") for p in payloads]

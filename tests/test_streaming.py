@@ -102,6 +102,7 @@ def test_count_trigger_counter_survives_restart(spark):
 
 
 def test_ingest_skips_loaded_lines(spark):
+    # made-up lines for the test; "bad" is deliberately malformed
     target, quarantine = os.path.join(_folder(), "t"), os.path.join(_folder(), "q")
     lines = spark.createDataFrame([(0, "1,2,3"), (1, "bad"), (2, "4,5,6")], "seq bigint, value string")
     again = spark.createDataFrame([(1, "bad"), (2, "4,5,6"), (3, "1,2,3")], "seq bigint, value string")
