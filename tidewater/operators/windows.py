@@ -137,6 +137,7 @@ def session_ids(
     session: str = "session_start",
     chunk_by: Optional[ColumnOrName] = None,
     width: Optional[int] = None,
+    keep_chunk: bool = False,
 ) -> DataFrame:
     """Gap sessions over the whole input: tag each row with its session's first time.
 
@@ -151,6 +152,9 @@ def session_ids(
     3. over those small chunk rows in order: whether each chunk's first row
        starts a session (a gap after the previous chunk's last time), and the
        latest start of all earlier chunks, carried into the chunk.
+
+    With ``keep_chunk`` the chunk column stays in the output; rows are then
+    already clustered by it, so per-chunk aggregation needs no new shuffle.
     """
     order_cols = [col(o) for o in order]
     cb = F.col(chunk_by) if isinstance(chunk_by, str) else (chunk_by if chunk_by is not None else order_cols[0])
@@ -183,4 +187,5 @@ def session_ids(
 
     joined = local.join(carried, scan.CHUNK)
     start_us = F.coalesce("_tw_latest_in", "_tw_first_start", "_tw_carry")
-    return joined.select(*[F.col(c) for c in df.columns], F.timestamp_micros(start_us).alias(session))
+    extra = [F.col(scan.CHUNK)] if keep_chunk else []
+    return joined.select(*[F.col(c) for c in df.columns], *extra, F.timestamp_micros(start_us).alias(session))

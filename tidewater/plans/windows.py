@@ -68,11 +68,9 @@ def session_arrival_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     df = _readings(spark, data_dir)
     width = scan.scan_width(df, "seq")
-    tagged = session_ids(df, "arrival_time", SESSION_GAP_US, ARRIVAL, chunk_by="seq", width=width)
-    chunked = tagged.withColumn(scan.CHUNK, F.expr(f"(seq - pmod(seq, {width})) div {width}"))
-    pieces = group_lists(
-        chunked,
-        ["session_start", scan.CHUNK],
+    tagged = session_ids(df, "arrival_time", SESSION_GAP_US, ARRIVAL, chunk_by="seq", width=width, keep_chunk=True)
+    # rows are still clustered by chunk here, so the pieces are gathered in place
+    pieces = tagged.groupBy("session_start", scan.CHUNK).agg(
         ordered_list(ARRIVAL, "vc").alias("piece"),
         F.max("arrival_time").alias("last"),
         F.count(F.lit(1)).alias("n"),
