@@ -33,14 +33,22 @@ def with_row_watermark(
     name: str = "watermark",
     chunk_by: Optional[ColumnOrName] = None,
     width: Optional[int] = None,
+    read_once: bool = False,
 ) -> DataFrame:
     """Add the watermark each row meets: max event time of earlier rows minus ``delay_ms``.
 
-    Null for the first row.  Every row of ``df`` advances the watermark, so
-    filter the input to the rows the job would see before calling this.
+    Null for the first row.  Every row of ``df`` with a non-null event time
+    advances the watermark, so filter the input to the rows the job would see
+    before calling this.  ``read_once`` as in ``scan.prefix_scan``.
     """
     out = scan.prefix_scan(
-        df, order, {"_tw_max_ts": scan.maximum(col(ts_ms))}, chunk_by=chunk_by, width=width, inclusive=False
+        df,
+        order,
+        {"_tw_max_ts": scan.maximum(col(ts_ms))},
+        chunk_by=chunk_by,
+        width=width,
+        inclusive=False,
+        read_once=read_once,
     )
     return out.withColumn(name, F.col("_tw_max_ts") - F.lit(delay_ms)).drop("_tw_max_ts")
 

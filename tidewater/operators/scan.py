@@ -225,6 +225,7 @@ def prefix_scan(
     chunk_by: Optional[ColumnOrName] = None,
     width: Optional[int] = None,
     inclusive: bool = True,
+    read_once: bool = False,
 ) -> DataFrame:
     """Add one column per entry of ``aggs``: its running value at each row.
 
@@ -234,6 +235,12 @@ def prefix_scan(
     ``order`` (default: the first order column); ``width`` is the chunk width
     in its units (default: from ``scan_width``).  ``inclusive=False`` gives
     each row the aggregate of the rows strictly before it.
+
+    By default the chunk totals are aggregated straight from ``df`` (a second,
+    column-pruned read of the input).  With ``read_once`` they are aggregated
+    from the rows after their shuffle instead, which evaluates ``df`` once at
+    the cost of a second pass over the sorted chunks: the better choice when
+    producing ``df`` is expensive (parsing text, for example).
     """
     order_cols = [col(o) for o in order]
     keys = list(keys)
@@ -249,7 +256,10 @@ def prefix_scan(
     local = d.select("*", *[_local(p, w_local).alias(local_names[n]) for n, p in aggs.items()])
 
     order_struct = F.struct(*[c.alias(f"o{i}") for i, c in enumerate(order_cols)])
-    totals = d.groupBy(*keys, CHUNK).agg(*[_chunk_total(p, order_struct).alias(f"_tw_t_{n}") for n, p in aggs.items()])
+    source = local if read_once else d
+    totals = source.groupBy(*keys, CHUNK).agg(
+        *[_chunk_total(p, order_struct).alias(f"_tw_t_{n}") for n, p in aggs.items()]
+    )
     w_prior = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     prior = totals.select(
         *keys,

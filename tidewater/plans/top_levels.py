@@ -66,7 +66,7 @@ def approx_top_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.withColumnRenamed("cnt", "cnt_est")
 
 
-def ranked_levels_with_watermark(rows: DataFrame, width: int) -> DataFrame:
+def ranked_levels_with_watermark(rows: DataFrame, width: int, read_once: bool = False) -> DataFrame:
     """Rank levels of ``(seq, arrival_time, ts, vc)`` rows, dropping rows for closed windows.
 
     The watermark a row meets is the largest event time of earlier rows in
@@ -74,7 +74,9 @@ def ranked_levels_with_watermark(rows: DataFrame, width: int) -> DataFrame:
     not reached, and is dropped from the older one only.  Rows with a null
     ``ts`` or ``vc`` never move the watermark and count nowhere.
     """
-    wm = with_row_watermark(rows, "ts", DELAY_MS, ["arrival_time", "seq"], chunk_by="seq", width=width)
+    wm = with_row_watermark(
+        rows, "ts", DELAY_MS, ["arrival_time", "seq"], chunk_by="seq", width=width, read_once=read_once
+    )
     valid = wm.where(F.col("ts").isNotNull() & F.col("vc").isNotNull())
     return rank_levels(level_counts(valid, watermark="watermark"))
 
@@ -92,7 +94,7 @@ def sensor_top_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     # they are dropped after the scan, so every line is parsed once per branch.
     parsed = parse_sensor_lines(lines.select("seq", "arrival_time", "value"))
     rows = parsed.select("seq", "arrival_time", F.col("ts_ms").alias("ts"), "vc")
-    return ranked_levels_with_watermark(rows, width)
+    return ranked_levels_with_watermark(rows, width, read_once=True)
 
 
 def stream_top_levels(spark: SparkSession, data_dir: str) -> DataFrame:
