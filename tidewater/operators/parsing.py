@@ -19,11 +19,20 @@ from tidewater.functions.text import strip_one_cr
 def parse_sensor_lines(df: DataFrame, value: str = "value", ts_unit_ms: int = 1000, positions=(0, 1, 2)) -> DataFrame:
     """Add ``ok, id, ts_ms, vc`` to ``df`` (fields null unless ``ok``); other columns are kept."""
     keep = [F.col(c) for c in df.columns]
-    parts = df.select(*keep, F.split(strip_one_cr(value), ",", -1).alias("_tw_parts"))
-    fields = parts.select(
+    line = strip_one_cr(value)
+    # only lines with exactly two commas can split into three fields; others are not split at all
+    commas = F.length(line) - F.length(F.translate(line, ",", ""))
+    shaped = df.select(*keep, line.alias("_tw_line"), (commas == F.lit(2)).alias("_tw_shape")).select(
+        *keep, "_tw_shape", F.when(F.col("_tw_shape"), F.split("_tw_line", ",", -1)).alias("_tw_parts")
+    )
+    # the field patterns run only on lines of the right shape (junk lines can be long)
+    fields = shaped.select(
         *keep,
-        (F.size("_tw_parts") == F.lit(3)).alias("_tw_shape"),
-        *[F.regexp_extract(F.get("_tw_parts", p), SENSOR_FIELD, 1).alias(f"_tw_f{i}") for i, p in enumerate(positions)],
+        "_tw_shape",
+        *[
+            F.when(F.col("_tw_shape"), F.regexp_extract(F.get("_tw_parts", p), SENSOR_FIELD, 1)).alias(f"_tw_f{i}")
+            for i, p in enumerate(positions)
+        ],
     )
     typed = fields.select(
         *keep,
