@@ -40,7 +40,7 @@ from tidewater.session import default_parallelism
 CHUNK = "_tw_chunk"
 _CB = "_tw_chunk_by"
 
-# Upper bound of rows (chunk_by units) per chunk; keeps one window task small.
+# About the most rows per chunk; keeps one window task small.
 MAX_ROWS_PER_CHUNK = 1 << 20
 
 
