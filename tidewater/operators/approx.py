@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tidewater.functions._cols import ColumnOrName, col
 
-# HyperLogLog++ relative standard deviation: two deviations stay under 5 %.
-DISTINCT_RSD = 0.01
+# HyperLogLog++ relative standard deviation: two deviations (4 %) stay under 5 %.
+DISTINCT_RSD = 0.02
 # Rank accuracy of percentile sketches: rank error about 1 / accuracy of the group.
 QUANTILE_ACCURACY = 10_000
 
