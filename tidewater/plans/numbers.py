@@ -246,6 +246,15 @@ select seq, value % 5 as k,
 from numbers where value is not null
 """
 
+RUNNING_MAP_SQL = r"""
+with h as (
+  select seq, value % 5 as k,
+         list(cast(value as varchar)) over (partition by value % 5 order by seq
+                                            rows between unbounded preceding and current row) as texts
+  from numbers where value is not null)
+select seq, k, map(list_distinct(texts), list_transform(list_distinct(texts), lambda x: k)) as state from h
+"""
+
 BUCKET_HISTORY_SQL = r"""
 with b as (select *, case when value <= 5 then 0 when value <= 10 then 1 else 2 end as bucket from numbers)
 select seq, bucket,
