@@ -19,13 +19,15 @@ def read_text_file(spark: SparkSession, path: str) -> DataFrame:
 def read_line_stream(
     spark: SparkSession,
     folder: str,
-    max_files_per_trigger: Optional[int] = 1,
+    max_files_per_trigger: Optional[int] = None,
 ) -> DataFrame:
     """Unbounded stream of lines from files appearing in ``folder``.
 
     Replaces a socket source: files are durable and replayable, and the file
     source logs processed file names in the checkpoint, so a restarted query
-    does not read a file twice.  Several files are read in parallel.
+    does not read a file twice.  Several files are read in parallel.  By
+    default a micro-batch takes every new file; ``max_files_per_trigger``
+    bounds it.
     """
     reader = spark.readStream.option("lineSep", LINE_SEP)
     if max_files_per_trigger:
