@@ -252,3 +252,45 @@ def test_stream_jobs_read_folder_tables(spark):
     assert got == [("", 1), ("a", 1), ("b", 2)]
     stamped = streams.ingestion_time(spark, d).collect()
     assert sorted((r.seq, r.value) for r in stamped) == [(0, 3), (1, None), (2, -1)]
+
+
+def test_running_stream_equals_batch(spark):
+    src, out, ck = _folder(), _folder(), _folder()
+    values = [5, -3, None, 10, 2147483647, 7, -8, 2147483647, 0]
+    rows = list(enumerate(values))
+    schema = "seq bigint, k int, cnt bigint, total bigint, low int, first_value int"
+    for part in (rows[:4], rows[4:]):
+        _add(spark, src, "numbers", part)
+        s = _stream(spark, src, "numbers").where(F.col("value").isNotNull()).withColumn("k", F.col("value") % 2)
+        run = state.running_stream(
+            s, "k", ["seq"],
+            {"cnt": ("count", None), "total": ("sum", "value"), "low": ("min", "value"), "first_value": ("first", "value")},
+            ["seq", "k"], schema,
+        )
+        _run(capture.start_capture(run, out, ck, available_now=True))
+    got = sorted(tuple(r) for r in capture.read_capture(spark, out, schema).collect())
+    want, acc = [], {}
+    for seq, v in rows:
+        if v is None:
+            continue
+        k = -(abs(v) % 2) if v < 0 else v % 2
+        c, t, lo, f = acc.get(k, (0, 0, None, v))
+        c, t, lo = c + 1, t + v, v if lo is None else min(lo, v)
+        acc[k] = (c, t, lo, f)
+        want.append((seq, k, c, t, lo, f))
+    assert got == sorted(want)
+
+
+def test_latest_value_stream_equals_batch(spark):
+    src, out, ck = _folder(), _folder(), _folder()
+    lines = [(0, 2, "a p"), (1, 1, "a x"), (2, 1, "a y"), (3, 2, "a q"), (4, 2, "b r"), (5, 1, "b s"), (6, 2, "b t")]
+    schema = "seq bigint, key string, value string, latest string"
+    for part in (lines[:3], lines[3:]):
+        _add(spark, src, "keyed_lines", part)
+        s = _stream(spark, src, "keyed_lines").withColumn("key", F.substring_index("value", " ", 1)).withColumn(
+            "is_update", F.col("side") == 1
+        )
+        probes = state.latest_value_stream(s, "key", ["seq"], "is_update", "value", ["seq", "key", "value"], schema)
+        _run(capture.start_capture(probes, out, ck, available_now=True))
+    got = sorted(tuple(r) for r in capture.read_capture(spark, out, schema).collect())
+    assert got == [(0, "a", "a p", None), (3, "a", "a q", "a y"), (4, "b", "b r", None), (6, "b", "b t", "b s")]

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import ArrayType, DataType, IntegralType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegralType, LongType, StringType, StructField, StructType
 
 from tidewater.session import use_rocksdb_state
 
@@ -153,3 +153,134 @@ def count_window_stream(
     return df.groupBy(key).transformWithStateInPandas(
         statefulProcessor=processor, outputStructType=schema, outputMode="Append", timeMode="None"
     )
+
+
+class RunningAggregates(StatefulProcessor):
+    """Per key, running count / sum / min / max / first over the rows so far; one result per row.
+
+    The running values of a key are one value-state row, so the state stays
+    small however long the key's history grows.
+    """
+
+    def __init__(self, order: Sequence[str], specs: Sequence[tuple], out: Sequence[str], state_schema: StructType):
+        self.order = list(order)
+        self.specs = list(specs)
+        self.out = list(out)
+        self.state_schema = state_schema
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("running", self.state_schema)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values(self.order, kind="stable")
+        current = list(self.state.get()) if self.state.exists() else [None] * (len(self.specs) + 1)
+        seen = current[-1] or 0
+        values = {name: _python_values(pdf[col], dtype) if col else None for name, _, col, dtype in self.specs}
+        results = {name: [] for name, _, _, _ in self.specs}
+        for i in range(len(pdf)):
+            for j, (name, kind, _, _) in enumerate(self.specs):
+                v = values[name][i] if values[name] is not None else None
+                acc = current[j]
+                if kind == "count":
+                    acc = (acc or 0) + 1
+                elif kind == "sum":
+                    acc = acc if v is None else (v if acc is None else acc + v)
+                elif kind == "min":
+                    acc = acc if v is None else (v if acc is None else min(acc, v))
+                elif kind == "max":
+                    acc = acc if v is None else (v if acc is None else max(acc, v))
+                elif kind == "first":
+                    acc = v if seen == 0 else acc
+                current[j] = acc
+                results[name].append(acc)
+            seen += 1
+        current[-1] = seen
+        self.state.update(tuple(current))
+        out = pdf[[c for c in self.out if c in pdf.columns]].copy()
+        for name, _, _, _ in self.specs:
+            out[name] = pd.Series(results[name], dtype=object)
+        yield out
+
+    def close(self) -> None:
+        pass
+
+
+def running_stream(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    aggs: dict,
+    out: Sequence[str],
+    out_schema: str,
+) -> DataFrame:
+    """Append-mode stream of ``out`` columns plus one running value per entry of ``aggs``.
+
+    ``aggs`` maps a result name to ``(kind, column)`` with kind one of
+    ``count`` (column may be None), ``sum``, ``min``, ``max`` and ``first``.
+    Sums are kept as ``bigint``; the other results keep their column's type.
+    """
+    use_rocksdb_state(df.sparkSession)
+    specs, fields = [], []
+    for name, (kind, column) in aggs.items():
+        if kind in ("count", "sum"):
+            dtype = LongType()
+        else:
+            dtype = df.schema[column].dataType
+        specs.append((name, kind, column, df.schema[column].dataType if column else LongType()))
+        fields.append(StructField(name, dtype, True))
+    fields.append(StructField("_rows", LongType(), True))
+    processor = RunningAggregates(order, specs, out, StructType(fields))
+    return df.groupBy(key).transformWithStateInPandas(
+        statefulProcessor=processor, outputStructType=out_schema, outputMode="Append", timeMode="None"
+    )
+
+
+class LatestValue(StatefulProcessor):
+    """Update rows replace the key's stored value and emit nothing; each probe row emits
+    once with the stored value (or null).  The stored value never expires."""
+
+    def __init__(self, order: Sequence[str], is_update: str, value: str, out: Sequence[str]):
+        self.order = list(order)
+        self.is_update = is_update
+        self.value = value
+        self.out = list(out)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.latest = handle.getValueState("latest", StructType([StructField("v", StringType(), True)]))
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values(self.order, kind="stable")
+        stored = self.latest.get()[0] if self.latest.exists() else None
+        keep, latest = [], []
+        for i, (upd, v) in enumerate(zip(pdf[self.is_update].tolist(), pdf[self.value].tolist())):
+            if upd:
+                stored = v
+            else:
+                keep.append(i)
+                latest.append(stored)
+        if stored is not None:
+            self.latest.update((stored,))
+        if keep:
+            out = pdf.iloc[keep][[c for c in self.out if c in pdf.columns]].copy()
+            out["latest"] = pd.Series(latest, dtype=object, index=out.index)
+            yield out
+
+    def close(self) -> None:
+        pass
+
+
+def latest_value_stream(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    is_update: str,
+    value: str,
+    out: Sequence[str],
+    out_schema: str,
+) -> DataFrame:
+    """Probe rows of a two-sided keyed stream enriched with the latest earlier update."""
+    use_rocksdb_state(df.sparkSession)
+    processor = LatestValue(order, is_update, value, out)
+    return df.groupBy(key).transformWithStateInPandas(
+        statefulProcessor=processor, outputStructType=out_schema, outputMode="Append", timeMode="None"
+    )
