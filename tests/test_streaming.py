@@ -294,3 +294,24 @@ def test_latest_value_stream_equals_batch(spark):
         _run(capture.start_capture(probes, out, ck, available_now=True))
     got = sorted(tuple(r) for r in capture.read_capture(spark, out, schema).collect())
     assert got == [(0, "a", "a p", None), (3, "a", "a q", "a y"), (4, "b", "b r", None), (6, "b", "b t", "b s")]
+
+
+def test_broadcast_history_stream_sees_new_control_values(spark):
+    from tidewater.streaming.enrich import broadcast_history_stream
+
+    src, ctl, out, ck = _folder(), _folder(), _folder(), _folder()
+    schema = "seq bigint, arrival_time timestamp, thresholds array<string>"
+    _add(spark, ctl, "control_values", [(100, "10", at_ms(1000))])
+    _add(spark, src, "sensor_readings", [(0, 1, 1, 1, at_ms(0)), (1, 1, 1, 1, at_ms(2000))])
+    for extra_control, extra_data in (
+        (None, None),
+        ([(101, "20", at_ms(3000))], [(2, 1, 1, 1, at_ms(4000))]),
+    ):
+        if extra_control:
+            _add(spark, ctl, "control_values", extra_control)
+            _add(spark, src, "sensor_readings", extra_data)
+        control = spark.read.schema(SCHEMAS["control_values"]).parquet(ctl)
+        data = _stream(spark, src, "sensor_readings").select("seq", "arrival_time")
+        _run(capture.start_capture(broadcast_history_stream(data, control), out, ck, available_now=True))
+    got = sorted((r.seq, r.thresholds) for r in capture.read_capture(spark, out, schema).collect())
+    assert got == [(0, None), (1, ["10"]), (2, ["10", "20"])]
