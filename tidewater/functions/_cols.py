@@ -1,3 +1,5 @@
+"""Shared helper: accept a column name or a Column wherever a column is expected."""
+
 from __future__ import annotations
 
 from typing import Union

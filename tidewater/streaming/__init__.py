@@ -1,0 +1,2 @@
+"""Restartable Structured Streaming jobs; each checkpoints its progress and state
+in the folder it is given."""
