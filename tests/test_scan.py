@@ -2,6 +2,8 @@
 
 import random
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -73,3 +75,38 @@ def test_auto_width(spark):
     assert 1 <= w <= 1000
     got = scan.prefix_scan(df, ["seq"], {"n": scan.count()})
     assert all(r.n == r.seq + 1 for r in got.collect())
+
+
+ROWS = st.lists(
+    st.tuples(st.sampled_from(["a", "b", "c", ""]), st.one_of(st.none(), st.integers(-1000, 1000))),
+    min_size=1,
+    max_size=60,
+)
+
+
+@settings(max_examples=8, deadline=None)
+@given(rows=ROWS, width=st.integers(1, 25), inclusive=st.booleans(), repeat_at=st.integers(0, 59))
+def test_prefix_scan_property(spark, rows, width, inclusive, repeat_at):
+    data = [(i, k, v) for i, (k, v) in enumerate(rows)]
+    data.append(data[repeat_at % len(data)])
+    df = spark.createDataFrame(data, "seq long, k string, v int")
+    aggs = {
+        "cnt": scan.count(),
+        "s": scan.total(F.col("v").cast("bigint")),
+        "mn": scan.minimum("v"),
+        "mx": scan.maximum("v"),
+        "fst": scan.first("v"),
+        "lst": scan.last_non_null("v"),
+    }
+    got = scan.prefix_scan(df, ["seq"], aggs, keys=["k"], width=width, inclusive=inclusive)
+    # brute force in Python, rows in seq order per key
+    want = []
+    for i, (seq, k, v) in enumerate(sorted(data)):
+        earlier = [x for x in sorted(data)[: i + (1 if inclusive else 0)] if x[1] == k]
+        vals = [x[2] for x in earlier if x[2] is not None]
+        want.append((
+            seq, k, v, len(earlier), sum(vals) if vals else None, min(vals) if vals else None,
+            max(vals) if vals else None, earlier[0][2] if earlier else None, vals[-1] if vals else None,
+        ))
+    cols = ["seq", "k", "v", "cnt", "s", "mn", "mx", "fst", "lst"]
+    assert sorted(tuple(r) for r in got.select(cols).collect()) == sorted(want, key=lambda r: tuple((x is None, x) for x in r))
