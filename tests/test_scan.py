@@ -110,3 +110,32 @@ def test_prefix_scan_property(spark, rows, width, inclusive, repeat_at):
         ))
     cols = ["seq", "k", "v", "cnt", "s", "mn", "mx", "fst", "lst"]
     assert sorted(tuple(r) for r in got.select(cols).collect()) == sorted(want, key=lambda r: tuple((x is None, x) for x in r))
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    steps=st.lists(st.sampled_from([0, 1, 2, 3, 4, 10]), min_size=1, max_size=60),
+    width=st.integers(1, 20),
+    repeat_at=st.integers(0, 59),
+)
+def test_session_ids_property(spark, steps, width, repeat_at):
+    import datetime
+
+    from tidewater.operators.windows import session_ids
+
+    base = datetime.datetime(2026, 5, 4)
+    t, rows = 0, []
+    for seq, step in enumerate(steps):
+        t += step
+        rows.append((seq, base + datetime.timedelta(seconds=t)))
+    rows.append(rows[repeat_at % len(rows)])
+    df = spark.createDataFrame(rows, "seq long, arrival_time timestamp")
+    got = session_ids(df, "arrival_time", 3_000_000, ["arrival_time", "seq"], chunk_by="seq", width=width)
+    # brute force: a new session starts after a gap of more than 3 s
+    want, start, prev = [], None, None
+    for seq, at in sorted(rows):
+        if prev is None or (at - prev).total_seconds() > 3:
+            start = at
+        want.append((seq, at, start))
+        prev = at
+    assert sorted(tuple(r) for r in got.select("seq", "arrival_time", "session_start").collect()) == sorted(want)
