@@ -97,6 +97,7 @@ def test_prefix_scan_property(spark, rows, width, inclusive, repeat_at):
         "mx": scan.maximum("v"),
         "fst": scan.first("v"),
         "lst": scan.last_non_null("v"),
+        "items": scan.collect("v"),
     }
     got = scan.prefix_scan(df, ["seq"], aggs, keys=["k"], width=width, inclusive=inclusive)
     # brute force in Python, rows in seq order per key
@@ -107,8 +108,9 @@ def test_prefix_scan_property(spark, rows, width, inclusive, repeat_at):
         want.append((
             seq, k, v, len(earlier), sum(vals) if vals else None, min(vals) if vals else None,
             max(vals) if vals else None, earlier[0][2] if earlier else None, vals[-1] if vals else None,
+            [x[2] for x in earlier],
         ))
-    cols = ["seq", "k", "v", "cnt", "s", "mn", "mx", "fst", "lst"]
+    cols = ["seq", "k", "v", "cnt", "s", "mn", "mx", "fst", "lst", "items"]
     assert sorted(tuple(r) for r in got.select(cols).collect()) == sorted(want, key=lambda r: tuple((x is None, x) for x in r))
 
 
