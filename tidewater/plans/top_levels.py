@@ -66,6 +66,21 @@ def approx_top_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.withColumnRenamed("cnt", "cnt_est")
 
 
+def sensor_level_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and sliding window, its two most frequent levels (batch, no dropping).
+
+    ``(id, window_end, rnk, vc, cnt)``: counts per (window, sensor, level) are
+    combined per task before the shuffle, and the top two per (sensor, window)
+    are kept with a group limit, so a busy sensor never gathers its rows in
+    one place.
+    """
+    use_utc(spark)
+    r = _valid_readings(spark, data_dir).where(F.col("id").isNotNull())
+    counts = windowed_counts(r, "ts", WINDOW_MS, keys=["id", "vc"], slide_ms=SLIDE_MS)
+    ranked = top_n(counts, ["id", "window_end"], [F.col("cnt").desc(), F.col("vc").asc()], TOP_N)
+    return ranked.select("id", "window_end", F.col("rnk").cast("int").alias("rnk"), "vc", "cnt")
+
+
 def ranked_levels_with_watermark(rows: DataFrame, width: int, read_once: bool = False) -> DataFrame:
     """Rank levels of ``(seq, arrival_time, ts, vc)`` rows, dropping rows for closed windows.
 
@@ -175,3 +190,13 @@ with c as ({WINDOW_COUNT_SQL}),
 r as (select *, row_number() over (partition by window_end order by cnt desc, vc asc) as rnk from c)
 select window_end, cast(rnk as integer) as rnk, vc, cnt as cnt_est from r where rnk <= 2
 """
+
+SENSOR_LEVEL_RANKS_SQL = r"""
+with c as (
+  select id, vc, ts - (((ts % 5000) + 5000) % 5000) + 5000 * (i + 1) as window_end, count(*) as cnt
+  from sensor_readings, (values (0), (1)) t(i)
+  where ts is not null and vc is not null and id is not null
+  group by all),
+r as (select *, row_number() over (partition by id, window_end order by cnt desc, vc asc) as rnk from c)
+select id, window_end, cast(rnk as integer) as rnk, vc, cnt from r where rnk <= 2
+"""
