@@ -15,8 +15,9 @@ from tidewater.functions._cols import ColumnOrName, col
 
 # HyperLogLog++ relative standard deviation: two deviations (4 %) stay under 5 %.
 DISTINCT_RSD = 0.02
-# Rank accuracy of percentile sketches: rank error about 1 / accuracy of the group.
-QUANTILE_ACCURACY = 10_000
+# Rank accuracy of percentile sketches: rank error at most 1 / accuracy of the group
+# (0.1 %), ten times inside a 1 % requirement, with sketches a tenth the size of 10,000.
+QUANTILE_ACCURACY = 1_000
 
 
 def approx_distinct(

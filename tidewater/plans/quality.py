@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import scan
+from tidewater.operators.approx import QUANTILE_ACCURACY
 from tidewater.session import use_utc
 from tidewater.sources.tables import read_table
 
@@ -92,7 +93,7 @@ def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     delay = (F.unix_millis("arrival_time") - F.col("ts")).alias("delay")
     d = r.select("id", F.date_trunc("hour", "arrival_time").alias("hour"), delay)
-    q = F.percentile_approx("delay", [0.5, 0.99], 10_000)
+    q = F.percentile_approx("delay", [0.5, 0.99], QUANTILE_ACCURACY)
     out = d.groupBy("id", "hour").agg(F.count(F.lit(1)).alias("rows"), q.alias("_tw_q"), F.max("delay").alias("max_ms"))
     return out.select("id", "hour", "rows", F.col("_tw_q")[0].alias("p50_ms"), F.col("_tw_q")[1].alias("p99_ms"), "max_ms")
 
