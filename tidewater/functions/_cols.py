@@ -11,4 +11,5 @@ ColumnOrName = Union[Column, str]
 
 
 def col(c: ColumnOrName) -> Column:
+    """The Column for a name, or the Column itself."""
     return F.col(c) if isinstance(c, str) else c

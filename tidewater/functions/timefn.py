@@ -14,6 +14,7 @@ from tidewater.functions._cols import ColumnOrName, col
 
 
 def seconds_to_ms(ts: ColumnOrName) -> Column:
+    """Epoch seconds to epoch milliseconds, as ``bigint``."""
     return col(ts).cast("bigint") * F.lit(1000)
 
 

@@ -63,10 +63,12 @@ def total(value: ColumnOrName) -> Prefix:
 
 
 def minimum(value: ColumnOrName) -> Prefix:
+    """Smallest non-null value so far, or null."""
     return Prefix("min", col(value))
 
 
 def maximum(value: ColumnOrName) -> Prefix:
+    """Largest non-null value so far, or null."""
     return Prefix("max", col(value))
 
 

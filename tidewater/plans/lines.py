@@ -26,10 +26,12 @@ def parse_lines(lines: DataFrame, value: str = "value") -> DataFrame:
 
 
 def valid_readings(parsed: DataFrame) -> DataFrame:
+    """The typed readings ``(seq, id, ts_ms, vc)`` of the valid lines."""
     return parsed.where(F.col("ok")).select("seq", "id", "ts_ms", "vc")
 
 
 def quarantined(parsed: DataFrame) -> DataFrame:
+    """The quarantine route: ``(seq, raw)`` of every line that did not parse."""
     return parsed.where(~F.col("ok")).select("seq", "raw")
 
 

@@ -85,4 +85,5 @@ def read_loaded(spark: SparkSession, target_dir: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
+    """The quarantine table: ``(seq, raw)`` of every line that did not parse."""
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_dir).select("seq", "raw")

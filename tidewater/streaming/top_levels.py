@@ -60,6 +60,7 @@ def start_top_levels(
     available_now: bool = False,
     trigger_seconds: int = 5,
 ) -> StreamingQuery:
+    """Publish each window's ranking once it closes, as Parquet files under ``output_dir``."""
     writer = (
         top_levels_stream(readings)
         .writeStream.format("parquet")
@@ -74,4 +75,5 @@ def start_top_levels(
 
 
 def read_rankings(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The committed rankings: ``(window_end, rnk, vc, cnt)``."""
     return spark.read.schema("window_end bigint, rnk int, vc int, cnt bigint").parquet(output_dir)
