@@ -41,6 +41,7 @@ BATCH_JOBS = [
     quality.stale_sensors,
     quality.outage_backlog,
     quality.arrival_delay_profile,
+    quality.sensor_silences,
 ]
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")

@@ -118,6 +118,35 @@ def level_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.where((F.col("errors") > 0) | (F.col("spikes") > 0))
 
 
+# A sensor without readings for longer than this (in event time) was silent.
+SILENCE_MS = 60_000
+
+
+def sensor_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, stretches of event time longer than a minute without any of its readings.
+
+    ``(id, silent_from, silent_to, silent_ms)``: consecutive readings of a
+    sensor in event-time order more than 60 s apart.  The previous event time
+    of each reading is a per-sensor exclusive running maximum from the chunked
+    ordered scan; chunks are sized on the millisecond-unit readings so that a
+    busy sensor is split over many tasks.
+    """
+    use_utc(spark)
+    r = read_table(spark, data_dir, "sensor_readings").where(F.col("id").isNotNull() & F.col("ts").isNotNull())
+    r = r.select("seq", "id", "ts")
+    width = scan.scan_width(r.where(F.col("ts") >= F.lit(SECONDS_LIMIT_MS)), "ts")
+    prev = scan.prefix_scan(
+        r, ["ts", "seq"], {"_tw_prev": scan.maximum("ts")}, keys=["id"], chunk_by="ts", width=width, inclusive=False
+    )
+    gaps = prev.where((F.col("ts") - F.col("_tw_prev")) > F.lit(SILENCE_MS))
+    return gaps.select(
+        "id",
+        F.col("_tw_prev").alias("silent_from"),
+        F.col("ts").alias("silent_to"),
+        (F.col("ts") - F.col("_tw_prev")).alias("silent_ms"),
+    ).dropDuplicates(["id", "silent_from", "silent_to"])
+
+
 def stale_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensors silent for more than 5 minutes before the last delivery of the table.
 
@@ -195,6 +224,14 @@ group by 1, 2
 having count(*) filter (where vc = -1) > 0 or count(*) filter (where vc >= 900) > 0
 """
 
+SENSOR_SILENCES_SQL = r"""
+with p as (
+  select id, ts,
+         max(ts) over (partition by id order by ts, seq rows between unbounded preceding and 1 preceding) as prev
+  from sensor_readings where id is not null and ts is not null)
+select distinct id, prev as silent_from, ts as silent_to, ts - prev as silent_ms from p where ts - prev > 60000
+"""
+
 SECONDS_UNIT_SENSORS_SQL = r"""
 select id, count(*) as rows, count(*) filter (where ts < 100000000000) as seconds_rows
 from sensor_readings where id is not null and ts is not null group by id
