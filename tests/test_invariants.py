@@ -218,3 +218,28 @@ def test_arrival_delay_profile_brute_force(spark, sf01):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert any(abs(rank - target) <= max(1, 0.01 * n) for rank in ranks)
+
+
+def test_tolerance_advice_brute_force(spark, sf01):
+    from tidewater.plans import quality
+
+    rows = [
+        r for r in _table(sf01, "sensor_readings")
+        if r["ts"] is not None and r["ts"] >= quality.SECONDS_LIMIT_MS
+    ]
+    rows.sort(key=lambda r: (r["arrival_time"], r["seq"]))
+    groups, best = collections.defaultdict(list), None
+    for r in rows:
+        hour = r["arrival_time"].replace(minute=0, second=0, microsecond=0, tzinfo=None)
+        groups[hour].append(0 if best is None else max(best - r["ts"], 0))
+        best = r["ts"] if best is None else max(best, r["ts"])
+    got = quality.tolerance_advice(spark, sf01).collect()
+    assert len(got) == len(groups)
+    for r in got:
+        vals = sorted(groups[r.hour])
+        n = len(vals)
+        assert r.rows == n and r.max_ms == vals[-1]
+        for q, v in ((0.5, r.p50_ms), (0.99, r.p99_ms)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert any(abs(rank - target) <= max(1, 0.01 * n) for rank in ranks)

@@ -42,6 +42,7 @@ BATCH_JOBS = [
     quality.outage_backlog,
     quality.arrival_delay_profile,
     quality.sensor_silences,
+    quality.tolerance_advice,
 ]
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")

@@ -147,6 +147,28 @@ def sensor_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     ).dropDuplicates(["id", "silent_from", "silent_to"])
 
 
+def tolerance_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour of arrival, how much disorder a watermark must tolerate.
+
+    ``(hour, rows, p50_ms, p99_ms, max_ms)`` of each reading's disorder: how far
+    its event time lies behind the largest event time of all readings that
+    arrived before it (0 when it is the newest).  A watermark delay of
+    ``p99_ms`` keeps about 99 % of that hour's readings ahead of the
+    watermark.  Readings whose event time is in seconds are left out; they
+    are behind any watermark.
+    """
+    use_utc(spark)
+    r = read_table(spark, data_dir, "sensor_readings").where(F.col("ts") >= F.lit(SECONDS_LIMIT_MS))
+    r = r.select("seq", "arrival_time", "ts")
+    width = scan.scan_width(r, "seq")
+    prev = scan.prefix_scan(r, ARRIVAL, {"_tw_max": scan.maximum("ts")}, chunk_by="seq", width=width, inclusive=False)
+    disorder = F.greatest(F.coalesce(F.col("_tw_max") - F.col("ts"), F.lit(0)), F.lit(0)).alias("disorder")
+    d = prev.select(F.date_trunc("hour", "arrival_time").alias("hour"), disorder)
+    q = F.percentile_approx("disorder", [0.5, 0.99], QUANTILE_ACCURACY)
+    out = d.groupBy("hour").agg(F.count(F.lit(1)).alias("rows"), q.alias("_tw_q"), F.max("disorder").alias("max_ms"))
+    return out.select("hour", "rows", F.col("_tw_q")[0].alias("p50_ms"), F.col("_tw_q")[1].alias("p99_ms"), "max_ms")
+
+
 def stale_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensors silent for more than 5 minutes before the last delivery of the table.
 
