@@ -169,6 +169,35 @@ def tolerance_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("hour", "rows", F.col("_tw_q")[0].alias("p50_ms"), F.col("_tw_q")[1].alias("p99_ms"), "max_ms")
 
 
+# Event-time window of the level trend.
+TREND_WINDOW_MS = 600_000
+
+
+def level_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and 10-minute event-time window, the least-squares slope of the level.
+
+    ``(id, window_start, rows, slope_per_s)``: the slope of ``vc`` against
+    event time in seconds, rounded to 4 decimals; windows with fewer than two
+    distinct times have no slope.  Error readings (-1) and spikes (900 and
+    more) are left out, so they do not fake a trend.  The regression is a
+    mergeable aggregate, combined per task before the shuffle.
+    """
+    use_utc(spark)
+    r = read_table(spark, data_dir, "sensor_readings").where(
+        F.col("id").isNotNull()
+        & (F.col("ts") >= F.lit(SECONDS_LIMIT_MS))
+        & F.col("vc").isNotNull()
+        & (F.col("vc") != F.lit(ERROR_LEVEL))
+        & (F.col("vc") < F.lit(SPIKE_LEVEL))
+    )
+    start = F.col("ts") - F.pmod("ts", F.lit(TREND_WINDOW_MS))
+    w = r.select("id", start.alias("window_start"), ((F.col("ts") - start) / F.lit(1000.0)).alias("x"), "vc")
+    out = w.groupBy("id", "window_start").agg(
+        F.count(F.lit(1)).alias("rows"), F.regr_slope(F.col("vc").cast("double"), F.col("x")).alias("_tw_slope")
+    )
+    return out.select("id", "window_start", "rows", F.round("_tw_slope", 4).alias("slope_per_s"))
+
+
 def stale_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensors silent for more than 5 minutes before the last delivery of the table.
 
@@ -254,6 +283,15 @@ with p as (
 select distinct id, prev as silent_from, ts as silent_to, ts - prev as silent_ms from p where ts - prev > 60000
 """
 
+LEVEL_TREND_SQL = r"""
+with w as (
+  select id, ts - (((ts % 600000) + 600000) % 600000) as window_start,
+         (ts - (ts - (((ts % 600000) + 600000) % 600000))) / 1000.0 as x, cast(vc as double) as y
+  from sensor_readings
+  where id is not null and ts >= 100000000000 and vc is not null and vc <> -1 and vc < 900)
+select id, window_start, count(*) as rows, round(regr_slope(y, x), 4) as slope_per_s from w group by id, window_start
+"""
+
 SECONDS_UNIT_SENSORS_SQL = r"""
 select id, count(*) as rows, count(*) filter (where ts < 100000000000) as seconds_rows
 from sensor_readings where id is not null and ts is not null group by id
