@@ -315,3 +315,20 @@ def test_broadcast_history_stream_sees_new_control_values(spark):
         _run(capture.start_capture(broadcast_history_stream(data, control), out, ck, available_now=True))
     got = sorted((r.seq, r.thresholds) for r in capture.read_capture(spark, out, schema).collect())
     assert got == [(0, None), (1, ["10"]), (2, ["10", "20"])]
+
+
+def test_batches_without_commit_marker_are_ignored(spark):
+    from tidewater.sinks.files import read_batches_once, write_batch_once
+
+    out = os.path.join(_folder(), "out")
+    rows = spark.createDataFrame([("a", 1)], "word string, cnt bigint")
+    write_batch_once(rows, out, 0)
+    # an attempt cut short before its marker: made up for the test
+    spark.createDataFrame([("a", 99), ("junk", 1)], "word string, cnt bigint").write.parquet(
+        os.path.join(out, "batch=0", "attempt=0000")
+    )
+    write_batch_once(rows.selectExpr("'b' as word", "2L as cnt"), out, 1)
+    got = sorted((r.word, r.cnt, r.batch) for r in read_batches_once(spark, out, "word string, cnt bigint").collect())
+    assert got == [("a", 1, 0), ("b", 2, 1)]
+    empty = read_batches_once(spark, os.path.join(_folder(), "never-written"), "word string, cnt bigint")
+    assert empty.count() == 0

@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from typing import Optional
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -66,6 +67,7 @@ def read_committed_lines(spark: SparkSession, output_dir: str, bucket: str = "bu
 
 BATCH = "batch"
 ATTEMPT = "attempt"
+COMMITS = "_commits"
 
 
 def write_batch_once(
@@ -74,25 +76,38 @@ def write_batch_once(
     """Write one micro-batch so that replays of the same batch cannot double it.
 
     Every attempt writes its own ``batch=<id>/attempt=<uuid>`` folder (nothing
-    is deleted or overwritten); ``read_batches_once`` keeps one committed
-    attempt per batch.  A replayed batch reads the same source offsets, so
-    any committed attempt holds the same rows.
+    is deleted or overwritten) and, once that write has committed, a marker
+    under ``_commits``.  ``read_batches_once`` keeps one marked attempt per
+    batch, so an attempt cut short by a crash is never read.  A replayed batch
+    reads the same source offsets, so any marked attempt holds the same rows.
     """
-    path = f"{output_dir.rstrip('/')}/{BATCH}={int(batch_id)}/{ATTEMPT}={uuid.uuid4().hex}"
+    base = output_dir.rstrip("/")
+    attempt = uuid.uuid4().hex
     writer = df.write.format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    writer.save(f"{base}/{BATCH}={int(batch_id)}/{ATTEMPT}={attempt}")
+    marker = df.sparkSession.createDataFrame([(True,)], "done boolean")
+    marker.write.mode("errorifexists").parquet(f"{base}/{COMMITS}/{BATCH}={int(batch_id)}/{ATTEMPT}={attempt}")
 
 
 def read_batches_once(
     spark: SparkSession, output_dir: str, schema: str, fmt: str = "parquet", options: Optional[dict] = None
 ) -> DataFrame:
     """All rows written by ``write_batch_once``, one committed attempt per batch."""
-    reader = spark.read.format(fmt).schema(f"{schema}, {BATCH} bigint, {ATTEMPT} string").option("basePath", output_dir)
+    base = output_dir.rstrip("/")
+    reader = spark.read.format(fmt).schema(f"{schema}, {BATCH} bigint, {ATTEMPT} string").option("basePath", base)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    df = reader.load(output_dir)
+    try:
+        df = reader.load(base)
+        commits = (
+            spark.read.schema(f"done boolean, {BATCH} bigint, {ATTEMPT} string")
+            .option("basePath", f"{base}/{COMMITS}")
+            .parquet(f"{base}/{COMMITS}")
+        )
+    except AnalysisException:
+        return spark.createDataFrame([], f"{schema}, {BATCH} bigint")
     # One row per micro-batch; adaptive execution broadcasts it while it is small.
-    chosen = df.groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
+    chosen = commits.groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
     return df.join(chosen, [BATCH, ATTEMPT], "left_semi").drop(ATTEMPT)
