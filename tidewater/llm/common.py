@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.session import new_run_dir
@@ -21,8 +21,8 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
-def keyed_texts(docs: DataFrame) -> DataFrame:
-    """``_id, _hash, doc_id, text`` of every document; a null text reads as empty.
+def keyed_texts(docs: DataFrame, *more: Column) -> DataFrame:
+    """``_id, _hash, doc_id, text`` and ``more`` of every document; a null text reads as empty.
 
     The key is the id together with a hash of id and text, so documents that share an id, or have
     none, stay apart.  Rows equal in both share a key; every operator gives them equal results.
@@ -34,6 +34,7 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
         F.xxhash64(doc_id, text).alias("_hash"),
         doc_id.alias("doc_id"),
         text.alias("text"),
+        *more,
     )
 
 

@@ -1,0 +1,171 @@
+"""Quality by perplexity under a Kneser-Ney character model of trusted text.
+
+Symbols come from an alphabet of fixed size, so the finished model has a fixed number of cells however
+much text it was counted on.  That makes it safe to send to every task, which then scores whole
+texts where they are stored.  Counting, discounts and context totals are grouped and joined by n-gram,
+spread over the cluster.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidewater.llm.common import DOC_KEY, in_groups, keyed_texts, read, stored, texts_of
+
+#: Symbols: letters a-z, any capital, any digit, white space and punctuation by kind, a word that repeats the
+#: one before it, and the leading and following bytes of other letters.
+SYMBOLS = 46
+ORDER = 4
+_REPEAT = b"\x01"
+_LINE = 30
+
+
+def _symbol_table() -> np.ndarray:
+    table = np.zeros(256, np.int64)
+    table[33:127] = 35
+    table[ord("a") : ord("z") + 1] = np.arange(1, 27)
+    table[ord("A") : ord("Z") + 1] = 27
+    table[ord("0") : ord("9") + 1] = 28
+    for chars, symbol in ((b" \t", 29), (b"\n\r", _LINE), (b".", 31), (b",", 32), (b"'-", 33), (b"!?", 34), (_REPEAT, 36)):
+        table[list(chars)] = symbol
+    table[0xC0:] = 37
+    table[0x80:0xC0] = 38 + np.arange(64) // 8
+    return table
+
+
+def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The n-gram that ends at each symbol of the texts, as numbers in base ``SYMBOLS``; whether it follows an
+    earlier repeat of the same word, where the first repeat's n-gram stands; and symbols per text."""
+    marked = []
+    for text in texts:
+        words = text.split(b" ")
+        marked.append(b"\n" * (ORDER - 1) + b" ".join([_REPEAT if a == b and a else a for a, b in zip(words, [None, *words], strict=False)]))
+    symbols = _symbol_table()[np.frombuffer(b"".join(marked), np.uint8)]
+    grams = symbols.copy()
+    for k in range(1, ORDER):
+        grams[k:] += symbols[:-k] * SYMBOLS**k
+    again = np.zeros(len(symbols), bool)
+    again[2:] = (symbols[2:] == 36) & (symbols[:-2] == 36)
+    again[1:] |= (symbols[:-1] == 36) & np.r_[again[2:], False]
+    grams = grams[np.maximum.accumulate(np.where(again, 0, np.arange(len(symbols))))]
+    sizes = np.array([len(m) for m in marked])
+    inside = np.arange(len(symbols)) - np.repeat(np.cumsum(sizes) - sizes, sizes) >= ORDER - 1
+    return grams[inside], again[inside], sizes - (ORDER - 1)
+
+
+def count_grams(texts: DataFrame) -> DataFrame:
+    """``gram, n`` over the column ``text``; every task sends one row per distinct n-gram."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SYMBOLS**ORDER, np.int64)
+        for batch in batches:
+            own = texts_of(batch)
+            for part in in_groups(map(len, own), 1 << 20):
+                grams, again, _ = _grams(own[part.start : part.stop])
+                gram, n = np.unique(grams[~again], return_counts=True)
+                total[gram] += n
+        gram = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(total[gram])], names=["gram", "n"])
+
+    return texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+
+
+def kneser_ney(counts: DataFrame) -> np.ndarray:
+    """Natural log probability of every possible n-gram's last symbol, by interpolated modified Kneser-Ney.
+
+    The table has ``SYMBOLS ** ORDER`` cells.  Lower orders count distinct continuations.  Without
+    counts all symbols are equally likely.
+    """
+    tables = []
+    for order in range(ORDER, 0, -1):
+        counts = stored(counts, "grams")
+        of = counts.agg(*(F.count_if(F.col("n") == k) for k in (1, 2, 3, 4))).first()
+        base = of[0] / (of[0] + 2 * of[1]) if of[0] else 0.0
+        cuts = [min(k, max(0.0, k - (k + 1) * base * of[k] / of[k - 1])) if of[k - 1] else 0.0 for k in (1, 2, 3)]
+        cut = F.when(F.col("n") == 1, cuts[0]).when(F.col("n") == 2, cuts[1]).otherwise(cuts[2])
+        parts = counts.select("gram", "n", cut.alias("cut"), F.expr(f"gram div {SYMBOLS}").alias("context"))
+        contexts = parts.groupBy("context").agg(F.sum("n").alias("total"), F.sum("cut").alias("kept_back"))
+        rows = parts.join(contexts, "context").select(
+            "gram", "context", ((F.col("n") - F.col("cut")) / F.col("total")).alias("own"), (F.col("kept_back") / F.col("total")).alias("rest")
+        )
+        tables.append(rows.toPandas())  # at most SYMBOLS ** order rows
+        counts = counts.groupBy((F.col("gram") % SYMBOLS ** (order - 1)).alias("gram")).agg(F.count("*").alias("n"))
+    likely = np.full(1, 1 / SYMBOLS)
+    for order, table in enumerate(reversed(tables), 1):
+        rest = np.ones(SYMBOLS ** (order - 1))
+        rest[table["context"].to_numpy(np.int64)] = table["rest"]
+        likely = np.tile(likely, SYMBOLS if order > 1 else 1).reshape(len(rest), -1) * rest[:, None]
+        likely = np.repeat(likely, SYMBOLS, 1).ravel() if order == 1 else likely.ravel()
+        likely[table["gram"].to_numpy(np.int64)] += table["own"]
+    return np.log(np.maximum(likely, 1e-12)).astype(np.float32)
+
+
+def surprise(docs: DataFrame, model: np.ndarray) -> DataFrame:
+    """``doc_id, _id, _hash, lang, symbols``, and the negative log probability of a text's symbols: its mean
+    ``surprise`` and its ``variance``, both null for empty texts."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, found = texts_of(batch), [np.zeros((3, 0))]
+            for part in in_groups(map(len, own), 1 << 20):
+                grams, _, size = _grams(own[part.start : part.stop])
+                cost, ends, n = -model[grams].astype(np.float64), np.cumsum(size), np.maximum(size, 1)
+                sums, squares = (np.r_[0.0, np.cumsum(x)] for x in (cost, cost * cost))
+                mean = (sums[ends] - sums[ends - size]) / n
+                found.append(np.stack([size, mean, np.maximum((squares[ends] - squares[ends - size]) / n - mean**2, 0)]))
+            size, mean, variance = np.concatenate(found, 1)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    *(batch.column(c) for c in ("doc_id", *DOC_KEY, "lang")),
+                    pa.array(size.astype(np.int64)),
+                    pa.array(mean, mask=size == 0),
+                    pa.array(variance, mask=size == 0),
+                ],
+                names=["doc_id", *DOC_KEY, "lang", "symbols", "surprise", "variance"],
+            )
+
+    lang = F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang") if "lang" in docs.columns else F.lit("").alias("lang")
+    schema = "doc_id long, _id long, _hash long, lang string, symbols long, surprise double, variance double"
+    return keyed_texts(docs, lang).select("doc_id", *DOC_KEY, "lang", "text").mapInArrow(score, schema)
+
+
+def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.999, errors: float = 3.0) -> DataFrame:
+    """Perplexity of every text under a model of the trusted texts, and whether it is too high for its language.
+
+    ``trusted`` has the ``doc_id`` of trusted rows of ``docs``.  A text is rejected if its mean surprise, less
+    ``errors`` standard errors (short texts vary more), lies above the ``quantile`` of the trusted texts in its
+    language; a language without trusted texts takes that of all.  Returns ``doc_id, _id, _hash, lang,
+    perplexity, rejected``, one row per input row.
+
+    Null and empty texts have no perplexity and are rejected.  A missing or null language is one of its own.
+    Without any trusted text only empty texts are rejected.
+    """
+    ids = trusted.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id is not null").distinct()
+    known = keyed_texts(docs).select("doc_id", "text").join(ids.hint("shuffle_hash"), "doc_id", "left_semi")
+    scores = stored(surprise(docs, kneser_ney(count_grams(known))), "surprise")
+    own = scores.join(ids, "doc_id", "left_semi").where("symbols > 0")
+    spread = own.groupBy("lang").agg(F.sqrt(F.avg("variance")).alias("spread"))
+    general = own.agg(F.sqrt(F.avg("variance")).alias("spread")).first()["spread"] or 0.0
+
+    def bound(rows: DataFrame) -> DataFrame:
+        error = F.coalesce("spread", F.lit(general)) / F.sqrt("symbols")
+        return rows.join(spread, "lang", "left").withColumn("bound", F.col("surprise") - errors * error)
+
+    own, limit = bound(own), F.percentile_approx("bound", quantile, 10_000)
+    fallback = own.agg(limit.alias("most")).first()["most"]
+    limits = own.groupBy("lang").agg(limit.alias("most"))
+    above = F.col("bound") > F.coalesce("most", F.lit(fallback).cast("double"), F.lit(float("inf")))
+    return bound(scores).join(limits, "lang", "left").select(
+        "doc_id", *DOC_KEY, "lang", F.exp("surprise").alias("perplexity"), (F.col("surprise").isNull() | above).alias("rejected")
+    )
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: perplexity under a model of the texts labelled good, and whether it is rejected."""
+    labels = read(spark, data_dir, "labels").where("quality = 1")
+    return judge_quality(read(spark, data_dir, "documents"), labels).select("doc_id", "lang", "perplexity", "rejected")
