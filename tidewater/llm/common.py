@@ -64,3 +64,9 @@ def in_groups(sizes: Iterable[int], limit: int) -> Iterator[range]:
         total += size
     if i >= start:
         yield range(start, i + 1)
+
+
+def rows_with_keys(docs: DataFrame, keys: DataFrame, wanted: bool = True) -> DataFrame:
+    """The rows of ``docs``, all columns, whose key is in ``keys`` (or is not, if not ``wanted``)."""
+    rows = keyed_texts(docs, F.struct("*").alias("row")).select(*DOC_KEY, "row")
+    return rows.join(keys.select(*DOC_KEY).hint("shuffle_hash"), DOC_KEY, "left_semi" if wanted else "left_anti").select("row.*")

@@ -9,7 +9,7 @@ lines it lets pass go to the exact table.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -209,13 +209,13 @@ def candidate_references(references: DataFrame, filters: DataFrame, shards: int)
     return packed.join(filters, "shard").mapInArrow(_probe, "key binary, _id long, _hash long")
 
 
-def drop_shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
+def drop_shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, carry: Sequence[str] = ()) -> DataFrame:
     """Drop long lines found in many documents from all but the one with the largest id.
 
     A line's key is the line without outer ASCII white space and with A-Z in lower case.  Keys of at
     least ``min_chars`` characters in at least ``min_docs`` documents lose all their lines except in the
     document with the largest id.  Returns ``doc_id, _id, _hash, text`` (the kept lines joined by line
-    ends), ``n_lines`` and ``n_dropped``, one row per input row.
+    ends), ``n_lines``, ``n_dropped`` and ``row`` (the columns named in ``carry``), one row per input row.
 
     Null and empty texts are one empty line.  Rows that repeat an id count as documents of their own
     and all keep the line if theirs is the largest id; rows without an id come before all ids.
@@ -242,17 +242,19 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -
                 texts.append(b"\n".join(kept))
                 counts.append(len(lines))
                 lost.append(len(lines) - len(kept))
-            columns = [*(batch.column(c) for c in ("doc_id", *DOC_KEY)), pa.array(texts, pa.binary()).cast(pa.string())]
+            columns = [*(batch.column(c) for c in ("doc_id", *DOC_KEY, "row")), pa.array(texts, pa.binary()).cast(pa.string())]
             yield pa.RecordBatch.from_arrays(
                 [*columns, pa.array(counts, pa.int64()), pa.array(lost, pa.int64())],
-                names=["doc_id", *DOC_KEY, "text", "n_lines", "n_dropped"],
+                names=["doc_id", *DOC_KEY, "row", "text", "n_lines", "n_dropped"],
             )
 
+    texts = keyed_texts(docs, F.struct(F.lit(0).alias("_"), *carry).alias("row"))
+    kept = texts.select("doc_id", *DOC_KEY, "row", "text").schema.add("n_lines", "long").add("n_dropped", "long")
     return (
-        keyed_texts(docs)
+        texts
         .join(dropped.hint("shuffle_hash"), DOC_KEY, "left")
-        .select("doc_id", *DOC_KEY, "text", "drop")
-        .mapInArrow(rewrite, "doc_id long, _id long, _hash long, text string, n_lines long, n_dropped long")
+        .select("doc_id", *DOC_KEY, "row", "text", "drop")
+        .mapInArrow(rewrite, kept)
     )
 
 

@@ -262,7 +262,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
     by_text = deeper.groupBy(*DOC_KEY).agg(F.collect_list(F.struct("start", "n", "alone")).alias("runs"))
     windows = (
         texts.join(by_text.hint("shuffle_hash"), DOC_KEY)
-        .select(*DOC_KEY, "text", "runs")
+        .select(*DOC_KEY, "doc_id", "text", "runs")  # the columns of the last join: one shuffle of the texts serves both
         .mapInArrow(_single_suffixes(length, shards), "shard int, ids binary, hashes binary, windows binary")
         .groupBy("shard")
         .applyInArrow(_repeated_in_shard, "_id long, _hash long, starts binary")
@@ -275,7 +275,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
     )
     return (
         texts.join(found.hint("shuffle_hash"), DOC_KEY, "left")
-        .select("doc_id", "text", "runs", "singles")
+        .select(*DOC_KEY, "doc_id", "text", "runs", "singles")
         .mapInArrow(_cut(length), "doc_id long, kept binary, removed array<struct<start:long,end:long>>")
     )
 
