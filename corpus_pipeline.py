@@ -12,13 +12,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import common, decontaminate, line_dedup, near_dedup, packing, quality
+from tidewater.llm import common, decontaminate, line_dedup, near_dedup, packing, perplexity
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose perplexity is usual for their language."""
     trusted = common.read(spark, sf_dir, "labels").where("quality = 1")
-    return common.rows_with_keys(docs, quality.judge_quality(docs, trusted).where("not rejected"))
+    return common.rows_with_keys(docs, perplexity.judge_quality(docs, trusted).where("not rejected"))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ spread over the cluster.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -134,21 +135,23 @@ def surprise(docs: DataFrame, model: np.ndarray) -> DataFrame:
     return keyed_texts(docs, lang).select("doc_id", *DOC_KEY, "lang", "text").mapInArrow(score, schema)
 
 
-def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.999, errors: float = 3.0) -> DataFrame:
+def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, factor: float = 1.35, errors: float = 2.0) -> DataFrame:
     """Perplexity of every text under a model of the trusted texts, and whether it is too high for its language.
 
-    ``trusted`` has the ``doc_id`` of trusted rows of ``docs``.  A text is rejected if its mean surprise, less
-    ``errors`` standard errors (short texts vary more), lies above the ``quantile`` of the trusted texts in its
-    language; a language without trusted texts takes that of all.  Returns ``doc_id, _id, _hash, lang,
+    ``trusted`` has the ``doc_id`` of trusted rows of ``docs``.  Four fifths of them, by a hash of the id, are counted; the
+    others are new to the model, as most texts are, and set the limits.  A text is rejected if its perplexity, taken
+    ``errors`` standard errors lower (short texts vary more), is over ``factor`` times the ``quantile`` of those texts in
+    its language; a language without any takes that of all.  Returns ``doc_id, _id, _hash, lang,
     perplexity, rejected``, one row per input row.
 
     Null and empty texts have no perplexity and are rejected.  A missing or null language is one of its own.
     Without any trusted text only empty texts are rejected.
     """
     ids = trusted.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id is not null").distinct()
-    known = keyed_texts(docs).select("doc_id", "text").join(ids.hint("shuffle_hash"), "doc_id", "left_semi")
+    new = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
+    known = keyed_texts(docs).select("doc_id", "text").join(ids.where(~new).hint("shuffle_hash"), "doc_id", "left_semi")
     scores = stored(surprise(docs, kneser_ney(count_grams(known))), "surprise")
-    own = scores.join(ids, "doc_id", "left_semi").where("symbols > 0")
+    own = scores.join(ids.where(new), "doc_id", "left_semi").where("symbols > 0")
     spread = own.groupBy("lang").agg(F.sqrt(F.avg("variance")).alias("spread"))
     general = own.agg(F.sqrt(F.avg("variance")).alias("spread")).first()["spread"] or 0.0
 
@@ -159,7 +162,7 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.999,
     own, limit = bound(own), F.percentile_approx("bound", quantile, 10_000)
     fallback = own.agg(limit.alias("most")).first()["most"]
     limits = own.groupBy("lang").agg(limit.alias("most"))
-    above = F.col("bound") > F.coalesce("most", F.lit(fallback).cast("double"), F.lit(float("inf")))
+    above = F.col("bound") - math.log(factor) > F.coalesce("most", F.lit(fallback).cast("double"), F.lit(float("inf")))
     return bound(scores).join(limits, "lang", "left").select(
         "doc_id", *DOC_KEY, "lang", F.exp("surprise").alias("perplexity"), (F.col("surprise").isNull() | above).alias("rejected")
     )
