@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 import random
+import re
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
@@ -24,23 +26,64 @@ ISLAND = 8192
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-def _encoder(tokenizer_json: str, cache_size: int = 400_000):
-    """Text to little-endian 32-bit ids.  Words are encoded once and kept: no token crosses a space."""
+_SIGNS = ".,;:!?#$%&*"
+#: A stop or comma after another sign; they may share a token.
+_JOINED = re.compile(r"[.,] (?<=[^\w\s]..|_..)")
+
+
+def _lowered(text: str) -> str:
+    """The text in lower case where the tokenizer, which normalizes first, sees the same."""
+    low = text.lower()
+    return low if unicodedata.is_normalized("NFC", low) and "\u03a3" not in text else text
+
+
+def _words(text: str) -> list[str]:
+    """Parts of the text that share no token."""
+    text = _lowered(text).replace("\n", " ")
+    if not _JOINED.search(text):
+        text = text.replace(", ", " , ").replace(". ", " . ")
+    return text.split(" ")
+
+
+def _encoder(tokenizer_json: str, cache_size: int = 600_000):
+    """Text to little-endian 32-bit ids of a tokenizer that ignores case and drops white space.
+
+    No token crosses a space, and letters never share a token with the signs after them.  So each new word is
+    encoded once, and words of letters many at a time: every one ends with an end-of-word token.
+    """
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer, known = Tokenizer.from_str(tokenizer_json), {}
+    ends = np.zeros(tokenizer.get_vocab_size(), bool)
+    ends[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+
+    def learn(words: list[str]) -> None:
+        for word, code in zip(words, tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
+            known[word] = np.array(code.ids, "<u4").tobytes()
+
+    def learn_letters(words: list[str]) -> None:
+        ids = np.array(tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        cuts = (4 * (np.flatnonzero(ends[ids]) + 1)).tolist()
+        if len(cuts) != len(words):
+            return learn(words)
+        data = ids.tobytes()
+        known.update(zip(words, map(data.__getitem__, map(slice, [0, *cuts], cuts)), strict=True))
 
     def encode(texts: list[str]) -> list[bytes]:
-        words = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list(set().union(*words).difference(known))
+        words = list(map(_words, texts))
+        new = set().union(*words).difference(known)
         if len(known) + len(new) > cache_size:
             known.clear()
-            new = list(set().union(*words))
-        for at in range(0, len(new), 10_000):
-            some = new[at : at + 10_000]
-            for word, code in zip(some, tokenizer.encode_batch(some, add_special_tokens=False), strict=True):
-                known[word] = np.array(code.ids, "<u4").tobytes()
+            new = set().union(*words)
+        stems = {w: w.rstrip(_SIGNS) for w in new}
+        parts = {stem for stem in stems.values() if stem.isalpha()}
+        letters = list(parts.difference(known))
+        for at in range(0, len(letters), 1000):
+            learn_letters(letters[at : at + 1000])
+        rest = {w[len(stem) :] for w, stem in stems.items() if stem in parts} | {w for w, stem in stems.items() if stem not in parts}
+        learn(list(rest.difference(known)))
+        known.update((w, known[stem] + known[w[len(stem) :]]) for w, stem in stems.items() if stem in parts)
         return [b"".join(map(known.__getitem__, own)) for own in words]
 
     return encode
@@ -57,8 +100,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = _encoder(tokenizer_json), np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part, rows = batch.slice(at, 500), []
+            for at in range(0, len(batch), 2000):
+                part, rows = batch.slice(at, 2000), []
                 for row, ids in enumerate(encode(part.column("text").to_pylist())):
                     ids += end
                     for k, a in enumerate(range(0, len(ids), 4 * capacity)):
