@@ -221,7 +221,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, words: int =
 
     At similarity 0.8, two texts share no band with a probability of 0.0004.
     """
-    texts = keyed_texts(docs, F.unhex(F.md5("text")).alias("node"))
+    texts = keyed_texts(docs).withColumn("node", F.unhex(F.md5("text")))
     schema = "_id long, _hash long, node binary, lanes binary, bands array<long>, units binary"
     sketches = stored(texts.select(*DOC_KEY, "node", "text").mapInArrow(_sketcher(words), schema), "sketches")
     nodes = stored(sketches.select("node", "lanes", "bands").dropDuplicates(["node"]), "distinct-sketches")

@@ -123,13 +123,13 @@ def fit(rows: list[np.ndarray], toxic: np.ndarray, steps: int = 300) -> tuple[np
     if not len(rows) or toxic.all() or not toxic.any():
         share = (toxic.sum() + 0.5) / (len(toxic) + 1)
         return np.zeros(0, np.int64), np.zeros(0), float(np.log(share / (1 - share)))
-    at, feature = np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.concatenate(rows)
+    at, feature = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r) for r in rows]), np.concatenate(rows)
     seen = np.bincount(feature, minlength=_SPACE)
-    bad = np.bincount(feature, weights=toxic[at], minlength=_SPACE)
+    bad = np.bincount(feature, weights=toxic.astype(np.float32)[at], minlength=_SPACE)
     share = toxic.mean()
     gain = (bad - seen * share) / np.sqrt(seen * share * (1 - share) + 1)
     chosen = np.sort(np.argsort(-np.abs(gain))[:FEATURES])
-    place = np.full(_SPACE, -1)
+    place = np.full(_SPACE, -1, np.int32)
     place[chosen] = np.arange(len(chosen))
     keep = place[feature] >= 0
     at, column = at[keep], place[feature[keep]]
@@ -164,7 +164,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     texts = keyed_texts(docs)
     train = texts.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("toxic", "text")
     rows = train.mapInArrow(extract, "toxic int, features binary").collect()
-    chosen, weights, bias = fit([np.frombuffer(r.features, np.int32).astype(np.int64) for r in rows], np.array([r.toxic for r in rows], float))
+    chosen, weights, bias = fit([np.frombuffer(r.features, np.int32) for r in rows], np.array([r.toxic for r in rows], float))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features, weight = _reader(letters), np.zeros(_SPACE, np.float32)
