@@ -64,7 +64,7 @@ def test_dedup_stream_remembers_across_restart(spark):
     schema = "seq bigint, id int, ts bigint, vc int, arrival_time timestamp"
     for rows in (a, b):
         _add(spark, src, "sensor_readings", rows)
-        stream = capture.deduplicate_stream(_stream(spark, src, "sensor_readings"), "seq", "arrival_time")
+        stream = capture.deduplicate_stream(_stream(spark, src, "sensor_readings"), "seq")
         _run(capture.start_capture(stream, out, ck, available_now=True))
     got = sorted(r.seq for r in capture.read_capture(spark, out, schema).collect())
     assert got == [0, 1, 2]

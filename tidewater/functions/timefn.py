@@ -19,14 +19,17 @@ def seconds_to_ms(ts: ColumnOrName) -> Column:
 
 
 def window_start(ts_ms: ColumnOrName, size_ms: int) -> Column:
-    """Start of the tumbling window holding ``ts_ms`` (floor to a multiple of size)."""
+    """Start of the tumbling window holding ``ts_ms`` (floor to a multiple of size).
+
+    Null where the start lies outside 64 bits.
+    """
     t = col(ts_ms)
-    return t - F.pmod(t, F.lit(size_ms).cast("bigint"))
+    return F.try_subtract(t, F.pmod(t, F.lit(size_ms).cast("bigint")))
 
 
 def bucket_last_ms(ts_ms: ColumnOrName, size_ms: int) -> Column:
-    """Last millisecond of the bucket holding ``ts_ms``: ``start + size - 1``."""
-    return window_start(ts_ms, size_ms) + F.lit(size_ms - 1)
+    """Last millisecond of the bucket holding ``ts_ms``: ``start + size - 1``, or null outside 64 bits."""
+    return F.try_add(window_start(ts_ms, size_ms), F.lit(size_ms - 1).cast("bigint"))
 
 
 def sliding_window_starts(ts_ms: ColumnOrName, size_ms: int, slide_ms: int) -> Column:
@@ -37,9 +40,9 @@ def sliding_window_starts(ts_ms: ColumnOrName, size_ms: int, slide_ms: int) -> C
     """
     if size_ms % slide_ms == 0:
         last = window_start(ts_ms, slide_ms)
-        return F.array(*[last - F.lit(i * slide_ms) for i in range(size_ms // slide_ms)])
+        return F.array(*[F.try_subtract(last, F.lit(i * slide_ms).cast("bigint")) for i in range(size_ms // slide_ms)])
     n = -(-size_ms // slide_ms)
     last = window_start(ts_ms, slide_ms)
     t = col(ts_ms)
-    starts = F.array(*[last - F.lit(i * slide_ms) for i in range(n)])
-    return F.filter(starts, lambda s: s + F.lit(size_ms) > t)
+    starts = F.array(*[F.try_subtract(last, F.lit(i * slide_ms).cast("bigint")) for i in range(n)])
+    return F.filter(starts, lambda s: F.try_add(s, F.lit(size_ms).cast("bigint")) > t)

@@ -128,10 +128,10 @@ def join_broadcast_history(
     out = scan.prefix_scan(
         both,
         ["_tw_t", "_tw_side", "_tw_cseq"],
-        {"_tw_hist": scan.collect(F.struct(F.col("_tw_cval").alias("v")).alias("x"))},
+        {"_tw_hist": scan.collect(F.when(F.col("_tw_side") == 0, F.struct(F.col("_tw_cval").alias("v"))).alias("x"))},
         chunk_by="_tw_t",
     )
-    vals = F.transform(F.filter(F.col("_tw_hist"), lambda x: x["v"].isNotNull()), lambda x: x["v"])
+    vals = F.transform(F.filter("_tw_hist", lambda x: x.isNotNull()), lambda x: x["v"])
     return (
         out.where(F.col("_tw_side") == 1)
         .withColumn(name, F.when(F.size(vals) > 0, vals))

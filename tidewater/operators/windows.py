@@ -68,14 +68,15 @@ def assign_event_windows(
     start: str = "window_start",
     end: str = "window_end",
 ) -> DataFrame:
-    """Add ``[start, end)`` epoch-ms bounds; a sliding window repeats the row per window."""
+    """Add ``[start, end)`` epoch-ms bounds; a sliding window repeats the row per window.
+
+    A window with a bound outside 64 bits does not exist: rows are in none there.
+    """
     t = col(ts_ms)
-    if slide_ms is None or slide_ms == size_ms:
-        s = window_start(t, size_ms)
-        return df.withColumn(start, s).withColumn(end, F.col(start) + F.lit(size_ms))
-    return df.withColumn(start, F.explode(sliding_window_starts(t, size_ms, slide_ms))).withColumn(
-        end, F.col(start) + F.lit(size_ms)
-    )
+    sliding = slide_ms is not None and slide_ms != size_ms
+    starts = F.explode(sliding_window_starts(t, size_ms, slide_ms)) if sliding else window_start(t, size_ms)
+    bounded = df.withColumn(start, starts).withColumn(end, F.try_add(F.col(start), F.lit(size_ms).cast("bigint")))
+    return bounded.where(F.col(end).isNotNull() | t.isNull())
 
 
 def assign_time_windows(

@@ -19,15 +19,17 @@ def start_console(
     df: DataFrame,
     text: F.Column,
     label: Optional[str] = None,
-    rows_per_batch: int = 20,
     trigger_seconds: int = 2,
 ) -> StreamingQuery:
-    """Print each micro-batch's lines to the driver's standard output."""
+    """Print every line of each micro-batch to standard output, one partition at a time."""
+
+    def show(batch: DataFrame, _: int) -> None:
+        for row in batch.toLocalIterator():
+            print(row["line"])
+
     return (
         labelled(df, text, label)
-        .writeStream.format("console")
-        .option("truncate", "false")
-        .option("numRows", rows_per_batch)
+        .writeStream.foreachBatch(show)
         .trigger(processingTime=f"{trigger_seconds} seconds")
         .start()
     )
