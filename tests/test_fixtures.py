@@ -147,7 +147,7 @@ def test_join_broadcast_history_fixture(spark):
     assert got == [(0, None), (2, ["10"]), (4, ["10", "20"])]
 
 
-def test_broadcast_history_without_broadcast(spark):
+def test_control_history(spark):
     from tidewater.operators.enrich import join_broadcast_history
     from tidewater.sources.tables import read_table
 
@@ -157,9 +157,8 @@ def test_broadcast_history_without_broadcast(spark):
     r = read_table(spark, d, "sensor_readings").select("seq", "arrival_time")
     c = read_table(spark, d, "control_values")
     want = [(0, None), (2, ["10"]), (4, ["10", "20", " 5"]), (5, ["10", "20", " 5", "20"])]
-    for limits in ({}, {"max_literal_rows": 0}, {"max_literal_rows": 0, "max_broadcast_rows": 0}):
-        out = join_broadcast_history(r, c, "arrival_time", "arrival_time", "seq", "value", **limits)
-        assert sorted((x.seq, x.thresholds) for x in out.collect()) == want, limits
+    out = join_broadcast_history(r, c, "arrival_time", "arrival_time", "seq", "value")
+    assert sorted((x.seq, x.thresholds) for x in out.collect()) == want
 
 
 def test_keyed_running_state(spark):

@@ -193,7 +193,7 @@ def test_ingestion_time_stamps(spark, sf001):
 def test_fanout_feeds_every_sink(spark, sf001, name):
     got = {r.sink: r.rows for r in streams.multi_sink_fanout(spark, sf001).collect()}
     src = _table(sf001, "sensor_readings")
-    assert got["json_files"] == len(src)
+    assert got["json_files"] == got["message_topic"] == len(src)
     assert got["jdbc_table"] == sum(1 for r in src if None not in (r["id"], r["ts"], r["vc"]))
 
 

@@ -1,12 +1,13 @@
 """Odd but valid input neither stops a job nor goes missing."""
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from tests.tables import at_ms, make_data_dir
 from tidewater.operators.enrich import join_broadcast_history
-from tidewater.plans import lines, top_levels
+from tidewater.plans import lines, top_levels, topics
 from tidewater.sinks.console import start_console
 from tidewater.sources.tables import SCHEMAS
 from tidewater.streaming import capture
@@ -42,10 +43,31 @@ def test_console_prints_every_row(spark, capfd, monkeypatch):
     assert sorted(printed) == sorted(f"n> {i}" for i in range(45))
 
 
-def test_null_control_values_are_kept_at_every_size(spark):
-    data = spark.createDataFrame([(1, at_ms(5)), (2, at_ms(0))], "id int, t timestamp")
+def test_null_control_values_and_rows_without_a_time_are_kept(spark):
+    data = spark.createDataFrame([(1, at_ms(5)), (2, at_ms(0)), (3, None)], "id int, t timestamp")
     control = spark.createDataFrame([(1, None, at_ms(1)), (2, "a", at_ms(2))], "s bigint, v string, t timestamp")
-    for sizes in ({}, {"max_literal_rows": 0}, {"max_literal_rows": 0, "max_broadcast_rows": 0}):
-        got = {r.id: r.thresholds for r in join_broadcast_history(data, control, "t", "t", "s", "v", **sizes).collect()}
-        assert got == {1: [None, "a"], 2: None}, sizes
+    got = {r.id: r.thresholds for r in join_broadcast_history(data, control, "t", "t", "s", "v").collect()}
+    assert got == {1: [None, "a"], 2: None, 3: None}
+
+
+def test_valid_and_quarantined_lines_add_up(spark):
+    values = ["1,3,7", "junk", "", "2,4,7", "1,2"]
+    data = make_data_dir(spark, sensor_lines=[(i, v, at_ms(i)) for i, v in enumerate(values)])
+    out = os.path.join(tempfile.mkdtemp(prefix="quarantine-"), "lines")
+    ranked = top_levels.sensor_top_levels(spark, data, out)
+    assert {(r.vc, r.cnt) for r in ranked.collect()} == {(7, 2)}
+    rows = spark.read.parquet(out)
+    assert sorted(r.seq for r in rows.where("ok = 'true'").collect()) == [0, 3]
+    assert sorted((r.seq, r.raw) for r in rows.where("ok = 'false'").collect()) == [(1, "junk"), (2, ""), (4, "1,2")]
+
+
+def test_bad_topic_records_are_quarantined_with_their_position(spark):
+    values = [("counter-values", "4"), ("counter-values", "x"), ("levels-raw", "1,2,3"), ("levels-raw", "?")]
+    rows = [(t, 1, i, None, v.encode(), at_ms(i)) for i, (t, v) in enumerate(values)]
+    data = make_data_dir(spark, topic_messages=rows)
+    for job, good, bad in ((topics.resumable_keyed_history, 0, 1), (topics.topic_levels_ingest, 2, 3)):
+        out = os.path.join(tempfile.mkdtemp(prefix="quarantine-"), "records")
+        assert [r.koffset for r in job(spark, data, out).collect()] == [good]
+        kept = spark.read.parquet(out).where("ok = 'false'").collect()
+        assert [(r.topic, r.kpartition, r.koffset) for r in kept] == [(values[bad][0], 1, bad)]
 

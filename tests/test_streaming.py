@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.sinks import jdbc
@@ -296,8 +297,9 @@ def test_latest_value_stream_equals_batch(spark):
     assert got == [(0, "a", "a p", None), (3, "a", "a q", "a y"), (4, "b", "b r", None), (6, "b", "b t", "b s")]
 
 
-def test_broadcast_history_stream_sees_new_control_values(spark):
-    from tidewater.streaming.enrich import broadcast_history_stream
+def test_control_history_stream_sees_new_control_values(spark):
+    from tidewater.sinks.files import read_batches_once
+    from tidewater.streaming.enrich import start_control_history
 
     src, ctl, out, ck = _folder(), _folder(), _folder(), _folder()
     schema = "seq bigint, arrival_time timestamp, thresholds array<string>"
@@ -310,13 +312,70 @@ def test_broadcast_history_stream_sees_new_control_values(spark):
         if extra_control:
             _add(spark, ctl, "control_values", extra_control)
             _add(spark, src, "sensor_readings", extra_data)
-        control = spark.read.schema(SCHEMAS["control_values"]).parquet(ctl)
         data = _stream(spark, src, "sensor_readings").select("seq", "arrival_time")
-        _run(capture.start_capture(broadcast_history_stream(data, control), out, ck, available_now=True))
-    got = sorted((r.seq, r.thresholds) for r in capture.read_capture(spark, out, schema).collect())
+        control = lambda: spark.read.schema(SCHEMAS["control_values"]).parquet(ctl)
+        _run(start_control_history(data, control, out, ck, available_now=True))
+    got = sorted((r.seq, r.thresholds) for r in read_batches_once(spark, out, schema).collect())
     assert got == [(0, None), (1, ["10"]), (2, ["10", "20"])]
 
 
+def test_a_restarted_relay_loses_no_record(spark):
+    from tidewater.sinks.topics import FolderTopic, collapse_repeats, publish_batch, read_folder_topic, value_records
+    from tidewater.streaming.relay import start_keyed_relay
+
+    src, ck, topic = _folder(), _folder(), FolderTopic(_folder(), "numbers")
+    for rows in ([(0, 5), (1, None), (2, -3)], [(3, 5)]):
+        _add(spark, src, "numbers", rows)
+        _run(start_keyed_relay(_stream(spark, src, "numbers"), topic, ck, available_now=True))
+    records = read_folder_topic(spark, topic)
+    assert sorted((r.value.decode(), r.kpartition) for r in records.collect()) == [("-3", 1), ("5", 1), ("5", 1)]
+    again = spark.createDataFrame([(3, "5")], "seq bigint, v string")
+    publish_batch(value_records(again, "v", seq="seq"), topic, 99)
+    assert sorted(r.seq for r in collapse_repeats(read_folder_topic(spark, topic)).collect()) == [0, 2, 3]
+
+
+def test_fanout_feeds_every_sink(spark, monkeypatch):
+    from tidewater.sinks.files import read_batches_once
+    from tidewater.sinks.topics import FolderTopic, read_folder_topic
+    from tidewater.streaming import fanout
+
+    src, out, topic, table = _folder(), _folder(), FolderTopic(_folder(), "readings"), []
+    monkeypatch.setattr(fanout.jdbc, "publish", lambda rows, *a, **k: table.extend(rows.collect()))
+    _add(spark, src, "sensor_readings", [(0, 1, 1, 1, at_ms(0)), (1, 1, None, 4, at_ms(9))])
+    _run(fanout.start_fanout(_stream(spark, src, "sensor_readings"), out, "", "t", topic, _folder(), available_now=True))
+    assert [tuple(r) for r in table] == [(1, 1, 1)]
+    assert [r.seq for r in read_batches_once(spark, f"{out}/incomplete", "seq bigint").collect()] == [1]
+    assert read_folder_topic(spark, topic).count() == 2
+
+
+@pytest.mark.parametrize("kind", ["tumbling", "sliding", "sessions"])
+def test_arrival_windows_survive_a_restart(spark, kind):
+    from tidewater.streaming import arrival_windows as aw
+
+    window = {"tumbling": aw.tumbling("5 seconds"), "sliding": aw.sliding("10 seconds", "5 seconds"), "sessions": aw.sessions("3 seconds")}[kind]
+    src, out, ck = _folder(), _folder(), _folder()
+    seconds = ([0, 1, 3], [4, 6, 12], [60])
+    for part in seconds:
+        _add(spark, src, "sensor_readings", [(s, 1, 1, s, at_ms(s * 1000)) for s in part])
+        _run(aw.start_arrival_windows(_stream(spark, src, "sensor_readings"), window, F.col("id"), out, ck, available_now=True))
+    got = sorted(((r.window_start - at_ms(0)).total_seconds(), r.cnt, r.max_vc) for r in aw.closed_windows(spark, out).collect())
+    assert got == {
+        "tumbling": [(0, 4, 4), (5, 1, 6), (10, 1, 12)],
+        "sliding": [(-5, 4, 4), (0, 5, 6), (5, 2, 12), (10, 1, 12)],
+        "sessions": [(0, 5, 6), (12, 1, 12)],
+    }[kind]
+
+
+def test_ingest_writes_one_file_per_block(spark):
+    from tidewater.streaming import ingest
+
+    target, quarantine = (os.path.join(_folder(), n) for n in ("readings", "quarantine"))
+    lines = spark.range(0, 3 << 20, 4096).repartition(8).selectExpr("id as seq", "concat(id, ',2,3') as value")
+    ingest.load_lines(lines, target, quarantine)
+    files = [f for _, _, names in os.walk(target) for f in names if f.endswith(".parquet")]
+    assert len(files) == 3 and ingest.read_loaded(spark, target).count() == 768
+
+
 def test_batches_without_commit_marker_are_ignored(spark):
     from tidewater.sinks.files import read_batches_once, write_batch_once
 

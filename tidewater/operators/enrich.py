@@ -10,14 +10,6 @@ from pyspark.sql import functions as F
 from tidewater.functions._cols import ColumnOrName, col
 from tidewater.operators import scan
 
-# Largest control stream written into the plan itself as literals (a compiled
-# CASE chain finds each row's position, no per-row lambda and no join).
-MAX_LITERAL_CONTROL_ROWS = 256
-# Largest control stream shipped whole to every task as one broadcast array;
-# beyond it the history is built with the chunked ordered scan instead.
-MAX_BROADCAST_CONTROL_ROWS = 100_000
-
-
 def join_latest_value(
     df: DataFrame,
     key: str,
@@ -58,82 +50,35 @@ def join_broadcast_history(
     control_seq: str,
     control_value: str,
     name: str = "thresholds",
-    max_broadcast_rows: int = MAX_BROADCAST_CONTROL_ROWS,
-    max_literal_rows: int = MAX_LITERAL_CONTROL_ROWS,
 ) -> DataFrame:
     """Attach to each data row all control values that arrived before it, in order.
 
-    Both inputs are ordered together by time; on equal time control comes
-    first.  Values are kept as they are, repeats included; rows before the
-    first control value get null.  The control stream is counted first and the
-    plan chosen by its size:
-
-    * up to ``max_literal_rows``: the sorted values become literals of the
-      plan and each row takes the prefix up to its position, found by a
-      compiled CASE chain over the control times (a pure projection);
-    * up to ``max_broadcast_rows``: one sorted array is broadcast to every task
-      (a one-row broadcast join, no shuffle of the data side);
-    * beyond: the history is built with the chunked ordered scan.
+    Both inputs are ordered together by time; on equal time control comes first.  Values are kept as
+    they are, nulls and repeats included; rows before the first control value, and rows without a
+    time, get null.  Control rows without a time reach no row.  The history is a chunked ordered scan
+    over both inputs that gathers control rows only, so the plan is the same for every control size.
     """
-    n_control = control.count()
-    if n_control <= max_literal_rows:
-        rows = control.select(
-            F.unix_micros(F.col(control_time)).alias("t"),
-            F.col(control_seq).alias("s"),
-            F.col(control_value).cast("string").alias("v"),
-        ).collect()
-        rows.sort(key=lambda r: (r["t"] is None, r["t"], r["s"]))
-        rows = [r for r in rows if r["t"] is not None]
-        if not rows:
-            return data.withColumn(name, F.lit(None).cast("array<string>"))
-        t = F.unix_micros(F.col(data_time))
-        position = None
-        # latest first, so rows at an instant shared by several values take all of them
-        for i in range(len(rows) - 1, -1, -1):
-            cond = t >= F.lit(rows[i]["t"])
-            position = F.when(cond, F.lit(i + 1)) if position is None else position.when(cond, F.lit(i + 1))
-        position = position.otherwise(F.lit(0))
-        values = F.array(*[F.lit(r["v"]).cast("string") for r in rows])
-        return data.withColumn(name, F.when(position > 0, F.slice(values, F.lit(1), position)))
-    if n_control <= max_broadcast_rows:
-        items = control.select(
-            F.struct(
-                F.col(control_time).alias("t"), F.col(control_seq).alias("s"), F.col(control_value).alias("v")
-            ).alias("c")
-        ).agg(F.sort_array(F.collect_list("c")).alias("_tw_ctl"))
-        joined = data.withColumn("_tw_one", F.lit(1)).join(
-            F.broadcast(items.withColumn("_tw_one", F.lit(1))), "_tw_one"
-        )
-        t = F.col(data_time)
-        before = F.filter(F.col("_tw_ctl"), lambda c: c["t"] <= t)
-        hist = F.transform(before, lambda c: c["v"])
-        return joined.withColumn(name, F.when(F.size(hist) > 0, hist)).drop("_tw_one", "_tw_ctl")
-
-    data_cols = data.columns
-    both = data.select(
-        *[F.col(c) for c in data_cols],
+    no_history = F.lit(None).cast("array<string>")
+    rows = data.where(F.col(data_time).isNotNull()).select(
+        F.struct("*").alias("_tw_row"),
         F.col(data_time).alias("_tw_t"),
         F.lit(1).alias("_tw_side"),
         F.lit(None).cast("bigint").alias("_tw_cseq"),
-        F.lit(None).cast("string").alias("_tw_cval"),
-    ).unionByName(
-        control.select(
-            *[F.lit(None).cast(data.schema[c].dataType).alias(c) for c in data_cols],
-            F.col(control_time).alias("_tw_t"),
-            F.lit(0).alias("_tw_side"),
-            F.col(control_seq).cast("bigint").alias("_tw_cseq"),
-            F.col(control_value).cast("string").alias("_tw_cval"),
-        )
+        F.lit(None).cast("struct<v:string>").alias("_tw_cval"),
     )
-    out = scan.prefix_scan(
-        both,
+    values = control.where(F.col(control_time).isNotNull()).select(
+        F.lit(None).cast(rows.schema["_tw_row"].dataType).alias("_tw_row"),
+        F.col(control_time).alias("_tw_t"),
+        F.lit(0).alias("_tw_side"),
+        F.col(control_seq).cast("bigint").alias("_tw_cseq"),
+        F.struct(F.col(control_value).cast("string").alias("v")).alias("_tw_cval"),
+    )
+    seen = scan.prefix_scan(
+        rows.unionByName(values),
         ["_tw_t", "_tw_side", "_tw_cseq"],
-        {"_tw_hist": scan.collect(F.when(F.col("_tw_side") == 0, F.struct(F.col("_tw_cval").alias("v"))).alias("x"))},
+        {"_tw_hist": scan.collect_present("_tw_cval")},
         chunk_by="_tw_t",
     )
-    vals = F.transform(F.filter("_tw_hist", lambda x: x.isNotNull()), lambda x: x["v"])
-    return (
-        out.where(F.col("_tw_side") == 1)
-        .withColumn(name, F.when(F.size(vals) > 0, vals))
-        .select(*[F.col(c) for c in data_cols], name)
-    )
+    history = F.when(F.size("_tw_hist") > 0, F.transform("_tw_hist", lambda x: x["v"])).otherwise(no_history)
+    timed = seen.where("_tw_side = 1").select("_tw_row.*", history.alias(name))
+    return timed.unionByName(data.where(F.col(data_time).isNull()).withColumn(name, no_history))

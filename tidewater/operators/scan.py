@@ -87,6 +87,11 @@ def collect(value: ColumnOrName) -> Prefix:
     return Prefix("list", col(value))
 
 
+def collect_present(value: ColumnOrName) -> Prefix:
+    """All non-null values so far in order; rows without one add nothing."""
+    return Prefix("present", col(value))
+
+
 def _numeric(c: Column, df: DataFrame) -> Column:
     try:
         dtype = df.select(c).schema.fields[0].dataType
@@ -114,36 +119,12 @@ def scan_width(
     """
     c = _numeric(col(chunk_by), df)
     target = min_chunks or 2 * default_parallelism(df.sparkSession)
-    key = _width_key(df, c, rows_per_chunk, target)
-    if key is not None and key in _WIDTHS:
-        return _WIDTHS[key]
     row = df.agg(F.min(c).alias("lo"), F.max(c).alias("hi"), F.count(c).alias("n")).first()
     if row is None or row["lo"] is None:
-        width = 1
-    else:
-        span = int(row["hi"]) - int(row["lo"]) + 1
-        chunks = max(-(-int(row["n"]) // rows_per_chunk), target)
-        width = max(1, -(-span // chunks))
-    if key is not None:
-        if len(_WIDTHS) >= _MAX_WIDTHS:
-            _WIDTHS.pop(next(iter(_WIDTHS)))
-        _WIDTHS[key] = width
-    return width
-
-
-# Widths already measured in this process, by query plan and input files.  A
-# width only tunes chunk sizes -- every width gives the same results -- so a
-# stale entry can cost speed but never correctness.
-_WIDTHS: dict = {}
-_MAX_WIDTHS = 256
-
-
-def _width_key(df: DataFrame, c: Column, rows_per_chunk: int, target: int):
-    try:
-        files = tuple(sorted(df.inputFiles()))
-        return (df.semanticHash(), files, str(c), rows_per_chunk, target)
-    except Exception:
-        return None
+        return 1
+    span = int(row["hi"]) - int(row["lo"]) + 1
+    chunks = max(-(-int(row["n"]) // rows_per_chunk), target)
+    return max(1, -(-span // chunks))
 
 
 def _local(p: Prefix, w) -> Column:
@@ -162,6 +143,8 @@ def _local(p: Prefix, w) -> Column:
         return F.last(v, ignorenulls=True).over(w)
     if p.kind == "list":
         return F.transform(F.collect_list(F.struct(v.alias("v"))).over(w), lambda e: e["v"])
+    if p.kind == "present":
+        return F.collect_list(v).over(w)
     raise ValueError(p.kind)
 
 
@@ -182,6 +165,9 @@ def _chunk_total(p: Prefix, order_struct: Column) -> Column:
     if p.kind == "list":
         items = F.sort_array(F.collect_list(F.struct(order_struct.alias("o"), v.alias("v"))))
         return F.transform(items, lambda e: e["v"])
+    if p.kind == "present":
+        item = F.when(v.isNotNull(), F.struct(order_struct.alias("o"), v.alias("v")))
+        return F.transform(F.sort_array(F.collect_list(item)), lambda e: e["v"])
     raise ValueError(p.kind)
 
 
@@ -196,7 +182,7 @@ def _prior(p: Prefix, t: Column, w) -> Column:
         return F.first(t).over(w)
     if p.kind == "last":
         return F.last(t, ignorenulls=True).over(w)
-    if p.kind == "list":
+    if p.kind in ("list", "present"):
         return F.flatten(F.collect_list(t).over(w))
     raise ValueError(p.kind)
 
@@ -214,7 +200,7 @@ def _combine(p: Prefix, prior: Column, local: Column, has_prior: Column) -> Colu
         return F.when(has_prior, prior).otherwise(local)
     if p.kind == "last":
         return F.coalesce(local, prior)
-    if p.kind == "list":
+    if p.kind in ("list", "present"):
         return F.when(prior.isNull(), local).otherwise(F.concat(prior, local))
     raise ValueError(p.kind)
 

@@ -9,7 +9,8 @@ from tidewater.functions.binary import decode_utf8_lenient
 from tidewater.functions.numeric import int_text, in_half_open, parse_int_text, plus_one_wide, range_bucket, signed_mod
 from tidewater.operators import routing, scan
 from tidewater.operators.windows import count_windows, ordered_list_by_key
-from tidewater.session import use_utc
+from tidewater.session import new_run_dir, use_utc
+from tidewater.sinks.files import deliver_routes
 from tidewater.sources.tables import read_table
 
 # Cut points of the two range routers: "below 4, below 8, rest" and
@@ -35,9 +36,9 @@ def parity_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parity_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Odd (and null) values on the main route, even values on the side route."""
+    """Odd (and null) values on the main route, even values on the side route, each in its own folder."""
     df = routing.route(_numbers(spark, data_dir), signed_mod("value", 2) == 0, "side", "main")
-    return df.select("route", "seq", "value")
+    return deliver_routes(df, new_run_dir(spark, "parity"), "route").select("route", "seq", "value")
 
 
 def range_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,6 +155,30 @@ def bucket_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("seq", "bucket", "history")
 
 
+def history_segments(spark: SparkSession, data_dir: str, segment: int = 4096) -> DataFrame:
+    """Per key (value mod 5) its values in arrival order, cut into segments of the arrival counter.
+
+    A key's history up to a row is its earlier segments and the start of the row's own, so the whole
+    table of histories is as large as the input.
+    """
+    df = _non_null(spark, data_dir).select(
+        signed_mod("value", 5).alias("k"), F.floor(F.col("seq") / segment).alias("segment"), "seq", "value"
+    )
+    rows = F.sort_array(F.collect_list(F.struct("seq", "value")))
+    return df.groupBy("k", "segment").agg(F.min("seq").alias("first_seq"), rows["value"].alias("vals"))
+
+
+def value_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per key (value mod 5) and value: first and last arrival and how often it came.
+
+    A value is in the key's map at a row if its first arrival is not after that row.
+    """
+    df = _non_null(spark, data_dir).withColumn("k", signed_mod("value", 5))
+    return df.groupBy("k", "value").agg(
+        F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.count("*").alias("cnt")
+    )
+
+
 def _sum_ignoring_nulls(arr):
     return F.aggregate(
         arr,
@@ -273,3 +298,13 @@ with n as (select *, row_number() over (order by seq) as i from numbers)
 select cast((i - 1) // 4 as bigint) as firing, list(value order by seq) as vals
 from n group by 1 having count(*) = 4
 """
+
+HISTORY_SEGMENTS_SQL = """
+select value % 5 as k, seq // 4096 as segment, min(seq) as first_seq, list(value order by seq, value) as vals
+from numbers where value is not null group by all
+"""
+
+VALUE_OCCURRENCES_SQL = """
+select value % 5 as k, value, min(seq) as first_seq, max(seq) as last_seq, count(*) as cnt
+from numbers where value is not null group by all
+"""

@@ -15,7 +15,8 @@ from tidewater.operators.parsing import parse_sensor_lines
 from tidewater.operators import scan
 from tidewater.operators.event_time import with_row_watermark, windowed_counts
 from tidewater.operators.ranking import top_n
-from tidewater.session import use_utc
+from tidewater.session import new_run_dir, use_utc
+from tidewater.sinks.files import deliver_routes
 from tidewater.sources.tables import read_table
 
 WINDOW_MS = 10_000
@@ -81,7 +82,7 @@ def sensor_level_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("id", "window_end", F.col("rnk").cast("int").alias("rnk"), "vc", "cnt")
 
 
-def ranked_levels_with_watermark(rows: DataFrame, width: int, read_once: bool = False) -> DataFrame:
+def ranked_levels_with_watermark(rows: DataFrame, width: int) -> DataFrame:
     """Rank levels of ``(seq, arrival_time, ts, vc)`` rows, dropping rows for closed windows.
 
     The watermark a row meets is the largest event time of earlier rows in
@@ -89,27 +90,40 @@ def ranked_levels_with_watermark(rows: DataFrame, width: int, read_once: bool =
     not reached, and is dropped from the older one only.  Rows with a null
     ``ts`` or ``vc`` never move the watermark and count nowhere.
     """
-    wm = with_row_watermark(
-        rows, "ts", DELAY_MS, ["arrival_time", "seq"], chunk_by="seq", width=width, read_once=read_once
-    )
+    wm = with_row_watermark(rows, "ts", DELAY_MS, ["arrival_time", "seq"], chunk_by="seq", width=width)
     valid = wm.where(F.col("ts").isNotNull() & F.col("vc").isNotNull())
     return rank_levels(level_counts(valid, watermark="watermark"))
 
 
-def sensor_top_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_top_levels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every 5 s of event time, the two most frequent levels of the last 10 s, from raw lines.
 
-    Lines are parsed strictly; invalid lines count nowhere and do not move the
-    watermark.  Event time is the line's ``ts`` seconds times 1000.
+    Lines are parsed strictly and once: typed readings go to ``ok=true`` under ``output_dir``, the
+    text of unparseable lines to ``ok=false``, the quarantine.  Those count nowhere and do not move
+    the watermark.  Event time is the line's ``ts`` seconds times 1000.
     """
     use_utc(spark)
-    lines = read_table(spark, data_dir, "sensor_lines")
-    width = scan.scan_width(lines, "seq")
-    # Invalid lines keep a null event time: they never move the watermark, and
-    # they are dropped after the scan, so every line is parsed once per branch.
-    parsed = parse_sensor_lines(lines.select("seq", "arrival_time", "value"))
-    rows = parsed.select("seq", "arrival_time", F.col("ts_ms").alias("ts"), "vc")
-    return ranked_levels_with_watermark(rows, width, read_once=True)
+    lines = read_table(spark, data_dir, "sensor_lines").select("seq", "arrival_time", "value")
+    parsed = parse_sensor_lines(lines).select(
+        "ok", "seq", "arrival_time", F.col("ts_ms").alias("ts"), "vc", F.when(~F.col("ok"), F.col("value")).alias("raw")
+    )
+    routed = deliver_routes(parsed, output_dir or new_run_dir(spark, "top-levels"), "ok")
+    valid = routed.where("ok").select("seq", "arrival_time", "ts", "vc")
+    return ranked_levels_with_watermark(valid, scan.scan_width(valid, "seq"))
+
+
+def ranking_report(ranked: DataFrame) -> DataFrame:
+    """``(window_end, report)``: a window's ranking as text for people, one block per rank."""
+    # the report's fixed wording; the third label means "window end"
+    rule, end = "=" * 32 + "\n", "窗口结束时间="
+    block = F.format_string("Top%d\nvc=%d\ncount=%d\n" + end + "%d\n" + rule, "rnk", "vc", "cnt", "window_end")
+    blocks = F.sort_array(F.collect_list(F.struct("rnk", block.alias("text"))))
+    return ranked.groupBy("window_end").agg(F.concat(F.lit(rule), F.array_join(blocks["text"], "")).alias("report"))
+
+
+def level_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranking of every sliding window as readable text."""
+    return ranking_report(window_top_n(spark, data_dir))
 
 
 def stream_top_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,3 +214,10 @@ with c as (
 r as (select *, row_number() over (partition by id, window_end order by cnt desc, vc asc) as rnk from c)
 select id, window_end, cast(rnk as integer) as rnk, vc, cnt from r where rnk <= 2
 """
+
+LEVEL_REPORT_SQL = f"""
+select window_end, repeat('=', 32) || chr(10) || string_agg(
+  'Top' || rnk || chr(10) || 'vc=' || vc || chr(10) || 'count=' || cnt || chr(10) || '窗口结束时间=' || window_end
+  || chr(10) || repeat('=', 32) || chr(10), '' order by rnk) as report
+from ({WINDOW_TOP_N_SQL}) group by window_end
+"""

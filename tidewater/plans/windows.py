@@ -58,6 +58,22 @@ def slide_arrival_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _arrival_keyed(spark, data_dir, "5 seconds", "2 seconds")
 
 
+def arrival_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions over all readings, closed by more than 3 s without arrivals: bounds, rows, sensors and levels.
+
+    Summaries are combined per task, so a session may hold any share of the readings.
+    """
+    df = _readings(spark, data_dir).where(F.col("arrival_time").isNotNull())
+    tagged = session_ids(df, "arrival_time", SESSION_GAP_US, ARRIVAL, chunk_by="seq", width=scan.scan_width(df, "seq"))
+    return tagged.groupBy("session_start").agg(
+        (F.max("arrival_time") + F.expr("INTERVAL 3 SECONDS")).alias("session_end"),
+        F.count("*").alias("cnt"),
+        F.min("vc").alias("min_vc"),
+        F.max("vc").alias("max_vc"),
+        F.sum(F.col("vc").cast("bigint")).alias("total_vc"),
+    )
+
+
 def session_arrival_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Processing-time sessions over all readings, closed by more than 3 s without arrivals.
 
@@ -219,3 +235,13 @@ with x as (select id % 3 as k, ts - (((ts % 5000) + 5000) % 5000) as s
            from sensor_readings where ts is not null and id is not null)
 select k, s as start, s + 5000 as "end", s + 4999 as max_ts, count(*) as cnt from x group by k, s
 """
+
+ARRIVAL_SESSIONS_SQL = """
+with g as (select *, coalesce(arrival_time - lag(arrival_time) over (order by arrival_time, seq)
+                              > interval 3 seconds, true) as opens
+           from sensor_readings where arrival_time is not null),
+s as (select *, count(*) filter (where opens) over (order by arrival_time, seq rows unbounded preceding) as n from g)
+select min(arrival_time) as session_start, max(arrival_time) + interval 3 seconds as session_end, count(*) as cnt,
+       min(vc) as min_vc, max(vc) as max_vc, cast(sum(vc) as bigint) as total_vc
+from s group by n
+"""

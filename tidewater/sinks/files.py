@@ -65,6 +65,15 @@ def read_committed_lines(spark: SparkSession, output_dir: str, bucket: str = "bu
     return df.select(bucket, F.col("value").alias("line"))
 
 
+def deliver_routes(df: DataFrame, output_dir: str, route: str) -> DataFrame:
+    """Write each row into the folder of its ``route`` in one pass, and read the folders back.
+
+    A filter on ``route`` then reads that route's files only.
+    """
+    df.write.partitionBy(route).parquet(output_dir)
+    return df.sparkSession.read.schema(df.schema).parquet(output_dir)
+
+
 BATCH = "batch"
 ATTEMPT = "attempt"
 COMMITS = "_commits"

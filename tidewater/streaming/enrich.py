@@ -1,32 +1,42 @@
-"""Broadcast control history on a stream.
-
-The data stream is joined with the control table as a static side.  Spark
-re-reads a static side for every micro-batch, so control values written to
-the table between batches reach the rows of later batches, and each row still
-gets exactly the control values that arrived before it.  The control table is
-broadcast as one sorted array, so its size is checked first; a control table
-too large to broadcast needs the batch job over the whole history instead.
+"""Control history on a stream.
+
+Every micro-batch of the data stream meets the control table as it is at that moment, so control
+values written between batches reach the rows of later batches, and each row gets exactly the control
+values that arrived before it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.operators.enrich import MAX_BROADCAST_CONTROL_ROWS, join_broadcast_history
+from tidewater.operators.enrich import join_broadcast_history
+from tidewater.sinks.files import write_batch_once
 
 
-def broadcast_history_stream(
+def start_control_history(
     data: DataFrame,
-    control: DataFrame,
-    data_time: str = "arrival_time",
-    control_time: str = "arrival_time",
-    control_seq: str = "seq",
-    control_value: str = "value",
+    read_control: Callable[[], DataFrame],
+    output_dir: str,
+    checkpoint: str,
+    time: str = "arrival_time",
     name: str = "thresholds",
-) -> DataFrame:
-    """Each row of the ``data`` stream with all control values that arrived before it."""
-    if control.count() > MAX_BROADCAST_CONTROL_ROWS:
-        raise ValueError("control table too large to broadcast to a stream; use the batch job")
-    return join_broadcast_history(
-        data, control, data_time, control_time, control_seq, control_value, name=name, max_literal_rows=0
+    available_now: bool = False,
+    trigger_seconds: int = 2,
+) -> StreamingQuery:
+    """Write each row of the ``data`` stream with all control values that arrived before it.
+
+    ``read_control`` gives the control table (``seq``, ``value`` and the column ``time``) for a batch.
+    """
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        rows = join_broadcast_history(batch, read_control(), time, time, "seq", "value", name=name)
+        write_batch_once(rows, output_dir, batch_id)
+
+    writer = data.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime=f"{trigger_seconds} seconds"
     )
+    return writer.start()

@@ -42,7 +42,8 @@ def _append_new(rows: DataFrame, path: str, schema: str, lo: int, hi: int) -> No
     have = _existing(rows.sparkSession, path, schema, lo, hi)
     if have is not None:
         rows = rows.join(have, "seq", "left_anti")
-    rows.write.mode("append").partitionBy("seq_block").parquet(path)
+    # a block holds at most 2^20 lines: one task and one file each
+    rows.repartition("seq_block").write.mode("append").partitionBy("seq_block").parquet(path)
 
 
 def load_lines(lines: DataFrame, target_dir: str, quarantine_dir: str) -> None:

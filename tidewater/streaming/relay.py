@@ -1,6 +1,6 @@
 """Relays from streams into message topics, resumable from a checkpoint.
 
-Spark's Kafka sink delivers at least once: after a restart the last
+A message broker delivers at least once: after a restart the last
 micro-batch may be written again.  Every record therefore carries its source
 ``seq`` in a header, and readers collapse records of equal ``seq``.  The
 checkpoint interval of the line relay is 5 s; the checkpoint is never deleted,
@@ -14,24 +14,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.numeric import floor_mod, int_text
-from tidewater.sinks.topics import keyed_records, value_records, write_topic_stream
+from tidewater.sinks.topics import Topic, keyed_records, start_publishing, value_records
 
 
-def start_line_relay(lines: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str) -> StreamingQuery:
+def start_line_relay(lines: DataFrame, topic: Topic, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Raw lines to ``topic``; key and value are the line's own bytes."""
-    return write_topic_stream(keyed_records(lines, "value", seq="seq"), bootstrap_servers, topic, checkpoint, 5)
+    return start_publishing(keyed_records(lines, "value", seq="seq"), topic, checkpoint, 5, available_now)
 
 
-def start_value_relay(numbers: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str) -> StreamingQuery:
+def start_value_relay(numbers: DataFrame, topic: Topic, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Non-null integers to ``topic`` as value-only records of their decimal text."""
     nums = numbers.where(F.col("value").isNotNull())
-    return write_topic_stream(value_records(nums, int_text("value"), seq="seq"), bootstrap_servers, topic, checkpoint)
+    return start_publishing(value_records(nums, int_text("value"), seq="seq"), topic, checkpoint, available_now=available_now)
 
 
 def start_keyed_relay(
-    numbers: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str, partitions: int = 4
+    numbers: DataFrame, topic: Topic, checkpoint: str, partitions: int = 4, available_now: bool = False
 ) -> StreamingQuery:
     """Non-null integers to ``topic`` with key = value, pinned to partition ``value mod partitions``."""
     nums = numbers.where(F.col("value").isNotNull())
     recs = keyed_records(nums, int_text("value"), floor_mod("value", partitions), seq="seq")
-    return write_topic_stream(recs, bootstrap_servers, topic, checkpoint)
+    return start_publishing(recs, topic, checkpoint, available_now=available_now)
