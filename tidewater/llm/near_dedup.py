@@ -247,7 +247,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, words: int =
     )
     links = stored(links, "links")
     doubtful = links.where(F.col("estimate") < threshold + MARGIN).select("a", "b")
-    asked = doubtful.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    asked = doubtful.select(F.explode(F.array("a", "b")).alias("node")).distinct().hint("shuffle_hash")
     units = stored(sketches.select("node", "units").join(asked, "node", "left_semi").dropDuplicates(["node"]), "units")
     checked = (
         doubtful.join(units.select(F.col("node").alias("a"), F.col("units").alias("units_a")), "a")
