@@ -121,6 +121,41 @@ def test_near_duplicates(spark, rows):
     assert of[20] != of[21]
 
 
+def shingle_similarity(one, two):
+    one, two = (Counter(zip(*(t.split()[k:] for k in range(5)), strict=False)) for t in (one, two))
+    return (one & two).total() / (one | two).total()
+
+
+def variants(seed, length, count, changes):
+    """Copies of one text, each with other words changed."""
+    rng, base = random.Random(seed), words(seed, length).split()
+    made = []
+    for i in range(count):
+        own = list(base)
+        for at in rng.sample(range(5, length - 5), changes):
+            own[at] = f"new{i}x{at}"
+        made.append(" ".join(own))
+    return made
+
+
+def exact_classes(texts):
+    """The smallest index that links of similarity 0.8 connect each text with."""
+    root = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if root[i] != root[j] and shingle_similarity(texts[i], texts[j]) >= 0.8:
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    return root
+
+
+def test_a_high_estimate_alone_makes_no_near_duplicate(spark):
+    texts = [variants(0, 93, 600, 1)[i] for i in (20, 113)]
+    assert shingle_similarity(*texts) < 0.8  # their signatures agree on 94 of 100 places
+    got = near_dedup.near_duplicate_classes(table(spark, enumerate(texts))).collect()
+    assert {r.class_id for r in got} == {0, 1}
+
+
 def test_components_of_a_long_path(spark):
     links = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.createDataFrame([(99, 98)], "a long, b long"))
     got = {r.node: r.root for r in components.components(links).collect()}

@@ -25,8 +25,8 @@ BANDS, ROWS = 20, 5
 LANES = BANDS * ROWS
 #: Signatures compared at once: groups beyond this size are cut into blocks, and every two blocks meet.
 BLOCK = 512
-#: Estimates this far from the threshold are decided by the signatures; those between are checked exactly.
-MARGIN = 0.13
+#: Pairs estimated this far below the threshold, five standard errors, are not proposed as links.
+MARGIN = 0.2
 
 _A, _B, _C = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
@@ -148,7 +148,7 @@ def _similar(lanes: np.ndarray) -> np.ndarray:
     return (same / lanes.shape[1] - 1 / 256) / (1 - 1 / 256)
 
 
-def _strongest_links(lanes: np.ndarray, least: float) -> list[tuple[int, int, float]]:
+def _strongest_links(lanes: np.ndarray, least: float) -> list[tuple[int, int]]:
     """The strongest links of at least ``least`` that connect what can be connected (Prim's algorithm)."""
     similar = _similar(lanes)
     np.fill_diagonal(similar, -1)
@@ -163,7 +163,7 @@ def _strongest_links(lanes: np.ndarray, least: float) -> list[tuple[int, int, fl
             break
         at = int(np.argmax(np.where(free, best, -2)))
         if best[at] >= least:
-            out.append((int(source[at]), at, float(best[at])))
+            out.append((int(source[at]), at))
     return out
 
 
@@ -179,11 +179,8 @@ def _linker(least: float):
             out = []
             for a, b in zip(cut, cut[1:], strict=False):
                 if b - a > 1:
-                    out += [(nodes[a + i], nodes[a + j], s) for i, j, s in _strongest_links(lanes[a:b], least)]
-            return pa.RecordBatch.from_arrays(
-                [*(pa.array([x[i] for x in out], pa.binary()) for i in (0, 1)), pa.array([x[2] for x in out], pa.float64())],
-                names=["a", "b", "estimate"],
-            )
+                    out += [(nodes[a + i], nodes[a + j]) for i, j in _strongest_links(lanes[a:b], least)]
+            return pa.RecordBatch.from_arrays([pa.array([x[i] for x in out], pa.binary()) for i in (0, 1)], names=["a", "b"])
 
         rest = None
         for batch in batches:
@@ -241,22 +238,20 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, words: int =
         blocked.repartition("bucket", "one", "two")
         .sortWithinPartitions("bucket", "one", "two")
         .select("bucket", "one", "two", "node", "lanes")
-        .mapInArrow(_linker(least), "a binary, b binary, estimate double")
-        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .agg(F.max("estimate").alias("estimate"))
+        .mapInArrow(_linker(least), "a binary, b binary")
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct()
     )
     links = stored(links, "links")
-    doubtful = links.where(F.col("estimate") < threshold + MARGIN).select("a", "b")
-    asked = doubtful.select(F.explode(F.array("a", "b")).alias("node")).distinct().hint("shuffle_hash")
+    asked = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().hint("shuffle_hash")
     units = stored(sketches.select("node", "units").join(asked, "node", "left_semi").dropDuplicates(["node"]), "units")
     checked = (
-        doubtful.join(units.select(F.col("node").alias("a"), F.col("units").alias("units_a")), "a")
+        links.join(units.select(F.col("node").alias("a"), F.col("units").alias("units_a")), "a")
         .join(units.select(F.col("node").alias("b"), F.col("units").alias("units_b")), "b")
         .mapInArrow(_exact, "a binary, b binary, similarity double")
         .where(F.col("similarity") >= threshold)
     )
-    sure = links.where(F.col("estimate") >= threshold + MARGIN).select("a", "b")
-    roots = components(stored(sure.unionByName(checked.select("a", "b")), "accepted-links"))
+    roots = components(stored(checked.select("a", "b"), "accepted-links"))
     named = sketches.select(*DOC_KEY, "node").join(roots, "node", "left").select(*DOC_KEY, F.coalesce("root", "node").alias("root"))
     named = stored(named, "classes")
     real = F.when(F.col("_id") > -(1 << 62), F.col("_id"))
