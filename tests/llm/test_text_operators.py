@@ -149,6 +149,12 @@ def exact_classes(texts):
     return root
 
 
+def test_near_duplicates_join_by_every_link(spark):
+    texts = variants(0, 84, 60, 1)
+    got = near_dedup.near_duplicate_classes(table(spark, enumerate(texts))).collect()
+    assert {r.doc_id: r.class_id for r in got} == dict(enumerate(exact_classes(texts)))
+
+
 def test_a_high_estimate_alone_makes_no_near_duplicate(spark):
     texts = [variants(0, 93, 600, 1)[i] for i in (20, 113)]
     assert shingle_similarity(*texts) < 0.8  # their signatures agree on 94 of 100 places

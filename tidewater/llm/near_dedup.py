@@ -6,7 +6,9 @@ see the same darts where their regions overlap.  Each dart belongs to one coordi
 dart of a coordinate is its value.  Two texts agree on a coordinate with a probability equal to their weighted
 Jaccard similarity.  The number of darts thrown depends on the signature's length, not the text's.
 
-Texts that agree on a whole band of coordinates are compared, in blocks of bounded size.
+Texts that agree on a whole band of coordinates are compared, in blocks of bounded size.  The links that look
+strongest are checked first and join most near copies.  Where texts of one band are still in different
+classes, their shingles are compared until no link between two classes is left.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.common import DOC_KEY, in_groups, keyed_texts, read, stored, texts_of
@@ -25,7 +27,9 @@ BANDS, ROWS = 20, 5
 LANES = BANDS * ROWS
 #: Signatures compared at once: groups beyond this size are cut into blocks, and every two blocks meet.
 BLOCK = 512
-#: Pairs estimated this far below the threshold, five standard errors, are not proposed as links.
+#: Bytes of shingles in a block, about, where texts are compared by their shingles.
+BLOCK_BYTES = 8 << 20
+#: Pairs estimated this far below the threshold, five standard errors, are not among the links checked first.
 MARGIN = 0.2
 
 _A, _B, _C = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -167,19 +171,63 @@ def _strongest_links(lanes: np.ndarray, least: float) -> list[tuple[int, int]]:
     return out
 
 
-def _linker(least: float):
-    """Links inside each block of a sorted partition; a block may span Arrow batches."""
+def _joining_links(units: list[np.ndarray], classes: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+    """Links of at least ``threshold`` that connect all ``classes`` that any such link connects.
+
+    From each class, smallest first, the search goes on through every class it reaches.
+    """
+    sizes = np.array([len(u) for u in units])
+    ids = np.unique(np.concatenate(units), return_inverse=True)[1]
+    starts = np.cumsum(sizes) - sizes
+    marked = np.zeros(len(ids), np.int32)
+    _, classes, members = np.unique(classes, return_inverse=True, return_counts=True)
+    free, out = np.ones(len(units), bool), []
+    for first in np.argsort(members):
+        reached = np.flatnonzero(free & (classes == first)).tolist()
+        free[reached] = False
+        while reached and free.any():
+            at = reached.pop()
+            own = ids[starts[at] : starts[at] + sizes[at]]
+            marked[own] = 1
+            both = np.add.reduceat(marked[ids], starts)
+            marked[own] = 0
+            for other in np.flatnonzero(free & (both / (sizes + sizes[at] - both) >= threshold)):
+                if free[other]:
+                    out.append((at, int(other)))
+                    joined = np.flatnonzero(classes == classes[other])
+                    free[joined] = False
+                    reached += joined.tolist()
+    return out
+
+
+def _strongest(least: float):
+    def connect(block: pa.Table) -> list[tuple[int, int]]:
+        lanes = np.frombuffer(b"".join(block.column("lanes").to_pylist()), np.uint8).reshape(-1, LANES)
+        return _strongest_links(lanes, least)
+
+    return connect
+
+
+def _joining(threshold: float):
+    def connect(block: pa.Table) -> list[tuple[int, int]]:
+        units = [np.frombuffer(u, np.uint32) for u in block.column("units").to_pylist()]
+        return _joining_links(units, np.array([r.hex() for r in block.column("root").to_pylist()]), threshold)
+
+    return connect
+
+
+def _linker(connect):
+    """Links that ``connect`` finds inside each block of a sorted partition; a block may span Arrow batches."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def links(table: pa.Table) -> pa.RecordBatch:
             block = np.stack([table.column(c).to_numpy() for c in ("bucket", "one", "two")], 1)
             nodes = table.column("node").to_pylist()
-            lanes = np.frombuffer(b"".join(table.column("lanes").to_pylist()), np.uint8).reshape(-1, LANES)
             cut = np.flatnonzero(np.r_[True, (block[1:] != block[:-1]).any(1), True])
             out = []
             for a, b in zip(cut, cut[1:], strict=False):
                 if b - a > 1:
-                    out += [(nodes[a + i], nodes[a + j]) for i, j in _strongest_links(lanes[a:b], least)]
+                    out += [(nodes[a + i], nodes[a + j]) for i, j in connect(table.slice(a, b - a))]
             return pa.RecordBatch.from_arrays([pa.array([x[i] for x in out], pa.binary()) for i in (0, 1)], names=["a", "b"])
 
         rest = None
@@ -209,6 +257,27 @@ def _exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("a", "b")), pa.array(value, pa.float64())], names=["a", "b", "similarity"])
 
 
+def _links(members: DataFrame, blocks: Column, values: DataFrame, connect) -> DataFrame:
+    """Distinct links ``a, b`` that ``connect`` finds among the ``members`` (``node, bucket`` and more) of each bucket.
+
+    Buckets are cut into ``blocks``, and every two blocks meet.  ``values`` has what is compared, by node.
+    """
+    own = F.pmod(F.xxhash64("node"), blocks).cast("long")
+    more = [c for c in members.columns if c not in ("bucket", "count", "bytes")]
+    blocked = (
+        members.select("bucket", *more, own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+        .select("bucket", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), *more)
+        .join(values, "node")
+    )
+    return (
+        blocked.repartition("bucket", "one", "two")
+        .sortWithinPartitions("bucket", "one", "two")
+        .mapInArrow(_linker(connect), "a binary, b binary")
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct()
+    )
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, words: int = 5) -> DataFrame:
     """``doc_id, _id, _hash, class_id`` of every document; near duplicates share a class.
 
@@ -221,27 +290,14 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, words: int =
     texts = keyed_texts(docs).withColumn("node", F.unhex(F.md5("text")))
     schema = "_id long, _hash long, node binary, lanes binary, bands array<long>, units binary"
     sketches = stored(texts.select(*DOC_KEY, "node", "text").mapInArrow(_sketcher(words), schema), "sketches")
-    nodes = stored(sketches.select("node", "lanes", "bands").dropDuplicates(["node"]), "distinct-sketches")
+    size = F.octet_length("units").alias("size")
+    nodes = stored(sketches.select("node", "lanes", "bands", size).dropDuplicates(["node"]), "distinct-sketches")
 
-    members = nodes.select("node", F.explode("bands").alias("bucket"))
+    members = nodes.select("node", "size", F.explode("bands").alias("bucket"))
     sizes = stored(members.groupBy("bucket").count().where("count > 1"), "buckets")
+    members = members.join(sizes, "bucket")
     blocks = F.ceil(F.col("count") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("long")
-    blocked = (
-        members.join(sizes, "bucket")
-        .select("node", "bucket", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-        .select("node", "bucket", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
-        .join(nodes.select("node", "lanes"), "node")
-    )
-    least = threshold - MARGIN
-    links = (
-        blocked.repartition("bucket", "one", "two")
-        .sortWithinPartitions("bucket", "one", "two")
-        .select("bucket", "one", "two", "node", "lanes")
-        .mapInArrow(_linker(least), "a binary, b binary")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-    )
+    links = _links(members.drop("size"), blocks, nodes.select("node", "lanes"), _strongest(threshold - MARGIN))
     links = stored(links, "links")
     asked = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().hint("shuffle_hash")
     units = stored(sketches.select("node", "units").join(asked, "node", "left_semi").dropDuplicates(["node"]), "units")
@@ -251,7 +307,21 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, words: int =
         .mapInArrow(_exact, "a binary, b binary, similarity double")
         .where(F.col("similarity") >= threshold)
     )
-    roots = components(stored(checked.select("a", "b"), "accepted-links"))
+    accepted = stored(checked.select("a", "b"), "accepted-links")
+    roots = components(accepted)
+
+    placed = members.join(roots, "node", "left").select("node", "bucket", "size", F.coalesce("root", "node").alias("root"))
+    placed = stored(placed, "members")
+    # Bands often gather the same texts; one bucket of each such set is enough.
+    same = [F.count("*").alias("count"), F.sum("size").alias("bytes"), F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y")]
+    divided = placed.groupBy("bucket").agg(*same, F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    divided = stored(divided.groupBy("count", "bytes", "x", "y").agg(F.min("bucket").alias("bucket")).select("bucket", "count", "bytes"), "divided-buckets")
+    members = placed.drop("size").join(divided, "bucket")
+    blocks = F.least("count", F.ceil(F.greatest(F.col("count") / BLOCK, F.col("bytes") / BLOCK_BYTES))).cast("int")
+    asked = members.select("node").distinct().hint("shuffle_hash")
+    units = sketches.select("node", "units").join(asked, "node", "left_semi").dropDuplicates(["node"])
+    joining = stored(_links(members, blocks, units, _joining(threshold)), "joining-links")
+    roots = components(stored(accepted.unionByName(joining), "all-links"))
     named = sketches.select(*DOC_KEY, "node").join(roots, "node", "left").select(*DOC_KEY, F.coalesce("root", "node").alias("root"))
     named = stored(named, "classes")
     real = F.when(F.col("_id") > -(1 << 62), F.col("_id"))
