@@ -253,6 +253,16 @@ def test_quality_rejects_repeats_and_noise(spark):
     assert {r.doc_id for r in untrusted.collect()} == {102, 103}
 
 
+def test_quality_limits_follow_each_language(spark):
+    rng, plain = random.Random(3), words(4, 12).split()
+    simple = [(i, " ".join(rng.choices(plain, k=60)), "aa") for i in range(700)]
+    varied = [(1000 + i, "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=300)), "bb") for i in range(700)]
+    odd = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=300))
+    docs = spark.createDataFrame([*simple, *varied, (5000, odd, "aa"), (5001, odd, "bb")], "doc_id long, text string, lang string")
+    got = {r.doc_id: r.rejected for r in perplexity.judge_quality(docs, docs.where("doc_id < 5000")).collect()}
+    assert got[5000] and not got[5001]
+
+
 def test_character_probabilities_sum_to_one(spark):
     model = perplexity.kneser_ney(perplexity.count_grams(spark.createDataFrame([("The end, the ends.\nAn 8!",), (None,)], "text string").fillna("")))
     sums = np.exp(model.astype(float)).reshape(-1, perplexity.SYMBOLS).sum(1)

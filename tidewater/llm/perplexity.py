@@ -141,8 +141,8 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, f
     ``trusted`` has the ``doc_id`` of trusted rows of ``docs``.  Four fifths of them, by a hash of the id, are counted; the
     others are new to the model, as most texts are, and set the limits.  A text is rejected if its perplexity, taken
     ``errors`` standard errors lower (short texts vary more), is over ``factor`` times the ``quantile`` of those texts in
-    its language.  The quantile of all languages is the least limit, as some languages have few trusted texts.  Returns ``doc_id, _id, _hash, lang,
-    perplexity, rejected``, one row per input row.
+    its language.  Where a language has too few of them for that quantile, the quantile of all languages is the least
+    limit.  Returns ``doc_id, _id, _hash, lang, perplexity, rejected``, one row per input row.
 
     Null and empty texts have no perplexity and are rejected.  A missing or null language is one of its own.
     Without any trusted text only empty texts are rejected.
@@ -161,8 +161,10 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, f
 
     own, limit = bound(own), F.percentile_approx("bound", quantile, 10_000)
     fallback = own.agg(limit.alias("most")).first()["most"]
-    limits = own.groupBy("lang").agg(limit.alias("most"))
-    above = F.col("bound") - math.log(factor) > F.coalesce(F.greatest("most", F.lit(fallback).cast("double")), F.lit(float("inf")))
+    limits = own.groupBy("lang").agg(limit.alias("most"), F.count("*").alias("texts"))
+    general_limit = F.greatest("most", F.lit(fallback).cast("double"))
+    most = F.when(F.col("texts") * (1 - quantile) >= 1, F.col("most")).otherwise(general_limit)
+    above = F.col("bound") - math.log(factor) > F.coalesce(most, F.lit(float("inf")))
     return bound(scores).join(limits, "lang", "left").select(
         "doc_id", *DOC_KEY, "lang", F.exp("surprise").alias("perplexity"), (F.col("surprise").isNull() | above).alias("rejected")
     )
