@@ -279,6 +279,16 @@ def test_toxicity_reads_disguised_words(spark):
     assert toxicity.score_toxicity(table(spark, new), labels.limit(0)).where("score = 0.5").count() == 3
 
 
+def test_toxicity_reads_every_disguise(spark):
+    # Made-up labels and insults, disguised on purpose.
+    texts = [(i, words(2000 + i, 30) + (" a stupid moron ass" if i % 4 == 0 else " a")) for i in range(200)]
+    model = toxicity.character_model(table(spark, texts))
+    read = toxicity._reader(model)
+    for noisy, plain in (("m" + "o" * 60 + "ron", "moron"), ("@$$", "ass"), ("a$$", "ass"), ("ssttuuppiidd", "stupid"), ("a m o r o n", "moron"), (" ".join("stupidmoron" * 9), "stupid")):
+        assert set(read(plain).tolist()) <= set(read(noisy).tolist()), noisy
+    assert len(toxicity.restore("ab1" * 20_000, model)) > 20_000
+
+
 def test_empty_tables(spark):
     none = table(spark, [(1, "x")]).limit(0)
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

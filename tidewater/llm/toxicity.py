@@ -30,7 +30,8 @@ STANDS_FOR = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l",
 }
 _SPACED = re.compile(r"(?<!\S)(?:\w[ .*_-]){2,}\w(?!\S)")
-_STRETCHED = re.compile(r"(.)\1\1")
+_REPEATED = re.compile(r"(.)\1")
+_STRETCHED = re.compile(r"(.)\1{2,}")
 _PLAIN = re.compile(r"[^\W\d_]+")
 _LETTERS = 28
 
@@ -64,31 +65,42 @@ def character_model(docs: DataFrame) -> np.ndarray:
     return np.log(seen / seen.sum(2, keepdims=True))
 
 
-def restore(word: str, model: np.ndarray) -> str:
+def restore(word: str, model: np.ndarray, breaks: bool = False) -> str:
     """The most likely plain reading of a noisy word.
 
     A letter stands for itself, a digit or sign for the letters it resembles or for nothing, and a letter that
-    repeats the one before it may be a stretch.
+    repeats the one before it may be a stretch.  With ``breaks``, a new word may begin at any letter, after a space.
     """
-    paths = {(0, 0, ""): (0.0, "")}
+    # A reading is a chain of its last letter and the reading before it, so long words take linear time.
+    paths = {(0, 0, ""): (0.0, None)}
     for c in word:
+        if breaks:
+            ended = [((two, 0, ""), (score + model[one, two, 0], (text, " "))) for (one, two, _), (score, text) in paths.items() if two]
+            for state, path in ended:
+                if path[0] > paths.get(state, (-np.inf, None))[0]:
+                    paths[state] = path
         options = [(c, 0.0)] if c.isalpha() else [(x, -1.0) for x in STANDS_FOR.get(c, "")]
-        after: dict[tuple[int, int, str], tuple[float, str]] = {}
+        after: dict[tuple[int, int, str], tuple[float, tuple | None]] = {}
         for (one, two, last), (score, text) in paths.items():
             steps = [(one, two, last, score - (4.0 if c in STANDS_FOR else 0.5), text)] if not c.isalpha() else []
             if c == last:
                 steps.append((one, two, last, score - 1.0, text))
             for letter, cost in options:
                 code = _codes(letter)[0]
-                steps.append((two, code, letter, score + cost + model[one, two, code], text + letter))
+                steps.append((two, code, letter, score + cost + model[one, two, code], (text, letter)))
             for one_, two_, last_, score_, text_ in steps:
                 if score_ > after.get((one_, two_, last_), (-np.inf, ""))[0]:
                     after[one_, two_, last_] = score_, text_
         paths = after
-    return max((score + model[one, two, 0], text) for (one, two, _), (score, text) in paths.items())[1]
+    rest = max(((score + model[one, two, 0], text) for (one, two, _), (score, text) in paths.items()), key=lambda path: path[0])[1]
+    letters = []
+    while rest:
+        rest, letter = rest
+        letters.append(letter)
+    return "".join(reversed(letters))
 
 
-def _reader(model: np.ndarray, longest: int = 40, cache_size: int = 200_000):
+def _reader(model: np.ndarray, cache_size: int = 200_000):
     """Text to the features of its restored words: each distinct word, and the beginning of longer ones."""
     known: dict[str, tuple[int, ...]] = {}
 
@@ -96,15 +108,18 @@ def _reader(model: np.ndarray, longest: int = 40, cache_size: int = 200_000):
         plain = _PLAIN.findall(word)
         readings = set(plain)
         stem = word.strip(".,;:!?\"'()*#%&$-_|")
-        if len(stem) <= longest and plain and (not stem.isalpha() or _STRETCHED.search(stem)) or word[0] in STANDS_FOR and len(word) <= longest and plain:
-            readings |= {restore(stem, model), restore(word, model)}
+        if stem and not stem.isalpha() or _REPEATED.search(stem) or not STANDS_FOR.keys().isdisjoint(word):
+            readings |= {restore(_STRETCHED.sub(r"\1\1", noisy), model) for noisy in {stem, word}}
         marks = {r for r in readings if r} | {r[:5] + "-" for r in readings if len(r) > 5}
         return tuple(zlib.crc32(m.encode()) % _SPACE for m in marks)
 
     def features(text: str) -> np.ndarray:
         text = text.lower()
         words = set(text.split())
-        words.update(re.sub(r"[ .*_-]", "", m) for m in _SPACED.findall(text) if len(m) <= 2 * longest)
+        for run in set(_SPACED.findall(text)):
+            letters = re.sub(r"[ .*_-]", "", run)
+            words.update([letters, *restore(letters, model, breaks=True).split()])
+        words.discard("")
         found: set[int] = set()
         for word in words:
             own = known.get(word)
