@@ -181,6 +181,14 @@ def test_benchmark_items(spark, rows):
     assert decontaminate.find_items(table(spark, rows), bench.limit(0)).count() == 0
 
 
+def test_benchmark_item_that_repeats_a_phrase(spark):
+    phrase, middle = "thequickbrownfox", "jumpsoverlazydog"
+    copy = "thequickbr#wnfox" + "jumpsov#rlazydog" + phrase
+    bench = spark.createDataFrame([(1, phrase + middle + phrase)], "item_id long, text string")
+    found = decontaminate.find_items(table(spark, [(1, f"{words(65, 30)} {copy} {words(66, 30)}")]), bench)
+    assert [(r.item_id, r.distance) for r in found.collect()] == [(1, 2)]
+
+
 def test_bit_parallel_distance_matches_the_full_table():
     rng = random.Random(1)
     for _ in range(200):

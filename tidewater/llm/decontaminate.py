@@ -75,10 +75,10 @@ def _finder(items: list[tuple[int, str]], error_rate: float):
                         start = end + 1 - size - at
                         lo, hi = max(0, start - edits), start + len(items[k][1]) + edits
                         places = spans.setdefault(k, [])
-                        if places and lo <= places[-1][1]:
-                            places[-1][1] = max(places[-1][1], hi)
-                        else:
-                            places.append([lo, hi])
+                        while places and lo <= places[-1][1]:
+                            before = places.pop()
+                            lo, hi = min(lo, before[0]), max(hi, before[1])
+                        places.append([lo, hi])
                 for k, places in spans.items():
                     distance, end = min((d, lo + e) for lo, hi in places for d, e in [closest(items[k][1], text[lo:hi])])
                     if distance <= int(len(items[k][1]) * error_rate):
