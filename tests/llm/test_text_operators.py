@@ -250,6 +250,14 @@ def test_secrets(spark):
     assert [s[1] for s in got[2]] == ["hex"] and [s[1] for s in got[3]] == ["access"] and got[4] == got[5] == []
 
 
+def test_secret_key_after_an_equals_sign(spark):
+    # Made-up credentials.
+    ident, bare = "AKIA" + "Q7Z2" * 4, "aB3/" * 10
+    text = f"aws_access_key_id={ident}\naws_secret_access_key={bare}\nhttps://store.example/x"
+    spans = secrets.find_secrets(table(spark, [(1, text)])).first().spans
+    assert [(secrets.KINDS[s.kind], text[s.start : s.end]) for s in spans] == [("access", ident), ("key", bare), ("endpoint", "https://store.example/x")]
+
+
 def test_quality_rejects_repeats_and_noise(spark):
     good = [(i, words(1000 + i, 120)) for i in range(60)]
     poor = [(100, "same " * 100), (101, "".join(f"{w.upper()}$$$ " for w in words(3, 80).split())), (102, None), (103, "")]
