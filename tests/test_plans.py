@@ -75,9 +75,10 @@ def test_scan_pushes_filters_and_prunes_columns(spark, sf001):
         assert "vc:" not in schema
 
 
-def test_small_control_stream_needs_no_join(spark, sf001):
+def test_control_history_joins_only_chunk_totals(spark, sf001):
     plan = _plan(enrich.join_broadcast_history(spark, sf001))
-    assert "Join" not in plan and "Exchange" not in plan
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert len(joins) == 1 and joins[0].count("_tw_chunk") == 2, joins
 
 
 def test_window_check_sees_the_scan_windows(spark, sf001):

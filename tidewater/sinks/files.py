@@ -79,6 +79,11 @@ ATTEMPT = "attempt"
 COMMITS = "_commits"
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing was written yet; any other error must not pass for an empty table."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def write_batch_once(
     df: DataFrame, output_dir: str, batch_id: int, fmt: str = "parquet", partition_by: Optional[list] = None
 ) -> None:
@@ -115,8 +120,24 @@ def read_batches_once(
             .option("basePath", f"{base}/{COMMITS}")
             .parquet(f"{base}/{COMMITS}")
         )
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return spark.createDataFrame([], f"{schema}, {BATCH} bigint")
     # One row per micro-batch; adaptive execution broadcasts it while it is small.
     chosen = commits.groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
     return df.join(chosen, [BATCH, ATTEMPT], "left_semi").drop(ATTEMPT)
+
+
+def last_batch(spark: SparkSession, output_dir: str, before: Optional[int] = None) -> Optional[int]:
+    """Number of the latest micro-batch committed by ``write_batch_once``, or of the latest one ``before`` another."""
+    commits = f"{output_dir.rstrip('/')}/{COMMITS}"
+    try:
+        numbers = spark.read.schema(f"done boolean, {BATCH} bigint, {ATTEMPT} string").option("basePath", commits).parquet(commits)
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
+        return None
+    if before is not None:
+        numbers = numbers.where(F.col(BATCH) < before)
+    return numbers.agg(F.max(BATCH)).first()[0]

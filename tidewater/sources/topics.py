@@ -13,6 +13,7 @@ from typing import Optional
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.sinks.topics import FOLDER_SCHEMA, FolderTopic
 from tidewater.sources.tables import read_table
 
 RECORD_COLUMNS = ["topic", "kpartition", "koffset", "key", "value", "msg_time"]
@@ -59,6 +60,18 @@ def read_topic(
     return records_from_kafka(reader.load())
 
 
+def stream_folder_topic(spark: SparkSession, topic: FolderTopic) -> DataFrame:
+    """Records of a folder topic as a stream, from the earliest on.
+
+    The query's checkpoint holds which files it has read, so a restarted query goes on after them.  A batch that its
+    publisher repeats comes again, as with a message broker; readers tell records apart by the ``seq`` in their headers.
+    """
+    # The folder must exist before its first record; names with an underscore hold no records.
+    spark.range(0).write.mode("ignore").parquet(f"{topic.folder.rstrip('/')}/_created")
+    reader = spark.readStream.schema(FOLDER_SCHEMA).option("recursiveFileLookup", "true")
+    return reader.parquet(topic.folder)
+
+
 def read_captured_topic(spark: SparkSession, data_dir: str, name: str = "topic_messages") -> DataFrame:
     """A topic captured into a table with the record layout."""
     return read_table(spark, data_dir, name)

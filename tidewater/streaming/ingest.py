@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.plans.lines import parse_lines, quarantined, valid_readings
+from tidewater.sinks.files import is_missing
 
 BLOCK_BITS = 20
 TARGET_SCHEMA = "seq bigint, id int, ts_ms bigint, vc int, seq_block bigint"
@@ -32,7 +33,9 @@ def _block(seq: str = "seq"):
 def _existing(spark: SparkSession, path: str, schema: str, lo: int, hi: int) -> DataFrame | None:
     try:
         df = spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return None
     return df.where(F.col("seq_block").between(lo, hi)).select("seq")
 
@@ -46,6 +49,13 @@ def _append_new(rows: DataFrame, path: str, schema: str, lo: int, hi: int) -> No
     rows.repartition("seq_block").write.mode("append").partitionBy("seq_block").parquet(path)
 
 
+def append_new(rows: DataFrame, path: str, schema: str) -> None:
+    """Append the rows whose ``seq`` the table at ``path`` doesn't hold yet; ``schema`` ends with ``seq_block bigint``."""
+    bounds = rows.agg(F.min(_block()).alias("lo"), F.max(_block()).alias("hi")).first()
+    if bounds["lo"] is not None:
+        _append_new(rows, path, schema, int(bounds["lo"]), int(bounds["hi"]))
+
+
 def load_lines(lines: DataFrame, target_dir: str, quarantine_dir: str) -> None:
     """Load ``(seq, value)`` lines: valid ones into the target, invalid ones into quarantine."""
     bounds = lines.agg(F.min(_block()).alias("lo"), F.max(_block()).alias("hi")).first()
