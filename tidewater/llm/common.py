@@ -16,8 +16,13 @@ DOC_KEY = ["_id", "_hash"]
 _NO_ID = -(1 << 62)
 
 
+#: Texts differ much in length, so it is their bytes that bound the memory of a Python worker.
+BATCH_BYTES = 8 << 20
+
+
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The table ``<data_dir>/<table>.parquet``."""
+    """The table ``<data_dir>/<table>.parquet``; the session then hands rows to Python in batches of ``BATCH_BYTES``."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 

@@ -29,6 +29,8 @@ LANES = BANDS * ROWS
 BLOCK = 512
 #: Bytes of shingles in a block, about, where texts are compared by their shingles.
 BLOCK_BYTES = 8 << 20
+#: Bytes of text hashed at once; each takes about a hundred bytes of memory meanwhile.
+SKETCHED_BYTES = 1 << 18
 #: Pairs estimated this far below the threshold, five standard errors, are not among the links checked first.
 MARGIN = 0.2
 
@@ -120,7 +122,7 @@ def _sketcher(words: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = texts_of(batch)
-            for part in in_groups(map(len, own), 1 << 20):
+            for part in in_groups(map(len, own), SKETCHED_BYTES):
                 text, columns = _region_columns(own[part.start : part.stop], words)
                 darts = dart_signatures(text, columns, len(part))
                 bands = darts.reshape(len(part), BANDS, ROWS)

@@ -26,8 +26,8 @@ from tidewater.llm.common import DOC_KEY, in_groups, keyed_texts, read, stored,
 
 GRAM = 256
 #: Bytes hashed at once; bounds a task's memory for texts of any length.
-BLOCK = 1 << 20
-WINDOWS_PER_SHARD = 2_000_000
+BLOCK = 1 << 18
+WINDOWS_PER_SHARD = 500_000
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _WINDOW = np.dtype([("key", "<u8"), ("check", "<u4"), ("doc", "<u4"), ("start", "<u8")])
