@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck, rows_of_spark
 from tests.tables import at_ms
-from tidewater.plans import live, numbers, streams
+from tidewater.plans import event_time, live, numbers, streams, topics
 from tidewater.sinks import compaction
 from tidewater.sources.tables import SCHEMAS, read_table
-from tidewater.streaming import gateway
+from tidewater.streaming import gateway, late_rows, timers
 
 CASES = [
     (live.threshold_alarms, live.THRESHOLD_ALARMS_SQL),
@@ -122,3 +122,49 @@ def test_repeated_records_change_nothing(spark):
     published = posixpath.join(out, "topic", "batch=0")
     spark.read.option("recursiveFileLookup", "true").parquet(published).write.parquet(posixpath.join(out, "topic", "batch=7", "attempt=x"))
     assert rows_of_spark(live.topic_chain_history(spark, folder, out)) == first == [(0, 1, 0, 4), (1, -1, 0, -4), (3, 1, 1, 4)]
+
+
+def test_late_readings_are_counted_one_by_one(spark):
+    folder, out = tempfile.mkdtemp(prefix="late-"), tempfile.mkdtemp(prefix="kept-")
+    _add(spark, folder, "sensor_readings", [(1, 1, 20_000, 5, at_ms(0)), (2, 1, 21_000, 5, at_ms(10))])
+    event_time.late_rows_dropped(spark, folder, out)
+    _add(spark, folder, "sensor_readings", [(3 + k, 1, 1_000 + k, 5, at_ms(20 + k)) for k in range(5)])
+    late = event_time.late_rows_dropped(spark, folder, out).collect()
+    assert sorted((r.seq, r.watermark) for r in late) == [(3 + k, 18_000) for k in range(5)]
+    assert sorted((r.readings, r.dropped, r.newest) for r in late_rows.read_progress(spark, out).collect()) == [(2, 0, 21_000), (5, 5, 21_000)]
+
+
+def test_rows_pass_timers_unchanged(spark, sf001):
+    readings = read_table(spark, sf001, "sensor_readings").where("id is not null and ts is not null")
+    for job in (event_time.deadline_timer, event_time.bucket_end_timer):
+        out = posixpath.join(tempfile.mkdtemp(prefix="timers-"), "rows")
+        job(spark, sf001, out)
+        assert rows_of_spark(spark.read.parquet(out).where("not alert").select(readings.columns)) == rows_of_spark(readings)
+
+
+def test_rows_pass_timers_on_a_stream_unchanged(spark):
+    folder, out, checkpoint = (tempfile.mkdtemp(prefix="timers-") for _ in range(3))
+    rows = [(1, 1, 1_000, None, at_ms(0)), (2, 2, 2_000, 7, at_ms(10)), (2**60, 1, 9_000, -1, at_ms(20))]
+    _add(spark, folder, "sensor_readings", rows)
+    for later in ([], [(9, 3, 99_000, 1, at_ms(30))]):
+        if later:
+            _add(spark, folder, "sensor_readings", later)
+        stream = spark.readStream.schema(SCHEMAS["sensor_readings"]).parquet(posixpath.join(folder, "sensor_readings.parquet"))
+        timers.start_timers(timers.deadline_timers(stream, F.col("id") % 2, 5_000), out, checkpoint, available_now=True).awaitTermination()
+    stored = spark.read.parquet(out)
+    assert sorted(tuple(r) for r in stored.where("not alert").select("seq", "id", "ts").collect()) == sorted(r[:3] for r in [*rows, *later])
+    assert {r.seq: r.vc for r in stored.where("not alert").collect()}[1] is None
+    assert sorted((r.k, r.fire_ts) for r in stored.where("alert = 'true'").collect()) == [(0, 5_000), (1, 5_000)]
+
+
+def test_topic_jobs_go_on_where_they_stopped(spark):
+    folder = tempfile.mkdtemp(prefix="topic-")
+    values = [("counter-values", "4"), ("levels-raw", "1,2,3"), ("counter-values", "7"), ("levels-raw", "x"), ("counter-values", "")]
+    outs = {job: tempfile.mkdtemp(prefix="kept-") for job in (topics.resumable_keyed_history, topics.topic_levels_ingest)}
+    for part in (slice(0, 2), slice(2, 5)):
+        rows = [(t, 0, i, None, v.encode(), at_ms(i)) for i, (t, v) in list(enumerate(values))[part]]
+        _add(spark, folder, "topic_messages", rows)
+        history, levels = (job(spark, folder, out) for job, out in outs.items())
+    assert sorted((r.koffset, r.k, tuple(r.history)) for r in history.collect()) == [(0, 1, ("4",)), (2, 1, ("4", "7"))]
+    assert [r.koffset for r in levels.collect()] == [1]
+    assert spark.read.parquet(outs[topics.topic_levels_ingest]).where("not ok").count() == 1

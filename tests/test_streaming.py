@@ -357,7 +357,7 @@ def test_arrival_windows_survive_a_restart(spark, kind):
     seconds = ([0, 1, 3], [4, 6, 12], [60])
     for part in seconds:
         _add(spark, src, "sensor_readings", [(s, 1, 1, s, at_ms(s * 1000)) for s in part])
-        _run(aw.start_arrival_windows(_stream(spark, src, "sensor_readings"), window, F.col("id"), out, ck, available_now=True))
+        _run(aw.start_arrival_windows(_stream(spark, src, "sensor_readings"), window, F.col("id"), out, ck, available_now=True, how_late="0 seconds"))
     got = sorted(((r.window_start - at_ms(0)).total_seconds(), r.cnt, r.max_vc) for r in aw.closed_windows(spark, out).collect())
     assert got == {
         "tumbling": [(0, 4, 4), (5, 1, 6), (10, 1, 12)],
@@ -366,6 +366,16 @@ def test_arrival_windows_survive_a_restart(spark, kind):
     }[kind]
 
 
+def test_arrival_windows_keep_readings_of_older_files(spark):
+    from tidewater.streaming import arrival_windows as aw
+
+    src, out, ck = _folder(), _folder(), _folder()
+    for part in ([10, 11, 60], [3, 4], [7200]):
+        _add(spark, src, "sensor_readings", [(s, 1, 1, s, at_ms(s * 1000)) for s in part])
+        _run(aw.start_arrival_windows(_stream(spark, src, "sensor_readings"), aw.tumbling("5 seconds"), F.col("id"), out, ck, available_now=True))
+    assert sorted(r.cnt for r in aw.closed_windows(spark, out).collect()) == [1, 2, 2]
+
+
 def test_ingest_writes_one_file_per_block(spark):
     from tidewater.streaming import ingest
 

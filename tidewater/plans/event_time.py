@@ -21,8 +21,10 @@ from tidewater.operators.event_time import (
     windowed_counts,
 )
 from tidewater.operators.windows import assign_event_windows
-from tidewater.session import use_utc
-from tidewater.sources.tables import read_table
+from tidewater.session import new_run_dir, use_utc
+from tidewater.sinks.files import deliver_routes
+from tidewater.sources.tables import read_table, stream_table
+from tidewater.streaming import late_rows
 
 ARRIVAL = ["arrival_time", "seq"]
 WINDOW_MS = 5_000
@@ -72,11 +74,16 @@ def idle_key_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return windowed_counts(df, "ts", WINDOW_MS, keys=["id"], watermark="watermark").select("id", "window_start", "cnt")
 
 
-def late_rows_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings discarded because the watermark had already passed their window's end."""
-    df = assign_event_windows(_watermarked(spark, data_dir, DELAY_MS), "ts", WINDOW_MS)
-    dropped = df.where(F.col("watermark").isNotNull() & (F.col("watermark") >= F.col("window_end")))
-    return dropped.select("seq", "ts", "window_start", "watermark")
+def late_rows_dropped(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Readings discarded because the watermark had already passed their window's end.
+
+    The readings stream in; ``output_dir`` also holds how many were dropped in each micro-batch.
+    """
+    use_utc(spark)
+    folder = output_dir or new_run_dir(spark, "late-rows")
+    readings = stream_table(spark, data_dir, "sensor_readings")
+    late_rows.start_late_rows(readings, folder, WINDOW_MS, DELAY_MS, available_now=True).awaitTermination()
+    return late_rows.read_late_rows(spark, folder)
 
 
 def _status(spark: SparkSession, data_dir: str, need_id: bool) -> DataFrame:
@@ -100,17 +107,27 @@ def late_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def deadline_timer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert per id parity seen before the watermark (no tolerance) passed the deadline."""
+def _with_rows(rows: DataFrame, alerts: DataFrame, output_dir: str | None) -> DataFrame:
+    """Deliver the rows unchanged to ``alert=false`` and the alerts to ``alert=true``; returns the alerts."""
+    both = rows.withColumn("alert", F.lit(False)).unionByName(alerts.withColumn("alert", F.lit(True)), allowMissingColumns=True)
+    folder = output_dir or new_run_dir(rows.sparkSession, "timers")
+    return deliver_routes(both, folder, "alert").where("alert").select("k", "fire_ts")
+
+
+def deadline_timer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """One alert per id parity seen before the watermark (no tolerance) passed the deadline.
+
+    All readings with an id and a time pass on unchanged, to ``alert=false`` under ``output_dir``.
+    """
     df = _watermarked(spark, data_dir, 0, need_id=True).withColumn("k", signed_mod("id", 2))
-    return deadline_alerts(df, "k", "watermark", DEADLINE_MS)
+    return _with_rows(df.drop("k", "watermark"), deadline_alerts(df, "k", "watermark", DEADLINE_MS), output_dir)
 
 
-def bucket_end_timer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert per id parity and occupied 5 s bucket, at the bucket's last millisecond."""
+def bucket_end_timer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """One alert per id parity and occupied 5 s bucket, at the bucket's last millisecond; rows pass on as in ``deadline_timer``."""
     use_utc(spark)
     df = read_table(spark, data_dir, "sensor_readings").where(F.col("id").isNotNull() & F.col("ts").isNotNull())
-    return bucket_end_alerts(df.withColumn("k", signed_mod("id", 2)), "k", "ts", WINDOW_MS)
+    return _with_rows(df, bucket_end_alerts(df.withColumn("k", signed_mod("id", 2)), "k", "ts", WINDOW_MS), output_dir)
 
 
 # Expected-result SQL (DuckDB), used by the tests.  ``wm`` is the watermark a row

@@ -8,7 +8,7 @@ puts their readings in 1970 and behind every watermark).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import scan
@@ -80,6 +80,46 @@ def outage_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# A backlog burst has ended once no backlog arrived for longer than this.
+BURST_PAUSE_US = 3_000_000
+
+
+def burst_drain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per gateway outage, how long the backlog burst after it lasts and its delivery rate against the hour's normal one.
+
+    The backlog of an outage (readings measured during it) is combined per second of arrival.  The search for the
+    burst's end starts at the outage's end and goes over those seconds only, so the readings are never sorted.  The normal rate
+    is the median of deliveries per minute in the hour.
+    """
+    use_utc(spark)
+    gaps = arrival_gaps(spark, data_dir).select(F.unix_micros("gap_start").alias("paused"), F.unix_micros("gap_end").alias("resumed"))
+    r = read_table(spark, data_dir, "sensor_readings").select("ts", F.unix_micros("arrival_time").alias("at"))
+
+    def minutes(low: Column, high: Column) -> Column:
+        """The minutes from ``low`` to ``high``, which readings are joined by."""
+        return F.explode(F.sequence(F.floor(low / 60_000_000), F.floor(high / 60_000_000))).alias("minute")
+
+    measured = r.where("ts is not null").withColumn("minute", F.floor(F.col("ts") / 60_000))
+    backlog = measured.join(gaps.select("paused", "resumed", minutes(F.col("paused"), F.col("resumed"))), "minute")
+    backlog = backlog.where("ts > paused / 1000 and ts < resumed / 1000 and at >= resumed")
+    seconds = backlog.groupBy("resumed", F.floor((F.col("at") - F.col("resumed")) / 1_000_000).alias("second")).agg(F.min("at").alias("low"), F.max("at").alias("high"))
+    by_second = Window.partitionBy("resumed").orderBy("second")
+    pause = F.col("low") - F.coalesce(F.lag("high").over(by_second), "resumed") > BURST_PAUSE_US
+    upto = by_second.rowsBetween(Window.unboundedPreceding, 0)
+    bursts = seconds.withColumn("pause", pause).withColumn("over", F.max("pause").over(upto)).where("not over")
+    ends = gaps.join(bursts.groupBy("resumed").agg(F.max("high").alias("end")), "resumed", "left").withColumn("end", F.coalesce("end", "resumed"))
+
+    arrived = r.withColumn("minute", F.floor(F.col("at") / 60_000_000))
+    during = arrived.join(ends.select("resumed", "end", minutes(F.col("resumed"), F.col("end"))), "minute").where("at between resumed and end")
+    hour = F.floor(F.col("minute") / 60).alias("hour")
+    normal = arrived.groupBy("minute").count().groupBy(hour).agg((F.median("count") / 60).alias("normal_rate"))
+    out = ends.join(during.groupBy("resumed").count(), "resumed").withColumn("hour", F.floor(F.col("resumed") / 3_600_000_000)).join(normal, "hour")
+    out = out.withColumn("burst_s", (F.col("end") - F.col("resumed")) / 1_000_000)
+    out = out.withColumn("burst_rate", F.when(F.col("burst_s") > 0, F.col("count") / F.col("burst_s")))
+    times = [F.timestamp_micros(c).alias(name) for c, name in (("paused", "paused_at"), ("resumed", "resumed_at"), ("end", "burst_end"))]
+    return out.select(*times, "burst_s", "burst_rate", "normal_rate", (F.col("burst_rate") / F.col("normal_rate")).alias("ratio"))
+
+
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor and arrival hour, how late readings arrive: ``(id, hour, rows, p50_ms, p99_ms, max_ms)``.
 
@@ -297,3 +337,22 @@ select id, count(*) as rows, count(*) filter (where ts < 100000000000) as second
 from sensor_readings where id is not null and ts is not null group by id
 having count(*) filter (where ts < 100000000000) > 0
 """
+
+BURST_DRAIN_SQL = r"""
+with r as (select ts, epoch_us(arrival_time) as at_us, arrival_time from sensor_readings),
+o as (select distinct prev as paused, at_us as resumed
+      from (select at_us, lag(at_us) over (order by at_us) as prev from r) where at_us - prev > 10000000),
+b as (select distinct resumed, at_us from r, o where ts * 1000 > paused and ts * 1000 < resumed and at_us >= resumed),
+g as (select *, at_us - coalesce(lag(at_us) over (partition by resumed order by at_us), resumed) > 3000000 as pause from b),
+f as (select *, sum(case when pause then 1 else 0 end) over (partition by resumed order by at_us) as pauses from g),
+e as (select paused, resumed, coalesce((select max(at_us) from f where f.resumed = o.resumed and pauses = 0), resumed) as burst_end from o),
+m as (select date_trunc('hour', arrival_time) as h, date_trunc('minute', arrival_time) as m, count(*) as n from r group by all),
+n as (select h, median(n) / 60 as normal_rate from m group by h),
+c as (select e.*, (select count(*) from r where at_us between resumed and burst_end) as deliveries,
+             (burst_end - resumed) / 1000000 as burst_s, normal_rate
+      from e join n on n.h = date_trunc('hour', make_timestamp(resumed)))
+select make_timestamp(paused) as paused_at, make_timestamp(resumed) as resumed_at, make_timestamp(burst_end) as burst_end, burst_s,
+       case when burst_s > 0 then deliveries / burst_s end as burst_rate, normal_rate,
+       case when burst_s > 0 then deliveries / burst_s / normal_rate end as ratio
+from c
+"""

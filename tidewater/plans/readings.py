@@ -9,9 +9,9 @@ from tidewater.functions.numeric import signed_mod
 from tidewater.functions.readings import flatten_fields as fields_array
 from tidewater.functions.readings import format_millis, reading_json, render_reading
 from tidewater.operators import routing, scan
-from tidewater.sinks.console import labelled
+from tidewater.sinks.console import labelled, start_console
 from tidewater.session import use_utc
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, stream_table
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,11 +85,13 @@ def dedup_redelivered_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return deduplicate_deliveries(_readings(spark, data_dir)).select("seq", "id", "ts", "vc", "arrival_time")
 
 
-def console_output(spark: SparkSession, data_dir: str, label: str = "readings") -> DataFrame:
-    """The labelled lines the console sink prints for the reading stream: ``label> WaterSensor(...)``.
+def console_output(spark: SparkSession, data_dir: str, label: str = "readings", most: int | None = 20) -> DataFrame:
+    """Print the reading stream as labelled lines, ``label> WaterSensor(...)``, and return the lines.
 
-    The live form is ``tidewater.sinks.console.start_console``.
+    Of each micro-batch the first ``most`` lines are printed, or all with ``None``.
     """
+    stream = stream_table(spark, data_dir, "sensor_readings")
+    start_console(stream, render_reading(), label, available_now=True, most=most).awaitTermination()
     return labelled(_readings(spark, data_dir), render_reading(), label)
 
 

@@ -20,16 +20,18 @@ def start_console(
     text: F.Column,
     label: Optional[str] = None,
     trigger_seconds: int = 2,
+    available_now: bool = False,
+    most: Optional[int] = None,
 ) -> StreamingQuery:
-    """Print every line of each micro-batch to standard output, one partition at a time."""
+    """Print the lines of each micro-batch to standard output, one partition at a time.
+
+    ``most`` limits what is printed of a batch; without it every line is.
+    """
 
     def show(batch: DataFrame, _: int) -> None:
-        for row in batch.toLocalIterator():
+        for row in (batch if most is None else batch.limit(most)).toLocalIterator():
             print(row["line"])
 
-    return (
-        labelled(df, text, label)
-        .writeStream.foreachBatch(show)
-        .trigger(processingTime=f"{trigger_seconds} seconds")
-        .start()
-    )
+    writer = labelled(df, text, label).writeStream.foreachBatch(show)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{trigger_seconds} seconds")
+    return writer.start()

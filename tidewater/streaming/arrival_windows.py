@@ -2,6 +2,9 @@
 
 Readings arrive in order of their arrival time, so a window is complete once a later reading has
 passed its end; it is then written once.  State holds one summary per open window and key.
+
+Files may come in another order than their readings.  A window therefore stays open for ``how_late`` after its end;
+readings of files that are later still are lost.
 """
 
 from __future__ import annotations
@@ -39,10 +42,11 @@ def start_arrival_windows(
     time: str = "arrival_time",
     available_now: bool = False,
     trigger_seconds: int = 1,
+    how_late: str = "1 hour",
 ) -> StreamingQuery:
     """Summarise ``vc`` per ``key`` (an int) and ``window``; a restart goes on with the windows still open."""
     summaries = (
-        readings.withWatermark(time, "0 seconds")
+        readings.withWatermark(time, how_late)
         .groupBy(key.cast("int").alias("k"), window.alias("w"))
         .agg(F.count("*").alias("cnt"), F.min("vc").alias("min_vc"), F.max("vc").alias("max_vc"))
         .select("k", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "cnt", "min_vc", "max_vc")

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewater.functions.binary import decode_utf8_lenient
 from tidewater.functions.numeric import parse_int_text, signed_mod
 from tidewater.operators import scan
-from tidewater.sinks.files import BATCH, read_batches_once, write_batch_once
 from tidewater.sinks.topics import header_seq
 from tidewater.streaming.ingest import append_new
 from tidewater.streaming.tables import run_batches
@@ -39,22 +38,3 @@ def read_history(spark: SparkSession, folder: str) -> DataFrame:
     rows = spark.read.schema(HISTORY).parquet(posixpath.join(folder, "history"))
     placed = scan.prefix_scan(rows.drop("seq_block"), ["seq"], {"pos": scan.count()}, keys=["k"], inclusive=False)
     return placed.select("seq", "k", F.col("pos").cast("bigint").alias("pos"), "value")
-
-
-def start_routes(records: DataFrame, folder: str, available_now: bool = False, trigger_seconds: int = 5) -> StreamingQuery:
-    """Store the rows of a stream in one folder for each value of their column ``ok``."""
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            write_batch_once(batch.where("ok"), posixpath.join(folder, "valid"), batch_id)
-            write_batch_once(batch.where("not coalesce(ok, false)"), posixpath.join(folder, "quarantine"), batch_id)
-        finally:
-            batch.unpersist()
-
-    return run_batches(records, each, posixpath.join(folder, "checkpoint"), available_now, trigger_seconds)
-
-
-def read_route(spark: SparkSession, folder: str, route: str, schema: str) -> DataFrame:
-    """Stored rows that are ``valid``, or those in ``quarantine``."""
-    return read_batches_once(spark, posixpath.join(folder, route), schema).drop(BATCH)
