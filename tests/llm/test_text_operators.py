@@ -280,9 +280,26 @@ def test_quality_limits_follow_each_language(spark):
 
 
 def test_character_probabilities_sum_to_one(spark):
-    model = perplexity.kneser_ney(perplexity.count_grams(spark.createDataFrame([("The end, the ends.\nAn 8!",), (None,)], "text string").fillna("")))
-    sums = np.exp(model.astype(float)).reshape(-1, perplexity.SYMBOLS).sum(1)
-    assert np.allclose(sums, 1, atol=1e-3)
+    texts = ["The end, the ends.\nAn 8! Да 中", "the the the end"]
+    counts = perplexity.count_grams(spark.createDataFrame([(t,) for t in texts], "text string"))
+    levels = perplexity.kneser_ney(counts)
+    letters = sorted({r.gram[-1] for r in counts.collect()}) + ["ß"]
+    contexts = ["the", "\n\n\n", "zzz", " 中x", "he "]
+    grams = spark.createDataFrame([(c + x,) for c in contexts for x in letters], "gram string")
+    sums = dict.fromkeys(contexts, 0.0)
+    for row in perplexity.gram_costs(grams, levels).collect():
+        sums[row.gram[:-1]] += np.exp(-row.cost)
+    assert np.allclose(list(sums.values()), 1)
+
+
+def test_rare_grams_are_joined(spark, rows):
+    docs = table(spark, rows)
+    levels = perplexity.kneser_ney(perplexity.count_grams(table(spark, rows[:6])))
+    few, known = (
+        sorted((r._id, r._hash, r.symbols, round(r.surprise or 0, 9), round(r.variance or 0, 6)) for r in perplexity.surprise(docs, levels, n).collect())
+        for n in (5, 1 << 18)
+    )
+    assert few == known and len(few) == len(rows)
 
 
 def test_toxicity_reads_disguised_words(spark):

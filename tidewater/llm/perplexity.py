@@ -1,9 +1,11 @@
 """Quality by perplexity under a Kneser-Ney character model of trusted text.
 
-Symbols come from an alphabet of fixed size, so the finished model has a fixed number of cells however
-much text it was counted on.  That makes it safe to send to every task, which then scores whole
-texts where they are stored.  Counting, discounts and context totals are grouped and joined by n-gram,
-spread over the cluster.
+The model knows every character as it is, in any script, so its tables of n-grams grow with the trusted text.  They are
+counted, discounted and interpolated in tables spread over the cluster.  Every distinct n-gram of the documents meets them once,
+by joins, and gets its probability.
+
+The documents then take up those probabilities.  The most frequent n-grams, a fixed number, go to every task; the
+others are joined with the documents that hold them, after each document has counted its own.
 """
 
 from __future__ import annotations
@@ -16,126 +18,165 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import DOC_KEY, in_groups, keyed_texts, read, stored, texts_of
+from tidewater.llm.common import DOC_KEY, in_groups, keyed_texts, read, stored
 
-#: Symbols: letters a-z, any capital, any digit, white space and punctuation by kind, a word that repeats the
-#: one before it, and the leading and following bytes of other letters.
-SYMBOLS = 46
 ORDER = 4
-_REPEAT = b"\x01"
-_LINE = 30
-
-
-def _symbol_table() -> np.ndarray:
-    table = np.zeros(256, np.int64)
-    table[33:127] = 35
-    table[ord("a") : ord("z") + 1] = np.arange(1, 27)
-    table[ord("A") : ord("Z") + 1] = 27
-    table[ord("0") : ord("9") + 1] = 28
-    for chars, symbol in ((b" \t", 29), (b"\n\r", _LINE), (b".", 31), (b",", 32), (b"'-", 33), (b"!?", 34), (_REPEAT, 36)):
-        table[list(chars)] = symbol
-    table[0xC0:] = 37
-    table[0x80:0xC0] = 38 + np.arange(64) // 8
-    return table
-
-
-def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The n-gram that ends at each symbol of the texts, as numbers in base ``SYMBOLS``; whether it follows an
-    earlier repeat of the same word, where the first repeat's n-gram stands; and symbols per text."""
+#: N-grams whose probabilities every task holds, about 4 MB.
+FREQUENT_GRAMS = 1 << 18
+#: Stands for a word that repeats the one before it.
+_REPEAT = "\x01"
+_BLOCK = 1 << 18
+_WEIGHTS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93], np.uint64)
+
+
+def _characters(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All characters, and for each that belongs to a text the place where its n-gram ends and whether it follows an
+    earlier repeat of the same word, whose n-gram it then shares; and characters per text."""
     marked = []
     for text in texts:
-        words = text.split(b" ")
-        marked.append(b"\n" * (ORDER - 1) + b" ".join([_REPEAT if a == b and a else a for a, b in zip(words, [None, *words], strict=False)]))
-    symbols = _symbol_table()[np.frombuffer(b"".join(marked), np.uint8)]
-    grams = symbols.copy()
-    for k in range(1, ORDER):
-        grams[k:] += symbols[:-k] * SYMBOLS**k
-    again = np.zeros(len(symbols), bool)
-    again[2:] = (symbols[2:] == 36) & (symbols[:-2] == 36)
-    again[1:] |= (symbols[:-1] == 36) & np.r_[again[2:], False]
-    grams = grams[np.maximum.accumulate(np.where(again, 0, np.arange(len(symbols))))]
+        words = text.replace("\0", "\ufffd").split(" ")
+        marked.append("\n" * (ORDER - 1) + " ".join([_REPEAT if a == b and a else a for a, b in zip(words, [None, *words], strict=False)]))
+    codes = np.frombuffer("".join(marked).encode("utf-32-le"), "<u4")
+    repeat = codes == ord(_REPEAT)
+    again = np.zeros(len(codes), bool)
+    again[2:] = repeat[2:] & repeat[:-2]
+    again[1:] |= repeat[:-1] & np.r_[again[2:], False]
+    ends = np.maximum.accumulate(np.where(again, 0, np.arange(len(codes))))
     sizes = np.array([len(m) for m in marked])
-    inside = np.arange(len(symbols)) - np.repeat(np.cumsum(sizes) - sizes, sizes) >= ORDER - 1
-    return grams[inside], again[inside], sizes - (ORDER - 1)
+    inside = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes) >= ORDER - 1
+    return codes, ends[inside], again[inside], sizes - (ORDER - 1)
 
 
-def count_grams(texts: DataFrame) -> DataFrame:
-    """``gram, n`` over the column ``text``; every task sends one row per distinct n-gram."""
+def _keys(codes: np.ndarray) -> np.ndarray:
+    """A number for the n-gram that ends at each character, from the ``ORDER``-th on."""
+    n = len(codes) - ORDER + 1
+    return sum((codes[k : k + n].astype(np.uint64) * weight for k, weight in enumerate(_WEIGHTS)), np.zeros(max(n, 0), np.uint64))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SYMBOLS**ORDER, np.int64)
-        for batch in batches:
-            own = texts_of(batch)
-            for part in in_groups(map(len, own), 1 << 20):
-                grams, again, _ = _grams(own[part.start : part.stop])
-                gram, n = np.unique(grams[~again], return_counts=True)
-                total[gram] += n
-        gram = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(total[gram])], names=["gram", "n"])
 
-    return texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+def _names(codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The n-grams that end at ``ends`` as texts."""
+    return np.ascontiguousarray(codes[ends[:, None] + np.arange(1 - ORDER, 1)]).view(f"<U{ORDER}").ravel()
 
 
-def kneser_ney(counts: DataFrame) -> np.ndarray:
-    """Natural log probability of every possible n-gram's last symbol, by interpolated modified Kneser-Ney.
+def count_grams(texts: DataFrame) -> DataFrame:
+    """``gram, n`` over the column ``text``; a batch of texts sends one row per distinct n-gram."""
 
-    The table has ``SYMBOLS ** ORDER`` cells.  Lower orders count distinct continuations.  Without
-    counts all symbols are equally likely.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, found = batch.column("text").to_pylist(), []
+            for part in in_groups(map(len, own), _BLOCK):
+                codes, ends, again, _ = _characters(own[part.start : part.stop])
+                ends = ends[~again]
+                keys, first, n = np.unique(_keys(codes)[ends - ORDER + 1], return_index=True, return_counts=True)
+                found.append((keys, _names(codes, ends[first]), n))
+            if found:
+                keys, names, n = (np.concatenate(x) for x in zip(*found, strict=True))
+                _, first, own = np.unique(keys, return_index=True, return_inverse=True)
+                total = np.bincount(own, n, len(first)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(names[first].tolist(), pa.string()), pa.array(total)], names=["gram", "n"])
+
+    return texts.select("text").mapInArrow(count, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+
+
+def kneser_ney(counts: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
+    """Interpolated modified Kneser-Ney from the counts of the longest n-grams, for each order from 1 on.
+
+    An order has two tables: ``gram, own``, the share of an n-gram's last character after its context, discounted; and
+    ``context, rest``, what the discounts leave to the next lower order.  Lower orders count distinct continuations.
     """
-    tables = []
+    levels = []
     for order in range(ORDER, 0, -1):
         counts = stored(counts, "grams")
         of = counts.agg(*(F.count_if(F.col("n") == k) for k in (1, 2, 3, 4))).first()
         base = of[0] / (of[0] + 2 * of[1]) if of[0] else 0.0
         cuts = [min(k, max(0.0, k - (k + 1) * base * of[k] / of[k - 1])) if of[k - 1] else 0.0 for k in (1, 2, 3)]
+        # Some probability always remains for characters that the trusted text lacks.
+        cuts = [max(cut, 0.01) for cut in cuts]
         cut = F.when(F.col("n") == 1, cuts[0]).when(F.col("n") == 2, cuts[1]).otherwise(cuts[2])
-        parts = counts.select("gram", "n", cut.alias("cut"), F.expr(f"gram div {SYMBOLS}").alias("context"))
-        contexts = parts.groupBy("context").agg(F.sum("n").alias("total"), F.sum("cut").alias("kept_back"))
-        rows = parts.join(contexts, "context").select(
-            "gram", "context", ((F.col("n") - F.col("cut")) / F.col("total")).alias("own"), (F.col("kept_back") / F.col("total")).alias("rest")
-        )
-        tables.append(rows.toPandas())  # at most SYMBOLS ** order rows
-        counts = counts.groupBy((F.col("gram") % SYMBOLS ** (order - 1)).alias("gram")).agg(F.count("*").alias("n"))
-    likely = np.full(1, 1 / SYMBOLS)
-    for order, table in enumerate(reversed(tables), 1):
-        rest = np.ones(SYMBOLS ** (order - 1))
-        rest[table["context"].to_numpy(np.int64)] = table["rest"]
-        likely = np.tile(likely, SYMBOLS if order > 1 else 1).reshape(len(rest), -1) * rest[:, None]
-        likely = np.repeat(likely, SYMBOLS, 1).ravel() if order == 1 else likely.ravel()
-        likely[table["gram"].to_numpy(np.int64)] += table["own"]
-    return np.log(np.maximum(likely, 1e-12)).astype(np.float32)
-
-
-def surprise(docs: DataFrame, model: np.ndarray) -> DataFrame:
-    """``doc_id, _id, _hash, lang, symbols``, and the negative log probability of a text's symbols: its mean
+        parts = counts.select("gram", "n", cut.alias("cut"), F.substring("gram", 1, order - 1).alias("context"))
+        contexts = stored(parts.groupBy("context").agg(F.sum("n").alias("total"), F.sum("cut").alias("kept_back")), "contexts")
+        own = parts.join(contexts, "context").select("gram", ((F.col("n") - F.col("cut")) / F.col("total")).alias("own"))
+        levels.append((own, contexts.select("context", (F.col("kept_back") / F.col("total")).alias("rest"))))
+        counts = counts.groupBy(F.substring("gram", 2, order - 1).alias("gram")).agg(F.count("*").alias("n"))
+    return levels[::-1]
+
+
+def gram_costs(grams: DataFrame, levels: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """``grams`` with ``cost``, the negative log probability of each n-gram's last character after the others.
+
+    Characters that the trusted text lacks share what is left, as one character more than it has.
+    """
+    (letters, start), rows = levels[0], grams
+    left = start.first()
+    likely = F.lit((left["rest"] if left else 1.0) / (letters.count() + 1))
+    for order, (own, rest) in enumerate(levels, 1):
+        gram, context = F.substring("gram", ORDER - order + 1, order), F.substring("gram", ORDER - order + 1, order - 1)
+        rows = rows.withColumns({f"gram{order}": gram, f"context{order}": context})
+        rows = rows.join(own.select(F.col("gram").alias(f"gram{order}"), F.col("own").alias(f"own{order}")), f"gram{order}", "left")
+        if order > 1:
+            rows = rows.join(rest.select(F.col("context").alias(f"context{order}"), F.col("rest").alias(f"rest{order}")), f"context{order}", "left")
+            likely = F.coalesce(f"rest{order}", F.lit(1.0)) * likely
+        likely = F.coalesce(f"own{order}", F.lit(0.0)) + likely
+    return rows.select(*grams.columns, (-F.log(likely)).alias("cost"))
+
+
+def surprise(docs: DataFrame, levels: list[tuple[DataFrame, DataFrame]], frequent: int = FREQUENT_GRAMS) -> DataFrame:
+    """``doc_id, _id, _hash, lang, symbols``, and the negative log probability of a text's characters: its mean
     ``surprise`` and its ``variance``, both null for empty texts."""
+    costs = stored(gram_costs(count_grams(keyed_texts(docs)), levels), "gram-costs")
+    top = costs.orderBy(F.desc("n")).limit(frequent).select("gram", "cost").toArrow()
+    codes = np.frombuffer("".join(top.column("gram").to_pylist()).encode("utf-32-le"), "<u4")
+    known = _keys(codes)[::ORDER]
+    order = np.argsort(known)
+    known, cost = known[order], top.column("cost").to_numpy()[order]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own, found = texts_of(batch), [np.zeros((3, 0))]
-            for part in in_groups(map(len, own), 1 << 20):
-                grams, _, size = _grams(own[part.start : part.stop])
-                cost, ends, n = -model[grams].astype(np.float64), np.cumsum(size), np.maximum(size, 1)
-                sums, squares = (np.r_[0.0, np.cumsum(x)] for x in (cost, cost * cost))
-                mean = (sums[ends] - sums[ends - size]) / n
-                found.append(np.stack([size, mean, np.maximum((squares[ends] - squares[ends - size]) / n - mean**2, 0)]))
-            size, mean, variance = np.concatenate(found, 1)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    *(batch.column(c) for c in ("doc_id", *DOC_KEY, "lang")),
-                    pa.array(size.astype(np.int64)),
-                    pa.array(mean, mask=size == 0),
-                    pa.array(variance, mask=size == 0),
-                ],
-                names=["doc_id", *DOC_KEY, "lang", "symbols", "surprise", "variance"],
-            )
+            texts = batch.column("text").to_pylist()
+            for part in in_groups(map(len, texts), _BLOCK):
+                codes, ends, _, sizes = _characters(texts[part.start : part.stop])
+                keys = _keys(codes)[ends - ORDER + 1]
+                at = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
+                found = known[at] == keys if len(known) else np.zeros(len(keys), bool)
+                own = np.where(found, cost[at], 0.0) if len(known) else np.zeros(len(keys))
+                text = np.repeat(np.arange(len(sizes)), sizes)
+                sums = [np.bincount(text, x, len(sizes)) for x in (own, own * own)]
+                # What is left is counted by text, so that the join meets each n-gram of a text once.
+                left = np.flatnonzero(~found)
+                left = left[np.lexsort((keys[left], text[left]))]
+                new = np.r_[True, (np.diff(text[left]) != 0) | (keys[left][1:] != keys[left][:-1])][: len(left)]
+                first = left[new]
+                n = np.diff(np.flatnonzero(np.r_[new, True]))
+                offsets = pa.array(np.searchsorted(text[first], np.arange(len(sizes) + 1)), pa.int32())
+                rare = pa.array(_names(codes, ends[first]).tolist(), pa.string())
+                rows = batch.slice(part.start, len(part))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        *(rows.column(c) for c in ("doc_id", *DOC_KEY, "lang")),
+                        pa.array(sizes.astype(np.int64)),
+                        *(pa.array(x, pa.float64()) for x in sums),
+                        pa.ListArray.from_arrays(offsets, rare),
+                        pa.ListArray.from_arrays(offsets, pa.array(n.astype(np.int64))),
+                    ],
+                    names=["doc_id", *DOC_KEY, "lang", "symbols", "total", "squares", "rare", "times"],
+                )
 
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang") if "lang" in docs.columns else F.lit("").alias("lang")
-    schema = "doc_id long, _id long, _hash long, lang string, symbols long, surprise double, variance double"
-    return keyed_texts(docs, lang).select("doc_id", *DOC_KEY, "lang", "text").mapInArrow(score, schema)
+    schema = "doc_id long, _id long, _hash long, lang string, symbols long, total double, squares double, rare array<string>, times array<long>"
+    scored = keyed_texts(docs, lang).select("doc_id", *DOC_KEY, "lang", "text").mapInArrow(score, schema)
+    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
+    rare = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("one")).select("row", F.col("one.rare").alias("gram"), "one.times")
+    more = rare.join(costs.select("gram", "cost"), "gram").groupBy("row")
+    more = more.agg(F.sum(F.col("times") * F.col("cost")).alias("more"), F.sum(F.col("times") * F.col("cost") ** 2).alias("more_squares"))
+    mean = (F.col("total") + F.coalesce("more", F.lit(0.0))) / F.col("symbols")
+    squares = (F.col("squares") + F.coalesce("more_squares", F.lit(0.0))) / F.col("symbols")
+    some = F.col("symbols") > 0
+    return scored.join(more, "row", "left").select(
+        "doc_id", *DOC_KEY, "lang", "symbols", F.when(some, mean).alias("surprise"), F.when(some, F.greatest(squares - mean**2, F.lit(0.0))).alias("variance")
+    )
 
 
-def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, factor: float = 1.35, errors: float = 2.0) -> DataFrame:
+def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, factor: float = 1.07, errors: float = 2.0) -> DataFrame:
     """Perplexity of every text under a model of the trusted texts, and whether it is too high for its language.
 
     ``trusted`` has the ``doc_id`` of trusted rows of ``docs``.  Four fifths of them, by a hash of the id, are counted; the
