@@ -279,6 +279,23 @@ def test_quality_limits_follow_each_language(spark):
     assert got[5000] and not got[5001]
 
 
+def test_order_and_script_count(spark):
+    """Sentences whose words are shuffled, and letters that no trusted text has, read worse than sound sentences."""
+    rng = random.Random(8)
+
+    def sentences():
+        return " ".join(words(rng.random(), 6).capitalize() + "." for _ in range(25))
+
+    texts = [(i, sentences(), "en") for i in range(800)]
+    shuffled = [(1000 + i, " ".join(rng.sample(t.split(), len(t.split()))), "en") for i, t, _ in texts[:40]]
+    other = [(2000 + i, "".join(rng.choices("абвгдежзик ", k=400)), "en") for i in range(5)]
+    docs = spark.createDataFrame([*texts, *shuffled, *other], "doc_id long, text string, lang string")
+    rejected = {r.doc_id for r in perplexity.judge_quality(docs, docs.where("doc_id < 800")).where("rejected").collect()}
+    assert len([i for i in rejected if i < 800]) < 16
+    assert len([i for i in rejected if 1000 <= i < 2000]) > 30
+    assert {i for i, _, _ in other} <= rejected
+
+
 def test_character_probabilities_sum_to_one(spark):
     texts = ["The end, the ends.\nAn 8! Да 中", "the the the end"]
     counts = perplexity.count_grams(spark.createDataFrame([(t,) for t in texts], "text string"))

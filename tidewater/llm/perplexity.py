@@ -176,6 +176,12 @@ def surprise(docs: DataFrame, levels: list[tuple[DataFrame, DataFrame]], frequen
     )
 
 
+def _per_language(rows: DataFrame, name: str) -> DataFrame:
+    """A stored table with one row per language; texts meet it in their own tasks unless there are very many languages."""
+    rows = stored(rows, name)
+    return F.broadcast(rows) if rows.count() <= 10_000 else rows
+
+
 def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, factor: float = 1.07, errors: float = 2.0) -> DataFrame:
     """Perplexity of every text under a model of the trusted texts, and whether it is too high for its language.
 
@@ -193,7 +199,7 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, f
     known = keyed_texts(docs).select("doc_id", "text").join(ids.where(~new).hint("shuffle_hash"), "doc_id", "left_semi")
     scores = stored(surprise(docs, kneser_ney(count_grams(known))), "surprise")
     own = scores.join(ids.where(new), "doc_id", "left_semi").where("symbols > 0")
-    spread = own.groupBy("lang").agg(F.sqrt(F.avg("variance")).alias("spread"))
+    spread = _per_language(own.groupBy("lang").agg(F.sqrt(F.avg("variance")).alias("spread")), "spreads")
     general = own.agg(F.sqrt(F.avg("variance")).alias("spread")).first()["spread"] or 0.0
 
     def bound(rows: DataFrame) -> DataFrame:
@@ -202,7 +208,7 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, f
 
     own, limit = bound(own), F.percentile_approx("bound", quantile, 10_000)
     fallback = own.agg(limit.alias("most")).first()["most"]
-    limits = own.groupBy("lang").agg(limit.alias("most"), F.count("*").alias("texts"))
+    limits = _per_language(own.groupBy("lang").agg(limit.alias("most"), F.count("*").alias("texts")), "limits")
     general_limit = F.greatest("most", F.lit(fallback).cast("double"))
     most = F.when(F.col("texts") * (1 - quantile) >= 1, F.col("most")).otherwise(general_limit)
     above = F.col("bound") - math.log(factor) > F.coalesce(most, F.lit(float("inf")))
