@@ -87,12 +87,17 @@ def start_alarms(readings: DataFrame, read_control: Callable[[], DataFrame], fol
     good = readings.where("id is not null").where(F.col("vc") != ERROR_LEVEL).select("seq", "id", "vc", "arrival_time")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        spark = batch.sparkSession
-        last = last_batch(spark, alarms, before=batch_id)
-        still_open = read_batches_once(spark, alarms, ALARMS).where((F.col(BATCH) == last) & F.col("cleared_at").isNull())
-        write_batch_once(find_alarms(with_threshold(batch, read_control()), still_open), alarms, batch_id)
+        # Several steps read the batch; without this each would look up all its rows among the deliveries seen before.
+        batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            spark = batch.sparkSession
+            last = last_batch(spark, alarms, before=batch_id)
+            still_open = read_batches_once(spark, alarms, ALARMS).where((F.col(BATCH) == last) & F.col("cleared_at").isNull())
+            write_batch_once(find_alarms(with_threshold(batch, read_control()), still_open), alarms, batch_id)
+        finally:
+            batch.unpersist()
 
     return run_batches(deduplicate_stream(good, "seq"), each, posixpath.join(folder, "checkpoint"), available_now, trigger_seconds)
 
