@@ -220,6 +220,17 @@ def test_packing(spark, rows):
     assert len(sequences) == -(-sum(r.length for r in pieces) // 4096)
 
 
+def test_token_ids_of_rare_forms():
+    """Capitals whose small form depends on their place or brings a sign of its own, and letters not in composed form."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        data = file.read()
+    tokenizer, encode, rng = Tokenizer.from_str(data), packing._encoder(data), random.Random(4)
+    signs = ["TOK\u0130", "\u03a3A", "\u039f\u03a3", "e\u0301", "\u0301", "\u0130", "a", "Bc", ",", ".", " ", " ", "\n", "!", "7", "_", "\u00c5", "\u212b", "'s"]
+    texts = ["TOK\u0130, \u03a3A", *("".join(rng.choices(signs, k=rng.randint(1, 12))) for _ in range(5000))]
+    want = [np.array(code.ids, "<u4").tobytes() for code in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert encode(texts) == want
+
+
 def test_crossover_keeps_every_piece_once():
     rng = random.Random(2)
     lengths = [rng.randint(1, 60) for _ in range(200)]

@@ -31,18 +31,15 @@ _SIGNS = ".,;:!?#$%&*"
 _JOINED = re.compile(r"[.,] (?<=[^\w\s]..|_..)")
 
 
-def _lowered(text: str) -> str:
-    """The text in lower case where the tokenizer, which normalizes first, sees the same."""
+def _words(text: str) -> tuple[list[str], bool]:
+    """Parts of the text that share no token, and whether they are as the tokenizer, which normalizes first, sees them."""
     low = text.lower()
-    return low if unicodedata.is_normalized("NFC", low) and "\u03a3" not in text else text
-
-
-def _words(text: str) -> list[str]:
-    """Parts of the text that share no token."""
-    text = _lowered(text).replace("\n", " ")
+    if not unicodedata.is_normalized("NFC", low) or "\u03a3" in text:
+        return text.replace("\n", " ").split(" "), False
+    text = low.replace("\n", " ")
     if not _JOINED.search(text):
         text = text.replace(", ", " , ").replace(". ", " . ")
-    return text.split(" ")
+    return text.split(" "), True
 
 
 def _encoder(tokenizer_json: str, cache_size: int = 600_000):
@@ -71,11 +68,16 @@ def _encoder(tokenizer_json: str, cache_size: int = 600_000):
         known.update(zip(words, map(data.__getitem__, map(slice, [0, *cuts], cuts)), strict=True))
 
     def encode(texts: list[str]) -> list[bytes]:
-        words = list(map(_words, texts))
+        parted = list(map(_words, texts))
+        words = [own for own, _ in parted]
         new = set().union(*words).difference(known)
         if len(known) + len(new) > cache_size:
             known.clear()
             new = set().union(*words)
+        # Letters and signs of a word may change places with its form, so such words are encoded whole.
+        raw = new.intersection(*[set().union(*(own for own, seen in parted if not seen))])
+        learn(list(raw))
+        new -= raw
         stems = {w: w.rstrip(_SIGNS) for w in new}
         parts = {stem for stem in stems.values() if stem.isalpha()}
         letters = list(parts.difference(known))
