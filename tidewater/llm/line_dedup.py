@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from tidewater.llm.common import DOC_KEY, keyed_texts, read, stored, texts_of
 
 KEYS_PER_SHARD = 1_000_000
+#: References that meet one filter where filters are too large to go to every task.
+REFERENCES_PER_SHARD = 20_000_000
 _SPACE = b" \t\n\x0b\x0c\r"
 
 
@@ -222,7 +224,7 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, c
     """
     references = stored(line_references(docs, min_chars), "line-references")
     repeated = stored(repeated_keys(references, min_docs), "repeated-lines")
-    shards = 1 + repeated.count() // KEYS_PER_SHARD
+    shards = 1 + max(repeated.count() // KEYS_PER_SHARD, references.count() // REFERENCES_PER_SHARD)
     candidates = candidate_references(references, build_filters(repeated, shards), shards)
     dropped = (
         candidates.join(repeated, "key")
