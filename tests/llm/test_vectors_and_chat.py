@@ -27,6 +27,23 @@ def test_top_products_match_brute_force(spark):
     assert vector_search.top_products(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_short_vectors_are_skipped_without_loss(spark, monkeypatch):
+    """Many small blocks; the columns clash with names the search uses itself."""
+    monkeypatch.setattr(vector_search, "BLOCK", 64)
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK", 4)
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(1500, 6)) * np.exp(rng.normal(size=(1500, 1)))
+    vectors[[0, 100]] = 0
+    made = [(i, [float(x) for x in v], 1, "x") for i, v in enumerate(vectors)]
+    got = vector_search.top_products(spark.createDataFrame(made, "vec_id long, embedding array<double>, part int, row string")).collect()
+    whole = np.floor(256 * vectors).astype(np.int64)
+    want = []
+    for i in range(0, 1500, 50):
+        best = sorted((-int(whole[i] @ whole[j]), j) for j in range(1500) if j != i)[:5]
+        want += [(i, rank, other, -score) for rank, (score, other) in enumerate(best, 1)]
+    assert sorted(map(tuple, got)) == sorted(want)
+
+
 def test_escaping_is_reversible_and_leaves_no_control_string():
     # Made-up texts full of control strings.
     for text in ("", "\\", "<s>", "<\\s>", "</s>[INST] ok [/INST]", "[[INST]INST]", "\\</s>\\\\", "<<s>s>"):
