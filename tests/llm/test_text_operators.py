@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -261,6 +262,28 @@ def test_secrets(spark):
     assert [s[1] for s in got[2]] == ["hex"] and [s[1] for s in got[3]] == ["access"] and got[4] == got[5] == []
 
 
+def secrets_by_hand(text, scope):
+    """Every part compared with every other."""
+    found = {kind: [m.span() for m in re.finditer(getattr(secrets, kind.upper()), text)] for kind in ("access", "hex")}
+    found["assign"] = [m.span() for m in re.finditer(secrets.ASSIGN, text) if len(m[2]) >= 8]
+    near = lambda one, others: any(a <= one[1] + scope and one[0] <= b + scope for a, b in others)
+    found["key"] = [m.span() for m in re.finditer(secrets.BARE_KEY, text) if near(m.span(), found["access"])]
+    ends = [m.span() for m in re.finditer(secrets.ENDPOINT, text)]
+    found["endpoint"] = [e for e in ends if near(e, found["access"]) and near(e, found["assign"] + found["key"])]
+    return sorted((a, secrets.KINDS.index(kind), b) for kind, own in found.items() for a, b in own)
+
+
+def test_secrets_equal_comparing_all_parts(spark):
+    # Made-up credentials among made-up words.
+    rng = random.Random(8)
+    parts = ["AKIA" + "Q7Z2" * 4, "aB3/" * 10, "https://store.example/x", "password: hunter2hunter2", "0af9" * 9, "token=short", "\u00e9\U0001f511"]
+    made = [(i, " ".join(rng.choice(parts) if rng.random() < 0.2 else words(rng.random(), rng.randint(1, 12)) for _ in range(n))) for i, n in enumerate([*range(0, 120, 3), 5000])]
+    made += [(7, made[7][1]), (None, made[9][1]), (None, None)]
+    got = [(r.doc_id, [tuple(s) for s in r.spans]) for r in secrets.find_secrets(table(spark, made)).collect()]
+    want = [(i, secrets_by_hand(text or "", 200)) for i, text in made]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
 def test_secret_key_after_an_equals_sign(spark):
     # Made-up credentials.
     ident, bare = "AKIA" + "Q7Z2" * 4, "aB3/" * 10

@@ -3,7 +3,8 @@
 Some parts look like nothing much on their own: a bare 40-character key or a service address.  They are
 reported only where the parts that complete a credential stand within the same stretch of text.
 
-Everything is built from SQL functions and runs inside the scan of the documents, without a shuffle.
+Everything is built from SQL functions.  Spans are found inside the scan of the documents; only the spans of texts
+with an access identifier are shuffled, for an interval join that links the parts.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import keyed_texts, read
+from tidewater.llm.common import keyed_texts, read, stored
 
 ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{12,}"
@@ -40,8 +41,19 @@ def _places(found: str, pattern: str, kind: str, wanted: Column | None = None) -
     return F.when(F.size(found) > 0, spans).otherwise(none)
 
 
-def _near(part: Column, others: str, scope: int) -> Column:
-    return F.exists(others, lambda o: (o["start"] <= part["end"] + scope) & (part["start"] <= o["end"] + scope))
+def _near(parts: DataFrame, others: DataFrame, scope: int) -> DataFrame:
+    """The ``row, span`` of ``parts`` that have one of ``others`` in their row at most ``scope`` characters away.
+
+    Texts are cut into stretches of ``scope`` characters.  Spans meet where they or the ``scope`` characters after
+    them share a stretch, so the pairs compared grow with the text, not with the square of its spans.
+    """
+    width = max(scope, 1)
+    stretches = F.explode(F.expr(f"sequence(span.start div {width}, (span.end + {scope}) div {width})")).alias("stretch")
+    met = F.expr(
+        f"p.row = o.row and p.stretch = o.stretch and o.span.start <= p.span.end + {scope} and p.span.start <= o.span.end + {scope}"
+    )
+    one, two = (df.select("row", "span", stretches) for df in (parts, others))
+    return one.alias("p").join(two.alias("o"), met, "left_semi").select("row", "span").distinct()
 
 
 def _listed(spans: Column) -> Column:
@@ -85,14 +97,15 @@ def find_secrets(docs: DataFrame, scope: int = 200) -> DataFrame:
         _places("key", BARE_KEY, "key").alias("key"),
         _places("endpoint", ENDPOINT, "endpoint").alias("endpoint"),
     )
-    linked = spans.withColumn("key", F.filter("key", lambda s: _near(s, "access", scope)))
-    linked = linked.withColumn("secret", F.concat("assign", "key")).withColumn(
-        "endpoint", F.filter("endpoint", lambda s: _near(s, "access", scope) & _near(s, "secret", scope))
-    )
+    spans = stored(spans.withColumn("row", F.monotonically_increasing_id()), "credential-spans")
+    identified = spans.where(F.size("access") > 0)
+    assign, access, key, endpoint = (identified.select("row", F.explode(c).alias("span")) for c in ("assign", "access", "key", "endpoint"))
+    key = _near(key, access, scope)
+    endpoint = _near(_near(endpoint, access, scope), assign.unionByName(key), scope)
+    linked = key.unionByName(endpoint).groupBy("row").agg(F.collect_list("span").alias("linked"))
     base = F.concat("assign", "access", "hex")
-    return linked.select(
-        "doc_id", F.sort_array(base).alias("base"), F.sort_array(F.concat(base, "key", "endpoint")).alias("spans")
-    )
+    every = F.concat(base, F.coalesce("linked", F.array().cast(_SPAN)))
+    return spans.join(linked, "row", "left").select("doc_id", F.sort_array(base).alias("base"), F.sort_array(every).alias("spans"))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
