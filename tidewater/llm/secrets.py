@@ -21,6 +21,8 @@ BARE_KEY = r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"
 ENDPOINT = r"""https?://[^\s"'<>]+"""
 KINDS = ["assign", "access", "hex", "key", "endpoint"]
 _SPAN = "array<struct<start:int,kind:int,end:int>>"
+#: Matches whose places are gathered together: appending to an array copies it, so arrays stay short.
+RUN = 256
 
 
 def _places(found: str, pattern: str, kind: str, wanted: Column | None = None) -> Column:
@@ -28,16 +30,24 @@ def _places(found: str, pattern: str, kind: str, wanted: Column | None = None) -
     gaps = F.split("text", F.lit(pattern), -1)
     parts = F.zip_with(found, F.slice(gaps, 1, F.size(found)), lambda m, gap: F.struct(F.length(gap).alias("gap"), F.length(m).alias("size")))
     none = F.array().cast(_SPAN)
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+    # A lambda computes what it takes from outside anew for every element, unless that is an element itself.
+    count = F.sequence(F.lit(0), F.floor((F.size(found) - 1) / RUN).cast("int"))
+    runs = F.flatten(F.transform(F.array(parts), lambda every: F.transform(count, lambda k: F.slice(every, k * RUN + 1, RUN))))
 
     def add(state: Column, part: Column) -> Column:
         begin, end = state["at"] + part["gap"], state["at"] + part["gap"] + part["size"]
         span = F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"))
         return F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
 
-    spans = F.aggregate(parts, start, add, lambda state: state["spans"])
+    def add_run(done: Column, run: Column) -> Column:
+        at = F.coalesce(F.get(done, F.size(done) - 1)["at"], F.lit(0))
+        return F.array_append(done, F.aggregate(run, F.struct(at.alias("at"), none.alias("spans")), add))
+
+    done = F.aggregate(runs, F.array().cast(f"array<struct<at:int,spans:{_SPAN}>>"), add_run)
+    spans = F.flatten(F.transform(done, lambda run: run["spans"]))
     if wanted is not None:
-        spans = F.filter(spans, lambda s, i: F.get(wanted, i))
+        judged = F.zip_with(spans, wanted, lambda s, w: F.struct(s.alias("span"), w.alias("wanted")))
+        spans = F.transform(F.filter(judged, lambda j: j["wanted"]), lambda j: j["span"])
     return F.when(F.size(found) > 0, spans).otherwise(none)
 
 
