@@ -9,8 +9,8 @@ digits first and leave as soon as they are alone in their group:
    Neighbouring suffixes that choose one gram travel as one row, about 70 suffixes each.
 2. The second digit is the whole text under such a row.  Equal rows are repeats as they stand.
 3. Suffixes of rows that share the gram but not the whole text are compared singly, through the
-   full depth: their window hashes are dealt by leading bits and sorted.  Equal groups are the
-   repeated windows.
+   full depth: their window hashes are dealt by gram and sorted.  Equal groups are the repeated
+   windows.  Suffixes of a gram with very many are dealt by the leading bits of their hashes as well.
 """
 
 from __future__ import annotations
@@ -131,7 +131,10 @@ def _suffix_rows(length: int):
 
 
 def _single_suffixes(length: int, shards: int):
-    """Window hashes of single suffixes, packed by shard, with the documents they come from."""
+    """Window hashes of single suffixes, packed by shard, with the documents they come from.
+
+    A gram's suffixes share a shard, ``home``, or follow their hashes into one of ``spread`` shards from there on.
+    """
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,19 +143,19 @@ def _single_suffixes(length: int, shards: int):
             for data, doc, start, place in _blocks(texts_of(batch), length):
                 _, windows, check = _window_hashes(data, length)
                 begin = np.flatnonzero(np.r_[True, np.diff(doc) != 0])
-                wanted, alone = np.zeros(len(doc), bool), np.zeros(len(doc), bool)
+                alone, home, spread = np.zeros(len(doc), bool), np.zeros(len(doc), np.uint64), np.zeros(len(doc), np.uint64)
                 for b, e in zip(begin, np.r_[begin[1:], len(doc)], strict=True):
                     for run in runs[doc[b]]:
                         lo = max(run["start"] - start[b], 0)
                         hi = min(run["start"] + run["n"] - start[b], e - b)
                         if lo < hi:
-                            wanted[b + lo : b + hi] = True
                             alone[b + lo : b + hi] |= run["alone"]
-                at = np.flatnonzero(wanted)
+                            home[b + lo : b + hi], spread[b + lo : b + hi] = run["home"], run["spread"]
+                at = np.flatnonzero(spread)
                 found = np.empty(len(at), _WINDOW)
                 found["key"], found["check"] = windows[place[at]], check[place[at]].astype(np.uint32)
                 found["doc"], found["start"] = doc[at].astype(np.uint32) | np.where(alone[at], _OPEN, 0), start[at]
-                shard = ((found["key"] >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
+                shard = (home[at] + ((found["key"] >> np.uint64(32)) * spread[at] >> np.uint64(32))) % np.uint64(shards)
                 order = np.argsort(shard, kind="stable")
                 found, (own, cut) = found[order], np.unique(shard[order], return_index=True)
                 out = []
@@ -255,11 +258,16 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
         F.min(F.struct(*DOC_KEY, "start", "n")).alias("one"),
     )
     repeated = shared.join(wholes.where("rows > 1").select("gram", "whole"), ["gram", "whole"])
-    deeper = stored(wholes.where("differ").select("one.*", (F.col("rows") == 1).alias("alone")), "deeper")
+    deeper = stored(wholes.where("differ").select("gram", "one.*", (F.col("rows") == 1).alias("alone")), "deeper")
 
     singles = deeper.agg(F.sum("n")).first()[0] or 0
     shards = 1 + singles // WINDOWS_PER_SHARD
-    by_text = deeper.groupBy(*DOC_KEY).agg(F.collect_list(F.struct("start", "n", "alone")).alias("runs"))
+    # At most one gram for each shard is as large as this, so the table is small.
+    large = deeper.groupBy("gram").agg(F.sum("n").alias("size")).where(F.col("size") > WINDOWS_PER_SHARD)
+    home = F.pmod(F.xxhash64("gram"), F.lit(shards)).alias("home")
+    spread = F.coalesce(F.ceil(F.col("size") / WINDOWS_PER_SHARD), F.lit(1)).cast("long").alias("spread")
+    dealt = deeper.join(stored(large, "large-grams"), "gram", "left").select(*DOC_KEY, F.struct("start", "n", "alone", home, spread).alias("run"))
+    by_text = dealt.groupBy(*DOC_KEY).agg(F.collect_list("run").alias("runs"))
     windows = (
         texts.join(by_text.hint("shuffle_hash"), DOC_KEY)
         .select(*DOC_KEY, "doc_id", "text", "runs")  # the columns of the last join: one shuffle of the texts serves both
