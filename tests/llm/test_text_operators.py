@@ -88,7 +88,9 @@ def test_cuckoo_filters_follow_insertions_and_deletions(spark):
     assert len(passed) < 1520
 
 
-def test_repeated_strings(spark, rows):
+@pytest.mark.parametrize("per_shard", [500_000, 100])
+def test_repeated_strings(spark, rows, per_shard, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "WINDOWS_PER_SHARD", per_shard)
     length = 400
     counts = Counter()
     data = [(t or "").encode() for _, t in rows]
@@ -190,17 +192,37 @@ def test_benchmark_item_that_repeats_a_phrase(spark):
     assert [(r.item_id, r.distance) for r in found.collect()] == [(1, 2)]
 
 
+def distance_by_hand(item, text):
+    """Least edit distance of the item to any part of the text, from the full table."""
+    row = [0] * (len(text) + 1)
+    for i, a in enumerate(item, 1):
+        new = [i]
+        for j, b in enumerate(text, 1):
+            new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (a != b)))
+        row = new
+    return min(row)
+
+
 def test_bit_parallel_distance_matches_the_full_table():
     rng = random.Random(1)
     for _ in range(200):
         item, text = ("".join(rng.choice("abc") for _ in range(rng.randint(1, n))) for n in (12, 30))
-        row = [0] * (len(text) + 1)
-        for i, a in enumerate(item, 1):
-            new = [i]
-            for j, b in enumerate(text, 1):
-                new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (a != b)))
-            row = new
-        assert decontaminate.closest(item, text)[0] == min(row)
+        assert decontaminate.closest(item, text)[0] == distance_by_hand(item, text)
+
+
+def test_benchmark_items_equal_comparing_all_texts(spark):
+    rng = random.Random(12)
+    items = ["".join(rng.choices("abcde", k=rng.randint(20, 50))) for _ in range(12)]
+    texts = []
+    for _ in range(60):
+        copy = list(rng.choice(items))
+        for _ in range(rng.randint(0, 8)):
+            copy[rng.randrange(len(copy))] = rng.choice(["", "a", "b", "ee"])
+        texts.append("".join([*rng.choices("abcde", k=30), *copy, *rng.choices("abcde", k=30)]))
+    want = {(i, k, d) for i, t in enumerate(texts) for k, item in enumerate(items) if (d := distance_by_hand(item, t)) <= int(len(item) * 0.1)}
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontaminate.find_items(table(spark, list(enumerate(texts))), bench, error_rate=0.1).collect()
+    assert len(want) > 20 and sorted((r.doc_id, r.item_id, r.distance) for r in found) == sorted(want)
 
 
 def test_packing(spark, rows):
@@ -273,8 +295,9 @@ def secrets_by_hand(text, scope):
     return sorted((a, secrets.KINDS.index(kind), b) for kind, own in found.items() for a, b in own)
 
 
-def test_secrets_equal_comparing_all_parts(spark):
+def test_secrets_equal_comparing_all_parts(spark, monkeypatch):
     # Made-up credentials among made-up words.
+    monkeypatch.setattr(secrets, "RUN", 16)
     rng = random.Random(8)
     parts = ["AKIA" + "Q7Z2" * 4, "aB3/" * 10, "https://store.example/x", "password: hunter2hunter2", "0af9" * 9, "token=short", "\u00e9\U0001f511"]
     made = [(i, " ".join(rng.choice(parts) if rng.random() < 0.2 else words(rng.random(), rng.randint(1, 12)) for _ in range(n))) for i, n in enumerate([*range(0, 120, 3), 5000])]
@@ -373,6 +396,16 @@ def test_toxicity_reads_every_disguise(spark):
     assert len(toxicity.restore("ab1" * 20_000, model)) > 20_000
 
 
+def test_toxicity_of_texts_held_out(spark):
+    """Toxic texts score above others, in the fifth of the labelled texts that the model has not seen."""
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "toxic")
+    rows = toxicity.toxicity(spark, tables).where("held_out").join(labels, "doc_id").where("toxic is not null").collect()
+    bad, good = ([r.score for r in rows if r.toxic == t] for t in (1, 0))
+    above = np.mean([(b > g) + (b == g) / 2 for b in bad for g in good])
+    assert above > 0.95 and np.mean([r.predicted == r.toxic for r in rows]) > 0.95
+
+
 def test_empty_tables(spark):
     none = table(spark, [(1, "x")]).limit(0)
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -382,6 +415,7 @@ def test_empty_tables(spark):
         near_dedup.near_duplicate_classes(none),
         packing.pack(packing.token_pieces(none, file)),
         secrets.find_secrets(none),
+        decontaminate.find_items(none, spark.createDataFrame([(1, words(1, 30))], "item_id long, text string")),
         perplexity.judge_quality(none, none),
         toxicity.score_toxicity(none, none.select("doc_id", F.lit(1).alias("toxic"))),
     ]

@@ -1,6 +1,8 @@
 """Vector search, chat windows and the corpus pipeline."""
 
+import hashlib
 import os
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -73,6 +75,32 @@ def test_chat_windows(spark):
     assert back[None].loss_chars == 5 and back[2].loss_chars == 0
 
 
+def test_digests_equal_the_turns(spark):
+    # Made-up chat turns; one conversation has very long, repeated ones.
+    turns = [(i, k, ("user", "assistant")[k % 2], f"<s> turn {k}") for i in range(3) for k in range(9)]
+    turns += [(3, 0, "assistant", "word " * 20_000)] * 2 + [(4, None, None, None)]
+    frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    windows = chat_format.format_conversations(frame, file, budget=60)
+    written, want = Counter(), set()
+    for r in windows.collect():
+        written[r.conv_id] += len(r.text)
+    for conv in range(5):
+        own = [(r or "", t or "") for c, _, r, t in turns if c == conv]
+        loss = "".join(t for r, t in own if r == "assistant")
+        digests = [hashlib.sha256(t.encode()).hexdigest() for t in ("".join(f"{r}\n{t}\n" for r, t in own), loss)]
+        want.add((conv, len(own), digests[0], len(loss), digests[1], written[conv]))
+    assert {tuple(r) for r in chat_format.read_back(windows).collect()} == want
+    assert chat_format.read_back(chat_format.format_conversations(frame.limit(0), file)).count() == 0
+
+
+def test_pipeline_on_odd_and_empty_tables(spark, odd_dir, tmp_path):
+    assert corpus_pipeline.run(spark, odd_dir).count() > 0
+    for name in ("documents", "labels", "benchmark"):
+        spark.read.parquet(f"{odd_dir}/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
 def test_pipeline_keeps_columns_and_one_of_each_copy(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     again = docs.unionByName(docs.limit(5))
