@@ -46,6 +46,13 @@ def test_short_vectors_are_skipped_without_loss(spark, monkeypatch):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
+def test_blocks_of_queries_are_not_broadcast(spark):
+    """They are repeated for every part, so together they outgrow the memory of one machine."""
+    made = [(i, [float(i % 9), 1.0]) for i in range(200)]
+    plan = vector_search.top_products(spark.createDataFrame(made, "vec_id long, embedding array<double>"))._jdf.queryExecution().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_escaping_is_reversible_and_leaves_no_control_string():
     # Made-up texts full of control strings.
     for text in ("", "\\", "<s>", "<\\s>", "</s>[INST] ok [/INST]", "[[INST]INST]", "\\</s>\\\\", "<<s>s>"):

@@ -56,7 +56,8 @@ def _matrix(rows: list[bytes], width: int) -> np.ndarray:
 
 
 def _rotation(sample: list[bytes], width: int) -> np.ndarray:
-    return np.linalg.svd(_matrix(sample, width), full_matrices=True)[2].T if sample else np.eye(width)
+    rows = _matrix(sample, width)
+    return np.linalg.eigh(rows.T @ rows)[1][:, ::-1]
 
 
 def _blocked(width: int, size: int):
@@ -167,7 +168,8 @@ def top_products(vectors: DataFrame, every: int = 50, k: int = 5) -> DataFrame:
     reach = F.lit([lengths.get(part, float("-inf")) for part in range(parts)])
     near = F.filter(F.sequence(F.lit(0), F.lit(parts - 1)), lambda part: F.get(reach, part) >= F.col("needed"))
     later = first.select("q_ids", "q_rows", "q_matrix", "bar", "needed", F.explode(near).alias("part"))
-    later = later.join(candidates.where(F.col("block") != lead), "part").where("longest >= needed").drop("needed")
+    # A block of queries is repeated for each part, so these rows are far larger than their files: they must not be broadcast.
+    later = later.hint("merge").join(candidates.where(F.col("block") != lead), "part").where("longest >= needed").drop("needed")
     found = first.select(F.inline("hits")).unionByName(later.mapInArrow(meet, met).select(F.inline("hits")))
     rank = F.row_number().over(Window.partitionBy("q_row").orderBy(F.desc("score"), "vec_id", "row"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
