@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import scan
+from tidewater.operators.windows import session_ids
 
 
 def _rows(n, keys, seed=7):
@@ -141,3 +142,20 @@ def test_session_ids_property(spark, steps, width, repeat_at):
         want.append((seq, at, start))
         prev = at
     assert sorted(tuple(r) for r in got.select("seq", "arrival_time", "session_start").collect()) == sorted(want)
+
+
+def _most_rows_in_a_task(df):
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_rows_of_a_task_do_not_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(scan, "ROWS_PER_TASK", 500)
+    monkeypatch.setattr(scan, "MAX_ROWS_PER_FINE_CHUNK", 50)
+    for n in (10_000, 40_000):
+        df = spark.range(n).select(F.col("id").alias("seq"), F.timestamp_seconds("id").alias("at"))
+        counted = scan.prefix_scan(df, ["seq"], {"n": scan.count()})
+        assert _most_rows_in_a_task(counted) < 1500
+        assert counted.where("n != seq + 1").isEmpty()
+        sessions = session_ids(df, "at", 3_000_000, ["at", "seq"], chunk_by="seq")
+        assert _most_rows_in_a_task(sessions) < 1500
+        assert sessions.where("session_start != timestamp_seconds(0)").isEmpty()
