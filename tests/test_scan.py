@@ -8,7 +8,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import scan
+from tidewater.operators.event_time import windowed_counts
 from tidewater.operators.windows import session_ids
+from tidewater.plans.readings import deduplicate_deliveries
 
 
 def _rows(n, keys, seed=7):
@@ -159,3 +161,14 @@ def test_rows_of_a_task_do_not_grow_with_the_table(spark, monkeypatch):
         sessions = session_ids(df, "at", 3_000_000, ["at", "seq"], chunk_by="seq")
         assert _most_rows_in_a_task(sessions) < 1500
         assert sessions.where("session_start != timestamp_seconds(0)").isEmpty()
+
+
+def test_fine_groups_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(scan, "ROWS_PER_TASK", 500)
+    df = spark.range(20_000).select((F.col("id") % 100).alias("k"), (F.col("id") * 100).alias("ts"))
+    counts = windowed_counts(df, "ts", 10_000, keys=["k"], slide_ms=5_000, spread_by=["k", "window_end"])
+    assert _most_rows_in_a_task(counts) < 1500
+    assert counts.agg(F.sum("cnt")).first()[0] == 40_000
+    twice = df.select("ts").unionAll(df.select("ts"))
+    assert _most_rows_in_a_task(deduplicate_deliveries(twice, "ts")) < 1500
+    assert deduplicate_deliveries(twice, "ts").count() == 20_000

@@ -77,14 +77,23 @@ def windowed_counts(
     slide_ms: Optional[int] = None,
     watermark: Optional[str] = None,
     count: str = "cnt",
+    spread_by: Sequence[str] = (),
+    rows: Optional[int] = None,
 ) -> DataFrame:
     """Rows per (window, keys); with ``watermark``, rows for closed windows are left out.
 
     A sliding window repeats each row per window before the watermark test,
     so a row can be dropped from an older window and still count in a newer
     one.
+
+    Where most groups hold few rows, combining per task saves little and takes
+    memory for every group.  ``spread_by`` (some of the keys and the window's
+    bounds) then deals the rows over tasks of bounded size before they are counted.
+    ``rows`` is about the number of rows of ``df``, counted if not given.
     """
     w = assign_event_windows(df, ts_ms, size_ms, slide_ms)
+    if spread_by:
+        w = scan.spread(w, (df.count() if rows is None else rows) * -(-size_ms // (slide_ms or size_ms)), *spread_by)
     if watermark is not None:
         w = w.where(counts_in_window(watermark, "window_end"))
     return w.groupBy("window_start", "window_end", *keys).agg(F.count(F.lit(1)).alias(count))

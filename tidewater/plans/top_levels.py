@@ -70,14 +70,13 @@ def approx_top_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_level_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor and sliding window, its two most frequent levels (batch, no dropping).
 
-    ``(id, window_end, rnk, vc, cnt)``: counts per (window, sensor, level) are
-    combined per task before the shuffle, and the top two per (sensor, window)
-    are kept with a group limit, so a busy sensor never gathers its rows in
-    one place.
+    ``(id, window_end, rnk, vc, cnt)``: readings of a large table are dealt by
+    sensor and window over tasks of bounded size, which count and rank them.
+    So a busy sensor never gathers its rows in one place.
     """
     use_utc(spark)
     r = _valid_readings(spark, data_dir).where(F.col("id").isNotNull())
-    counts = windowed_counts(r, "ts", WINDOW_MS, keys=["id", "vc"], slide_ms=SLIDE_MS)
+    counts = windowed_counts(r, "ts", WINDOW_MS, keys=["id", "vc"], slide_ms=SLIDE_MS, spread_by=["id", "window_end"])
     ranked = top_n(counts, ["id", "window_end"], [F.col("cnt").desc(), F.col("vc").asc()], TOP_N)
     return ranked.select("id", "window_end", F.col("rnk").cast("int").alias("rnk"), "vc", "cnt")
 
