@@ -74,10 +74,10 @@ def running_min_level(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicate_deliveries(df: DataFrame, key: str = "seq") -> DataFrame:
     """One row per delivery id; the rows of one id are identical copies.
 
-    ``dropDuplicates`` on the id alone hashes one column and is combined per
-    task before the shuffle.
+    ``dropDuplicates`` on the id alone hashes one column.  Nearly every row has an id of its own, so the
+    rows of a large table are first dealt by id over tasks of bounded size.
     """
-    return df.dropDuplicates([key])
+    return scan.spread(df, df.count(), key).dropDuplicates([key])
 
 
 def dedup_redelivered_readings(spark: SparkSession, data_dir: str) -> DataFrame:
