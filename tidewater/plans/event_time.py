@@ -71,7 +71,9 @@ def watermark_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
 def idle_key_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-sensor 5 s counts under one global watermark, so quiet sensors' windows still close."""
     df = _watermarked(spark, data_dir, DELAY_MS, need_id=True)
-    return windowed_counts(df, "ts", WINDOW_MS, keys=["id"], watermark="watermark").select("id", "window_start", "cnt")
+    rows = read_table(spark, data_dir, "sensor_readings").count()
+    counts = windowed_counts(df, "ts", WINDOW_MS, ["id"], watermark="watermark", spread_by=["id", "window_start"], rows=rows)
+    return counts.select("id", "window_start", "cnt")
 
 
 def late_rows_dropped(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
