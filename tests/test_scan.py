@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidewater.operators import scan
 from tidewater.operators.event_time import windowed_counts
 from tidewater.operators.windows import session_ids
+from tidewater.plans.numbers import running_map
 from tidewater.plans.readings import deduplicate_deliveries
 
 
@@ -172,3 +173,19 @@ def test_fine_groups_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
     twice = df.select("ts").unionAll(df.select("ts"))
     assert _most_rows_in_a_task(deduplicate_deliveries(twice, "ts")) < 1500
     assert deduplicate_deliveries(twice, "ts").count() == 20_000
+
+
+def test_lists_are_built_in_many_tasks(spark):
+    """Rows that are few and small can get lists that are large."""
+    df = spark.range(10_000).select(F.col("id").alias("seq"), (F.col("id") % 3).alias("k"))
+    got = scan.prefix_scan(df, ["seq"], {"history": scan.collect("seq")}, keys=["k"])
+    assert _most_rows_in_a_task(got) < 4000
+    assert got.where("size(history) != seq div 3 + 1 or element_at(history, -1) != seq or history[0] != k").isEmpty()
+
+
+def test_running_map_takes_repeated_rows(spark, tmp_path):
+    rows = [(0, 7), (1, 2), (1, 2), (2, None), (3, 7), (4, -3)]
+    spark.createDataFrame(rows, "seq long, value int").write.parquet(f"{tmp_path}/numbers.parquet")
+    got = sorted((r.seq, r.k, sorted(r.state.items())) for r in running_map(spark, str(tmp_path)).collect())
+    first, both = [("7", 2)], [("2", 2), ("7", 2)]
+    assert got == [(0, 2, first), (1, 2, both), (1, 2, both), (3, 2, both), (4, -3, [("-3", -3)])]
