@@ -12,6 +12,7 @@ from tidewater.operators.event_time import windowed_counts
 from tidewater.operators.windows import session_ids
 from tidewater.plans.numbers import running_map
 from tidewater.plans.readings import deduplicate_deliveries
+from tidewater.plans.top_levels import ranked_levels_with_watermark
 
 
 def _rows(n, keys, seed=7):
@@ -175,6 +176,18 @@ def test_fine_groups_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
     assert deduplicate_deliveries(twice, "ts").count() == 20_000
 
 
+def test_levels_are_ranked_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(scan, "ROWS_PER_TASK", 500)
+    readings = spark.range(20_000).select(
+        F.col("id").alias("seq"), F.timestamp_seconds("id").alias("arrival_time"), (F.col("id") * 1000).alias("ts"), (F.col("id") % 5).cast("int").alias("vc")
+    )
+    ranked = ranked_levels_with_watermark(readings, scan.scan_width(readings, "seq"))
+    assert _most_rows_in_a_task(ranked) < 1500
+    # 10 s hold every level twice, the first 5 s once
+    assert ranked.where("vc != rnk - 1 or cnt != if(window_end in (5000, 20005000), 1, 2)").isEmpty()
+    assert ranked.count() == 2 * 4001
+
+
 def test_lists_are_built_in_many_tasks(spark):
     """Rows that are few and small can get lists that are large."""
     df = spark.range(10_000).select(F.col("id").alias("seq"), (F.col("id") % 3).alias("k"))

@@ -25,9 +25,14 @@ DELAY_MS = 3_000
 TOP_N = 2
 
 
-def level_counts(readings: DataFrame, watermark: str | None = None) -> DataFrame:
-    """``(window_end, vc, cnt)`` over 10 s windows sliding 5 s; each row counts in two windows."""
-    counts = windowed_counts(readings, "ts", WINDOW_MS, keys=["vc"], slide_ms=SLIDE_MS, watermark=watermark)
+def level_counts(readings: DataFrame, watermark: str | None = None, rows: int = 0) -> DataFrame:
+    """``(window_end, vc, cnt)`` over 10 s windows sliding 5 s; each row counts in two windows.
+
+    With ``rows``, about the number of readings, those of a large table are counted in tasks of bounded size.
+    """
+    counts = windowed_counts(
+        readings, "ts", WINDOW_MS, keys=["vc"], slide_ms=SLIDE_MS, watermark=watermark, spread_by=["window_end"] if rows else (), rows=rows
+    )
     return counts.select("window_end", "vc", "cnt")
 
 
@@ -91,7 +96,7 @@ def ranked_levels_with_watermark(rows: DataFrame, width: int) -> DataFrame:
     """
     wm = with_row_watermark(rows, "ts", DELAY_MS, ["arrival_time", "seq"], chunk_by="seq", width=width)
     valid = wm.where(F.col("ts").isNotNull() & F.col("vc").isNotNull())
-    return rank_levels(level_counts(valid, watermark="watermark"))
+    return rank_levels(level_counts(valid, watermark="watermark", rows=getattr(width, "rows", 0)))
 
 
 def sensor_top_levels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
