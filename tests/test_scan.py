@@ -196,6 +196,17 @@ def test_lists_are_built_in_many_tasks(spark):
     assert got.where("size(history) != seq div 3 + 1 or element_at(history, -1) != seq or history[0] != k").isEmpty()
 
 
+def test_long_lists_are_dealt_evenly(spark, monkeypatch):
+    """Late rows of a frequent key have the longest lists."""
+    monkeypatch.setattr(scan, "ROWS_PER_LIST_CHUNK", 100)
+    df = spark.range(20_000).select(F.col("id").alias("seq"), (F.col("id") % 1000 == 0).alias("k"))
+    got = scan.prefix_scan(df, ["seq"], {"history": scan.collect("seq")}, keys=["k"])
+    items = got.groupBy(F.spark_partition_id()).agg(F.sum(F.size("history")).alias("items"))
+    largest, total = items.agg(F.max("items"), F.sum("items")).first()
+    assert total == sum(range(1, 19_981)) + sum(range(1, 21))
+    assert largest < total / 8
+
+
 def test_running_map_takes_repeated_rows(spark, tmp_path):
     rows = [(0, 7), (1, 2), (1, 2), (2, None), (3, 7), (4, -3)]
     spark.createDataFrame(rows, "seq long, value int").write.parquet(f"{tmp_path}/numbers.parquet")
