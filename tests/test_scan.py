@@ -207,6 +207,21 @@ def test_long_lists_are_dealt_evenly(spark, monkeypatch):
     assert largest < total / 8
 
 
+def test_rows_share_the_list_of_their_chunk(spark):
+    """A list is put together once for a chunk, not once for each of its rows."""
+    rows = [(0, 0, "a", None), (1, 0, None, 1), (1, 0, None, 1), (2, 1, "b", 2), (3, 0, "a", 3), (9, 0, "", 4)]
+    df = spark.createDataFrame(rows, "seq long, k int, v string, other int")
+    got = scan.prefix_scan(df, ["seq"], {"history": scan.collect("v"), "n": scan.count("v")}, keys=["k"], width=2)
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.find("Generate inline") < plan.index("flatten") < plan.index("Join")
+    assert got.columns == ["seq", "k", "v", "other", "history", "n"]
+    zero = ["a", None, None, "a", ""]
+    assert sorted((r.seq, r.k, len(r.history), r.history, r.other, r.n) for r in got.collect() if r.k == 0 and r.seq > 0) == [
+        (1, 0, 2, zero[:2], 1, 1), (1, 0, 3, zero[:3], 1, 1), (3, 0, 4, zero[:4], 3, 2), (9, 0, 5, zero, 4, 3)
+    ]
+    assert [tuple(r) for r in got.where("seq in (0, 2)").orderBy("seq").collect()] == [(0, 0, "a", None, ["a"], 1), (2, 1, "b", 2, ["b"], 1)]
+
+
 def test_running_map_takes_repeated_rows(spark, tmp_path):
     rows = [(0, 7), (1, 2), (1, 2), (2, None), (3, 7), (4, -3)]
     spark.createDataFrame(rows, "seq long, value int").write.parquet(f"{tmp_path}/numbers.parquet")
