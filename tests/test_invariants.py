@@ -6,6 +6,7 @@ import math
 import pyarrow.parquet as pq
 import pytest
 
+from tests.tables import at_ms, make_data_dir
 from tidewater.plans import lines, readings, streams, top_levels, topics, windows, words
 from tidewater.plans import numbers as number_jobs
 
@@ -62,6 +63,13 @@ def test_window_summary_brute_force(spark, sf01):
         assert rows == [x for _, x in items]
 
 
+def test_arrival_windows_keep_repeats_and_nulls_in_order(spark):
+    rows = [(4, 1, 0, 9, at_ms(100)), (2, 1, 0, None, at_ms(100)), (2, None, None, None, at_ms(100)), (7, 1, 0, 1, at_ms(50)), (5, 1, 0, -1, at_ms(5000))]
+    (first, second) = windows.tumble_arrival_all(spark, make_data_dir(spark, sensor_readings=rows)).orderBy("window_start").collect()
+    assert (first.vcs, first.cnt) == ([1, None, None, 9], 4)
+    assert (second.vcs, second.cnt) == ([-1], 1)
+
+
 def test_running_map_brute_force(spark, odd_dir):
     got = {r.seq: (r.k, r.state) for r in number_jobs.running_map(spark, odd_dir).collect()}
     state = collections.defaultdict(dict)

@@ -81,6 +81,11 @@ def test_control_history_joins_only_chunk_totals(spark, sf001):
     assert len(joins) == 1 and joins[0].count("_tw_chunk") == 2, joins
 
 
+def test_window_lists_are_sorted_by_flat_rows(spark, sf001):
+    collected = re.findall(r"\bcollect_list\((.*?)\)", _plan(windows.tumble_arrival_all(spark, sf001)))
+    assert collected and all(items.count("struct(") == 1 for items in collected), collected
+
+
 def test_window_check_sees_the_scan_windows(spark, sf001):
     plan = _plan(numbers.running_count(spark, sf001))
     found = [re.search(r"\bWindow \[.*\], \[(.*?)\], \[(.*?)\]\s*$", line) for line in plan.splitlines()]

tumble_arrival_all: sort window lists by flat rows

Symptom: the more readings a window holds, the more each of them costs: 107 JVM CPU seconds a GB over 525,185 readings, 174 over 5,252,252.
Evidence: nearly all of it is the task that sorts the lists. Every comparison unpacked a struct inside a struct; without any sort that stage took 7.8 CPU seconds instead of 20.
Fix: ordered_list keeps the order columns beside the value, in one flat struct. Order, repeats and nulls stay as they were, and an item takes less memory.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 652 -> 296 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.50 GB, longest task 46 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5263 -> 1071 s, shuffle 4.23 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 3.00 GB, longest task 106 -> 8 s, peak JVM execution memory of a task 0 -> 436 MB; with hot keys, at 1 GB of input CPU 722 -> 264 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.50 GB, longest task 51 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -19,9 +19,12 @@ from tidewater.operators import scan
 
 
 def ordered_list(order: Sequence[ColumnOrName], value: ColumnOrName) -> Column:
-    """Aggregate: the group's ``value`` list sorted by ``order``; nulls and repeats kept."""
-    o = F.struct(*[col(c).alias(f"o{i}") for i, c in enumerate(order)])
-    items = F.sort_array(F.collect_list(F.struct(o.alias("o"), col(value).alias("v"))))
+    """Aggregate: the group's ``value`` list sorted by ``order``; nulls and repeats kept.
+
+    The order columns lie beside the value, not in a struct of their own, which every comparison would have to unpack.
+    """
+    columns = [col(c).alias(f"o{i}") for i, c in enumerate(order)]
+    items = F.sort_array(F.collect_list(F.struct(*columns, col(value).alias("v"))))
     return F.transform(items, lambda e: e["v"])
 
 
