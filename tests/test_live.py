@@ -1,6 +1,7 @@
 """Stored tables of streams: equal to SQL over the whole input, however it is cut, and across stops."""
 
 import posixpath
+import random
 import tempfile
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck, rows_of_spark
 from tests.tables import at_ms
+from tidewater.operators import scan
 from tidewater.plans import event_time, live, numbers, streams, topics
 from tidewater.sinks import compaction
 from tidewater.sources.tables import SCHEMAS, read_table
@@ -70,6 +72,36 @@ def test_open_alarm_and_new_threshold(spark):
     assert (alarm.raised_seq, alarm.readings, alarm.peak) == (1, 3, 170) and alarm.cleared_at is not None
 
 
+def test_thresholds_are_worked_out_once(spark, monkeypatch):
+    measured, scan_width = [], scan.scan_width
+    monkeypatch.setattr(scan, "scan_width", lambda df, *args, **more: measured.append(df.columns) or scan_width(df, *args, **more))
+    folder = tempfile.mkdtemp(prefix="alarms-")
+    _add(spark, folder, "control_values", [(0, "100", at_ms(0))])
+    _add(spark, folder, "sensor_readings", [(k, 7, k, 90 + 5 * (k % 5), at_ms(100 * k)) for k in range(20)])
+    assert live.threshold_alarms(spark, folder).count() == 4
+    assert measured == [["seq", "id", "vc", "arrival_time"]]
+
+
+def test_alarms_across_spans_and_equal_times(spark):
+    chance = random.Random(5)
+    rows = [(k, chance.choice([1, 1, 1, 2]), k, chance.choice([99, 101, 101, 103]), at_ms(10 * (k // 3))) for k in range(240)]
+    folder = tempfile.mkdtemp(prefix="alarms-")
+    _add(spark, folder, "control_values", [(0, "100", at_ms(50)), (1, "102", at_ms(400)), (2, "98", at_ms(600)), (3, "100", at_ms(700))])
+    _add(spark, folder, "sensor_readings", rows)
+    alarms, running = [], {}
+    for seq, sensor, _, level, at in rows:
+        threshold = next((limit for limit, since in ((100, 700), (98, 600), (102, 400), (100, 50)) if at >= at_ms(since)), 999)
+        if level > threshold:
+            if sensor not in running:
+                running[sensor] = [sensor, seq, at, None, 0, level]
+                alarms.append(running[sensor])
+            running[sensor][4] += 1
+            running[sensor][5] = max(running[sensor][5], level)
+        elif sensor in running:
+            running.pop(sensor)[3] = at
+    assert sorted(map(tuple, live.threshold_alarms(spark, folder).collect())) == sorted(map(tuple, alarms))
+
+
 def test_older_files_correct_tables(spark):
     """Files that come in the wrong order give the tables of the right order."""
     rows = [(k, k % 3, 1_777_852_800_000 + 700 * k, k % 50, at_ms(900 * k if k < 40 else 900 * k + 9000)) for k in range(80)]

threshold_alarms: work out thresholds once per batch

Symptom: a batch of 5.2 million readings had its thresholds worked out three times, and all of its readings were dealt by alarm although most are low.
Evidence: the scan for runs measured its own chunk width and totals, each time from the whole threshold scan; its last stage then sorted and shuffled 2,845,453 groups, nearly all of low readings.
Fix: the width is measured once for both scans. Runs are gathered within each span of time first, low readings that end nothing are dropped there, and only these parts (45,139 here) are kept, scanned and merged.
Effect: at 1 GB of input CPU 1751 -> 1545 s, shuffle 4.42 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 6.12 -> 3.32 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 204 MB; at 6 GB of input CPU 8052 -> 7485 s, shuffle 29.45 -> 22.83 GB, spill 0.01 -> 0.00 GB, read 36.73 -> 20.93 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1335 -> 1485 s, shuffle 4.34 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 6.12 -> 3.34 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 303 -> 236 MB.

@@ -55,12 +55,13 @@ class Width(int):
     """A chunk width measured on a table.
 
     ``fine`` is the width for scans without keys and ``lists`` for scans that gather lists; ``rows`` is the number of
-    rows to be dealt over tasks.
+    rows to be dealt over tasks and ``lowest`` the smallest ``chunk_by`` among them.
     """
 
     fine: int
     lists: int
     rows: int
+    lowest: int
 
 
 @dataclass(frozen=True)
@@ -149,6 +150,7 @@ def scan_width(
     # Late chunks have the longest lists: small ones spread them evenly. Each chunk also holds the list before it, so their number is bounded.
     width.lists = max(1, -(-span // max(chunks, min(int(row["n"]) // ROWS_PER_LIST_CHUNK, 4 * target))))
     width.rows = int(row["n"])
+    width.lowest = int(row["lo"])
     return width
 
 

@@ -7,9 +7,10 @@ a busy sensor is spread over tasks; alarms still open at the end of a batch are
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,58 +24,74 @@ ALARMS = "id int, raised_seq bigint, raised_at timestamp, cleared_at timestamp,
 ERROR_LEVEL = -1
 
 
-def with_threshold(readings: DataFrame, control: DataFrame) -> DataFrame:
+def with_threshold(readings: DataFrame, control: DataFrame, width: int) -> DataFrame:
     """Readings with the last valid control value before them as ``threshold``; at equal times control comes first.
 
-    A control value is valid if it is an integer, spaces around it aside; others change nothing.
+    A control value is valid if it is an integer, spaces around it aside; others change nothing.  ``width`` is the
+    ``scan_width`` of the readings' ``arrival_time``.
     """
-    first = readings.agg(F.min("arrival_time")).first()[0]
-    rows = readings.select("seq", "id", "vc", "arrival_time", F.lit(1).alias("side"), F.col("arrival_time").alias("at"), F.lit(None).cast("int").alias("limit"))
-    # Older control values count from the first reading on, which keeps the scan's chunks within this batch.
+    rows = readings.select("seq", "id", "vc", "arrival_time", F.lit(1).alias("side"), F.lit(None).cast("int").alias("limit"))
     values = control.select(
         "seq",
         F.lit(None).cast("int").alias("id"),
         F.lit(None).cast("int").alias("vc"),
         "arrival_time",
         F.lit(0).alias("side"),
-        F.greatest("arrival_time", F.lit(first)).alias("at"),
         parse_int_text(F.trim("value")).alias("limit"),
     ).where("limit is not null")
-    order = ["at", "side", "arrival_time", "seq"]
-    seen = scan.prefix_scan(rows.unionAll(values), order, {"threshold": scan.last_non_null("limit")}, chunk_by="at", width=scan.scan_width(rows, "at"))
+    # Older control values count from the first reading on, which keeps the scan's chunks within this batch.
+    at = F.greatest(F.unix_micros("arrival_time"), F.lit(getattr(width, "lowest", None)).cast("bigint"))
+    seen = scan.prefix_scan(rows.unionAll(values), ["arrival_time", "side", "seq"], {"threshold": scan.last_non_null("limit")}, chunk_by=at, width=width)
     return seen.where("side = 1").select("seq", "id", "vc", "arrival_time", "threshold")
 
 
-def find_alarms(readings: DataFrame, still_open: DataFrame) -> DataFrame:
-    """Alarms of readings with their ``threshold``, those ``still_open`` from before included; ``cleared_at`` is null while open.
+def alarm_parts(readings: DataFrame, width: int) -> DataFrame:
+    """Runs of high readings within spans of ``width`` microseconds, with the low reading that ends them.
 
-    The readings of a run have equally many low ones before them, and so has the low one that ends it.
+    Readings have their ``threshold``.  A span's first reading is kept even if it is low, because it may end a run of the
+    span before; other low readings after a low one end nothing.
     """
     high = F.coalesce(F.col("vc") > F.col("threshold"), F.lit(False))
-    rows = readings.withColumn("high", high)
-    runs = scan.prefix_scan(rows, ["arrival_time", "seq"], {"run": scan.count(F.when(~F.col("high"), 1))}, keys=["id"], chunk_by="arrival_time", inclusive=False)
-    parts = runs.select(
-        "id",
-        "run",
-        F.when(F.col("high"), F.struct("arrival_time", "seq")).alias("raised"),
-        F.when(~F.col("high"), F.col("arrival_time")).alias("cleared_at"),
-        F.col("high").cast("bigint").alias("readings"),
-        F.when(F.col("high"), F.col("vc")).alias("peak"),
+    rows = readings.withColumn("high", high).withColumn("span", F.expr(f"unix_micros(arrival_time) div {int(width)}"))
+    in_order = Window.partitionBy("id", "span").orderBy("arrival_time", "seq")
+    placed = scan.spread(rows, getattr(width, "rows", 0), "id", "span").select(
+        "*",
+        F.row_number().over(in_order).alias("place"),
+        F.lag("high", 1, True).over(in_order).alias("after_high"),
+        F.count(F.when(~F.col("high"), 1)).over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("part"),
     )
-    before = still_open.select(
-        "id",
-        F.lit(0).cast("bigint").alias("run"),
-        F.struct(F.col("raised_at").alias("arrival_time"), F.col("raised_seq").alias("seq")).alias("raised"),
-        F.lit(None).cast("timestamp").alias("cleared_at"),
-        "readings",
-        "peak",
+    return placed.where("high or after_high").groupBy("id", "span", "part").agg(
+        F.min_by("seq", F.when(F.col("high"), F.col("place"))).alias("raised_seq"),
+        F.min(F.when(F.col("high"), F.col("arrival_time"))).alias("raised_at"),
+        F.max(F.when(~F.col("high"), F.col("arrival_time"))).alias("cleared_at"),
+        F.sum(F.col("high").cast("bigint")).alias("readings"),
+        F.max(F.when(F.col("high"), F.col("vc"))).alias("peak"),
     )
-    alarms = parts.unionAll(before).groupBy("id", "run").agg(
+
+
+def find_alarms(parts: DataFrame, still_open: DataFrame) -> DataFrame:
+    """Alarms from their ``alarm_parts``, those ``still_open`` from before included; ``cleared_at`` is null while open.
+
+    The parts of an alarm have equally many ended ones before them.
+    """
+    runs = scan.prefix_scan(parts, ["span", "part"], {"run": scan.count("cleared_at")}, keys=["id"], width=1, inclusive=False)
+    raised = F.when(F.col("readings") > 0, F.struct("raised_at", "raised_seq")).alias("raised")
+    columns = ["id", "run", raised, "cleared_at", "readings", "peak"]
+    first = still_open.withColumn("run", F.lit(0).cast("bigint"))
+    alarms = runs.select(columns).unionAll(first.select(columns)).groupBy("id", "run").agg(
         F.min("raised").alias("raised"), F.max("cleared_at").alias("cleared_at"), F.sum("readings").alias("readings"), F.max("peak").alias("peak")
     )
-    return alarms.where("readings > 0").select(
-        "id", F.col("raised.seq").alias("raised_seq"), F.col("raised.arrival_time").alias("raised_at"), "cleared_at", "readings", "peak"
-    )
+    return alarms.where("readings > 0").select("id", "raised.raised_seq", "raised.raised_at", "cleared_at", "readings", "peak")
+
+
+@contextmanager
+def _kept(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows of ``df`` while several steps read them."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
 
 
 def start_alarms(readings: DataFrame, read_control: Callable[[], DataFrame], folder: str, available_now: bool = False, trigger_seconds: int = 2) -> StreamingQuery:
@@ -88,16 +105,15 @@ def start_alarms(readings: DataFrame, read_control: Callable[[], DataFrame], fol
 
     def each(batch: DataFrame, batch_id: int) -> None:
         # Several steps read the batch; without this each would look up all its rows among the deliveries seen before.
-        batch.persist()
-        try:
+        with _kept(batch):
             if batch.isEmpty():
                 return
             spark = batch.sparkSession
             last = last_batch(spark, alarms, before=batch_id)
             still_open = read_batches_once(spark, alarms, ALARMS).where((F.col(BATCH) == last) & F.col("cleared_at").isNull())
-            write_batch_once(find_alarms(with_threshold(batch, read_control()), still_open), alarms, batch_id)
-        finally:
-            batch.unpersist()
+            width = scan.scan_width(batch, "arrival_time")
+            with _kept(alarm_parts(with_threshold(batch, read_control(), width), width)) as parts:
+                write_batch_once(find_alarms(parts, still_open), alarms, batch_id)
 
     return run_batches(deduplicate_stream(good, "seq"), each, posixpath.join(folder, "checkpoint"), available_now, trigger_seconds)
 
