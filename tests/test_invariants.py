@@ -70,6 +70,12 @@ def test_arrival_windows_keep_repeats_and_nulls_in_order(spark):
     assert (second.vcs, second.cnt) == ([-1], 1)
 
 
+def test_event_windows_keep_repeats_and_nulls_in_order(spark):
+    rows = [(4, 1, 4999, 9, at_ms(100)), (2, 1, 0, None, at_ms(100)), (2, 1, 0, None, at_ms(100)), (7, None, 1, 1, at_ms(50)), (5, 1, -1, 3, at_ms(0)), (6, 1, None, 8, at_ms(0))]
+    found = windows.tumble_event_all(spark, make_data_dir(spark, sensor_readings=rows)).orderBy("window_start").collect()
+    assert [tuple(r) for r in found] == [(-5000, 0, 1, [3]), (0, 5000, 4, [1, None, None, 9])]
+
+
 def test_running_map_brute_force(spark, odd_dir):
     got = {r.seq: (r.k, r.state) for r in number_jobs.running_map(spark, odd_dir).collect()}
     state = collections.defaultdict(dict)

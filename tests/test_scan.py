@@ -7,9 +7,11 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.tables import at_ms, make_data_dir
 from tidewater.operators import scan
 from tidewater.operators.event_time import windowed_counts
 from tidewater.operators.windows import session_ids
+from tidewater.plans import windows
 from tidewater.plans.numbers import running_map
 from tidewater.plans.readings import deduplicate_deliveries
 from tidewater.plans.top_levels import ranked_levels_with_watermark
@@ -188,6 +190,15 @@ def test_levels_are_ranked_in_tasks_of_bounded_size(spark, monkeypatch):
     assert ranked.count() == 2 * 4001
 
 
+def test_window_lists_are_built_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(scan, "ROWS_PER_TASK", 500)
+    folder = make_data_dir(spark, sensor_readings=[(k, 1, 1000 * k, k % 7, at_ms(1000 * k)) for k in range(10_000)])
+    for job in (windows.tumble_event_all, windows.tumble_arrival_all):
+        lists = job(spark, folder)
+        assert lists.groupBy(F.spark_partition_id()).agg(F.sum("cnt").alias("n")).agg(F.max("n")).first()[0] < 1500
+        assert lists.count() == 2000 and lists.where("cnt != 5 or size(vcs) != 5").isEmpty()
+
+
 def test_lists_are_built_in_many_tasks(spark):
     """Rows that are few and small can get lists that are large."""
     df = spark.range(10_000).select(F.col("id").alias("seq"), (F.col("id") % 3).alias("k"))

tumble_event_all: build window lists in tasks of bounded size

Symptom: on 52,522,520 readings, two tasks with 1.8 GB of heap between them ran out of memory before the lists were done.
Evidence: adaptive execution sizes tasks by compressed bytes, so ten tasks got over five million readings each, and a task holds the lists of all its windows in memory. With 6 GB of heap for six tasks it spilled 116 MB.
Fix: the readings are counted first and, where the table is large, their windows are dealt over tasks of about half a million readings. tumble_arrival_all does the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 680 -> 262 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.65 GB, longest task 50 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5002 -> 930 s, shuffle 4.27 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 2.96 -> 3.91 GB, longest task 94 -> 11 s, peak JVM execution memory of a task 0 -> 436 MB; with hot keys, at 1 GB of input CPU 822 -> 255 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.65 GB, longest task 58 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -28,15 +28,19 @@ def ordered_list(order: Sequence[ColumnOrName], value: ColumnOrName) -> Column:
     return F.transform(items, lambda e: e["v"])
 
 
-def group_lists(df: DataFrame, keys: Sequence[str], *aggs: Column) -> DataFrame:
+def group_lists(df: DataFrame, keys: Sequence[str], *aggs: Column, rows: int = 0) -> DataFrame:
     """Aggregate whole group contents (lists) per ``keys``.
 
     Rows are shuffled once by the group keys and gathered on the reduce side.
     Combining lists on the map side cannot shrink them, so the shuffle volume
     is the same either way, but gathering after the shuffle spreads the work
     over all reduce tasks instead of the tasks that happened to read the input.
+
+    A task holds the lists of all its groups in memory.  Given the number of ``rows``, it gets no more of them as the
+    table grows, whole groups aside.
     """
-    return df.repartition(*keys).groupBy(*keys).agg(*aggs)
+    spread = scan.spread(df, rows, *keys)
+    return (df.repartition(*keys) if spread is df else spread).groupBy(*keys).agg(*aggs)
 
 
 def ordered_list_by_key(

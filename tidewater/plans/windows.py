@@ -37,7 +37,7 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def tumble_arrival_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """All levels per 5 s processing-time window, without a key."""
     w = assign_time_windows(_readings(spark, data_dir), "arrival_time", "5 seconds")
-    out = group_lists(w, ["window_start", "window_end"], ordered_list(ARRIVAL, "vc").alias("vcs"))
+    out = group_lists(w, ["window_start", "window_end"], ordered_list(ARRIVAL, "vc").alias("vcs"), rows=w.count())
     return out.select("window_start", "window_end", "vcs", F.size("vcs").cast("bigint").alias("cnt"))
 
 
@@ -108,9 +108,8 @@ def tumble_event_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """All levels per 5 s event-time window, without a key (batch, no dropping)."""
     df = _readings(spark, data_dir).where(F.col("ts").isNotNull())
     w = assign_event_windows(df, "ts", 5000)
-    out = group_lists(
-        w, ["window_start", "window_end"], F.count(F.lit(1)).alias("cnt"), ordered_list(ARRIVAL, "vc").alias("vcs")
-    )
+    vcs = ordered_list(ARRIVAL, "vc").alias("vcs")
+    out = group_lists(w, ["window_start", "window_end"], F.count(F.lit(1)).alias("cnt"), vcs, rows=df.count())
     return out.select("window_start", "window_end", "cnt", "vcs")
 
 
